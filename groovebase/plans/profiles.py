@@ -1,9 +1,7 @@
 """Profile jobs: summaries of the accepted catalogue by artist, label, genre and decade.
 
 All are grouped aggregations over accepted release lines with map-side
-combining; top-k reports rank aggregated rows with a window limit. Approximate
-jobs use HyperLogLog++ sketches, which merge across partitions in constant
-memory per group.
+combining; top-k reports rank aggregated rows with a window limit.
 """
 
 from __future__ import annotations
@@ -17,14 +15,6 @@ from groovebase.plans.sql_common import RELEASES_CTE, with_ctes
 from groovebase.sources.lines import CatalogueTables
 from groovebase.sources.releases import accepted_releases
 
-# Relative standard deviation of the distinct-count sketches: 1%, so that
-# estimates stay well inside a 5% error bound on every group.
-SKETCH_RSD = 0.01
-
-# Share of all accepted lines from which a label counts as a heavy hitter.
-HEAVY_HITTER_SHARE = 0.01
-
-
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_releases(CatalogueTables(spark, data_dir).release_lines)
 
@@ -210,38 +200,3 @@ ARTIST_NAME_VARIANTS_SQL = with_ctes(
     body="SELECT artist_id, list_sort(list_distinct(list(artist_name))) AS names, count(*) AS lines"
     " FROM accepted GROUP BY artist_id HAVING count(DISTINCT artist_name) >= 2",
 )
-
-
-def approx_label_decade_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (label, decade): a sketch estimate of distinct artists, and the exact line count."""
-    return _accepted(spark, data_dir).groupBy("label_id", "decade").agg(
-        F.greatest(F.approx_count_distinct("artist_id", SKETCH_RSD), F.lit(1)).alias("artists_estimate"),
-        F.count(F.lit(1)).alias("lines"),
-    )
-
-
-def approx_label_distinct_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per label: a sketch estimate of distinct release ids."""
-    return _accepted(spark, data_dir).groupBy("label_id").agg(
-        F.greatest(F.approx_count_distinct("id", SKETCH_RSD), F.lit(1)).alias("releases_estimate")
-    )
-
-
-def heavy_hitter_labels(spark: SparkSession, data_dir: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
-    """Labels holding at least ``share`` of all accepted lines, with their line counts.
-
-    One pass over the lines: a combined count per label, then a filter against
-    the total, which is a scalar subquery over those per-label counts (the
-    shuffle is reused, the lines are not scanned again). Counts are exact,
-    so they sit within any error bound an approximate count would promise.
-    """
-    counts = _accepted(spark, data_dir).groupBy("label_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
-    total = counts.select(F.sum("lines_estimate")).scalar()
-    return counts.where(F.col("lines_estimate") >= F.lit(share) * total)
-
-
-HEAVY_HITTER_LABELS_SQL = with_ctes(
-    RELEASES_CTE,
-    "c AS (SELECT label_id, count(*) AS lines_estimate FROM accepted GROUP BY label_id)",
-    body="SELECT * FROM c WHERE lines_estimate >= 0.01 * (SELECT sum(lines_estimate) FROM c)",
-)
