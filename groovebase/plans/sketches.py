@@ -1,8 +1,12 @@
 """Jobs for very large catalogues: sketch-based distinct counts and heavy-hitter labels.
 
-HyperLogLog++ sketches merge across partitions in constant memory per group,
-so a distinct count per label or decade costs one combined aggregation no
-matter how many rows or distinct values a group holds.
+Distinct counts use the DataSketches HyperLogLog sketch (``hll_sketch_agg``).
+Sketches merge across partitions, so a distinct count per label or decade is
+one combined aggregation with no shuffle of distinct values, and a sketch
+never grows past ``2^lg_k`` four-bit registers however many rows or distinct
+values its group holds. Small groups stay in the sketch's exact list mode, so
+their counts are exact; large groups have a relative standard error of about
+``1.04 / sqrt(2^lg_k)``.
 """
 
 from __future__ import annotations
@@ -14,9 +18,9 @@ from groovebase.plans.sql_common import RELEASES_CTE, with_ctes
 from groovebase.sources.lines import CatalogueTables
 from groovebase.sources.releases import accepted_releases
 
-# Relative standard deviation of the distinct-count sketches: 1%, so that
+# Sketch size: 2^14 registers, about 0.8% relative standard error, so that
 # estimates stay well inside a 5% error bound on every group.
-SKETCH_RSD = 0.01
+SKETCH_LG_K = 14
 
 # Share of all accepted lines from which a label counts as a heavy hitter.
 HEAVY_HITTER_SHARE = 0.01
@@ -29,7 +33,7 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_label_decade_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (label, decade): a sketch estimate of distinct artists, and the exact line count."""
     return _accepted(spark, data_dir).groupBy("label_id", "decade").agg(
-        F.greatest(F.approx_count_distinct("artist_id", SKETCH_RSD), F.lit(1)).alias("artists_estimate"),
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("artist_id", SKETCH_LG_K)), F.lit(1)).alias("artists_estimate"),
         F.count(F.lit(1)).alias("lines"),
     )
 
@@ -37,7 +41,7 @@ def approx_label_decade_artists(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_label_distinct_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label: a sketch estimate of distinct release ids."""
     return _accepted(spark, data_dir).groupBy("label_id").agg(
-        F.greatest(F.approx_count_distinct("id", SKETCH_RSD), F.lit(1)).alias("releases_estimate")
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("id", SKETCH_LG_K)), F.lit(1)).alias("releases_estimate")
     )
 
 
