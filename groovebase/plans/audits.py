@@ -50,7 +50,7 @@ ARTIST_DECADE_AUDIT_SQL = with_ctes(
 
 def reconcile_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups where the line-counting rollup and the distinct-id audit disagree or only one has the group."""
-    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines)
+    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines, positions=False)
     rollup = accepted.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("albums_count"))
     audit = accepted.groupBy("label_id", "artist_id", F.col("decade_floored").alias("decade")).agg(
         F.count_distinct("id").alias("num_records")
@@ -73,7 +73,7 @@ RECONCILE_ROLLUPS_SQL = with_ctes(
 
 def artist_lookup_compare(spark: SparkSession, data_dir: str, name: str = DEFAULT_ARTIST) -> DataFrame:
     """For one artist name: group count and release total under the rollup rules and the audit rules."""
-    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines)
+    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines, positions=False)
     rollup = accepted.groupBy(*GROUP_KEY).agg(
         F.count(F.lit(1)).alias("n"), F.max((F.col("artist_name") == F.lit(name)).cast("int")).alias("hit")
     )

@@ -52,7 +52,7 @@ def connected_groups(pairs: DataFrame, node: str = "artist_id", link: str = "art
 
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per artist id of accepted lines: its identity group (smallest linked id) and the group's size."""
-    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines)
+    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines, positions=False)
     return connected_groups(accepted.select("artist_id", "artist_name"))
 
 

@@ -16,7 +16,7 @@ from groovebase.sources.lines import CatalogueTables
 from groovebase.sources.releases import accepted_releases
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_releases(CatalogueTables(spark, data_dir).release_lines)
+    return accepted_releases(CatalogueTables(spark, data_dir).release_lines, positions=False)
 
 
 def artist_career_span(spark: SparkSession, data_dir: str) -> DataFrame:

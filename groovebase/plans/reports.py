@@ -73,7 +73,7 @@ LABEL_NAME_CONFLICTS_SQL = with_ctes(
 
 def _report_inputs(spark: SparkSession, data_dir: str):
     tables = CatalogueTables(spark, data_dir)
-    return accepted_releases(tables.release_lines), clean_labels(tables)
+    return accepted_releases(tables.release_lines, positions=False), clean_labels(tables)
 
 
 def top_labels_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +262,7 @@ def top_labels_over_merged_rollup(spark: SparkSession, data_dir: str) -> DataFra
     """Top labels over the stored rollup history plus the newly landed release files."""
     tables = CatalogueTables(spark, data_dir)
     stored = _stored_rows(tables).where(F.col("label_id").isNotNull() & F.col("decade").isNotNull())
-    new = accepted_releases(tables.release_lines).select(
+    new = accepted_releases(tables.release_lines, positions=False).select(
         "label_id", "artist_id", "decade", F.lit(1).cast("long").alias("albums_count"), genre_tokens("genre").alias("_tokens")
     )
     rows = stored.unionByName(new)

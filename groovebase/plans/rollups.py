@@ -21,7 +21,7 @@ from groovebase.sources.rollups import parse_rollup_lines
 
 def artist_decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, artist and decade of accepted release lines: line count, distinct trimmed genres, one name."""
-    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines)
+    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines, positions=False)
     return rollup_ops.rollup_artist_decades(accepted).select(*rollup_ops.ROLLUP_COLUMNS)
 
 
@@ -36,7 +36,7 @@ FROM accepted GROUP BY label_id, artist_id, decade""",
 
 def deduplicated_artist_decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup with re-delivered identical lines counted once per group."""
-    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines, keep=("core",))
+    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines, keep=("core",), positions=False)
     return rollup_ops.rollup_artist_decades(accepted, count_col="core").select(*rollup_ops.ROLLUP_COLUMNS)
 
 
@@ -56,7 +56,7 @@ def format_rollup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_busiest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rollup groups tied for the largest release line count."""
-    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines)
+    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines, positions=False)
     counts = accepted.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("albums_count"))
     return rows_at_max(counts, "albums_count")
 
@@ -116,7 +116,7 @@ def incremental_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rollup with the release files added: counts raised, genres united, new keys inserted."""
     tables = CatalogueTables(spark, data_dir)
     stored = parse_rollup_lines(tables.rollup_lines)
-    return rollup_ops.upsert_rollup(stored, accepted_releases(tables.release_lines))
+    return rollup_ops.upsert_rollup(stored, accepted_releases(tables.release_lines, positions=False))
 
 
 INCREMENTAL_ROLLUP_UPSERT_SQL = with_ctes(

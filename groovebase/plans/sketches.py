@@ -27,7 +27,7 @@ HEAVY_HITTER_SHARE = 0.01
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_releases(CatalogueTables(spark, data_dir).release_lines)
+    return accepted_releases(CatalogueTables(spark, data_dir).release_lines, positions=False)
 
 
 def approx_label_decade_artists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def run_release_report(
         if output is not None:
             check_output_path(output, inputs)
 
-    accepted = accepted_releases(read_lines(spark, release_input, input_format))
+    accepted = accepted_releases(read_lines(spark, release_input, input_format), positions=False)
     labels = dedupe_labels(parse_label_lines(read_lines(spark, label_input, input_format)))
     write_label_text(labels, labels_dir)
 

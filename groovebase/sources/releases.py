@@ -91,21 +91,22 @@ def reject_release_lines(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("path", "byte_pos", "line", "reason")
 
 
-def accepted_releases(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def accepted_releases(lines: DataFrame, keep: tuple[str, ...] = (), positions: bool = True) -> DataFrame:
     """Accepted lines with the columns most jobs group on.
 
     ``decade`` truncates toward zero, ``decade_floored`` floors, ``genre`` is
     trimmed of characters up to U+0020 and ``raw_genre`` is untouched. Extra
     input columns named in ``keep`` (such as ``line`` or ``arrived``) are carried;
     ``core`` in ``keep`` adds the line text that was split (final ``\\r`` and
-    trailing separators cut).
+    trailing separators cut). With ``positions=False`` the line's ``path`` and
+    ``byte_pos`` are neither read nor returned, for jobs that do not need them.
     """
     extra = tuple(k for k in keep if k != "core")
-    carry = ("path", "byte_pos", *extra, *(("line",) if "core" in keep and "line" not in extra else ()))
+    place = ("path", "byte_pos") if positions else ()
+    carry = (*place, *extra, *(("line",) if "core" in keep and "line" not in extra else ()))
     parsed = classify_release_lines(lines, carry=carry).where(F.col("reason").isNull())
     return parsed.select(
-        "path",
-        "byte_pos",
+        *place,
         "id",
         "artist_id",
         "artist_name",

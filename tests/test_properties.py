@@ -62,3 +62,18 @@ def test_heavy_hitters_bounds(spark):
     got = {r.label_id: r.lines_estimate for r in sketches.heavy_hitter_labels(spark, folder).collect()}
     assert {k for k, c in counts.items() if c >= 0.01 * total} <= set(got)
     assert all(counts[k] >= 0.009 * total and abs(v - counts[k]) <= 0.001 * total for k, v in got.items())
+
+
+def test_rollup_store_upserts_once(spark, scratch):
+    from groovebase.sinks.rollup_store import RollupStore
+
+    tables = CatalogueTables(spark, sf_dir("sf0.001"))
+    store = RollupStore(spark, f"{scratch}/store")
+    assert store.seed(tables.rollup_lines) == 1
+    seeded = store.read().agg(F.sum("albums_count")).collect()[0][0]
+    assert store.upsert(tables.release_lines) == 2
+    once = store.read()
+    accepted = accepted_releases(tables.release_lines).count()
+    assert once.agg(F.sum("albums_count")).collect()[0][0] == seeded + accepted
+    assert store.upsert(tables.release_lines) == 3
+    assert spark_rows(store.read()) == spark_rows(once)
