@@ -15,6 +15,7 @@ from groovebase.plans.sql_common import RELEASES_CTE, with_ctes
 from groovebase.sources.lines import CatalogueTables
 from groovebase.sources.releases import accepted_releases
 
+
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_releases(CatalogueTables(spark, data_dir).release_lines, positions=False)
 

@@ -89,6 +89,11 @@ def write_report_json(report: DataFrame, path: str) -> None:
     ordered.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
+def write_quarantine(rejected: DataFrame, path: str) -> None:
+    """Write rejected lines (path, byte_pos, line, reason) to a quarantine folder, partitioned by reason."""
+    rejected.write.mode("overwrite").partitionBy("reason").parquet(path)
+
+
 def read_report_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).json(path)
 

@@ -1 +1 @@
-"""streaming."""
+"""Structured Streaming ingest of landing release files."""
