@@ -51,8 +51,15 @@ ARTIST_DECADE_AUDIT_SQL = with_ctes(
 def reconcile_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups where the line-counting rollup and the distinct-id audit disagree or only one has the group."""
     accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines, positions=False)
-    rollup = accepted.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("albums_count"))
-    audit = accepted.groupBy("label_id", "artist_id", F.col("decade_floored").alias("decade")).agg(
+    # One scan: lines are first combined per (label, artist, both decades, id);
+    # both sides aggregate that one result, so its shuffle is reused, not rebuilt.
+    # Both branches read ``n`` (the filter holds for every combined row), so
+    # column pruning leaves the two subtrees equal and Spark reuses the shuffle.
+    per_id = accepted.groupBy("label_id", "artist_id", "decade", "decade_floored", "id").agg(
+        F.count(F.lit(1)).alias("n")
+    ).where(F.col("n") > 0)
+    rollup = per_id.groupBy(*GROUP_KEY).agg(F.sum("n").alias("albums_count"))
+    audit = per_id.groupBy("label_id", "artist_id", F.col("decade_floored").alias("decade")).agg(
         F.count_distinct("id").alias("num_records")
     )
     both = rollup.join(audit, AUDIT_KEY, "full_outer")
