@@ -31,14 +31,20 @@ def audit_groups(
 
     Returns ``*keys, artist_name, num_records, unique_genres``. A null genre is
     kept once as a null element.
+
+    The lines are read once: they are combined per (group, genre, id) into the
+    first position with its name (``min`` over a struct of position and name).
+    Both the name-and-count side and the genre-order side aggregate that one
+    result, so Spark reuses its shuffle instead of scanning the lines twice.
     """
     keys = list(keys)
-    base = rows.select(*keys, id_col, name_col, genre_col, F.struct(*order_cols).alias("_pos"))
-    heads = base.groupBy(*keys).agg(
-        F.min_by(name_col, "_pos").alias("artist_name"),
+    pos = F.struct(*[F.col(c) for c in order_cols], F.col(name_col).alias("_name"))
+    first = rows.groupBy(*keys, genre_col, id_col).agg(F.min(pos).alias("_first"))
+    heads = first.groupBy(*keys).agg(
+        F.min("_first")["_name"].alias("artist_name"),
         F.count_distinct(id_col).alias("num_records"),
     )
-    firsts = base.groupBy(*keys, genre_col).agg(F.min("_pos").alias("_first"))
+    firsts = first.groupBy(*keys, genre_col).agg(F.min("_first").alias("_first"))
     genres = firsts.groupBy(*keys).agg(
         F.transform(
             F.sort_array(F.collect_list(F.struct(F.col("_first"), F.col(genre_col).alias("g")))), lambda s: s["g"]

@@ -34,7 +34,7 @@ from groovebase.sinks.text import (
     write_rollup_text,
 )
 from groovebase.sources.labels import parse_label_lines
-from groovebase.sources.lines import CatalogueTables, read_lines
+from groovebase.sources.lines import RELEASE_LINE_TABLE_SCHEMA, CatalogueTables, read_lines
 from groovebase.sources.releases import accepted_releases
 
 REPORT_TABLE = "json_output"
@@ -60,7 +60,7 @@ def run_release_report(
         if output is not None:
             check_output_path(output, inputs)
 
-    accepted = accepted_releases(read_lines(spark, release_input, input_format), positions=False)
+    accepted = accepted_releases(read_lines(spark, release_input, input_format, RELEASE_LINE_TABLE_SCHEMA), positions=False)
     labels = dedupe_labels(parse_label_lines(read_lines(spark, label_input, input_format)))
     write_label_text(labels, labels_dir)
 

@@ -22,9 +22,15 @@ LINE_TABLE_SCHEMA = T.StructType(
 )
 
 
-def read_line_table(spark: SparkSession, location: str) -> DataFrame:
-    """A Parquet line table, columns as stored (no inference beyond Parquet's own schema)."""
-    return spark.read.parquet(location)
+RELEASE_LINE_TABLE_SCHEMA = T.StructType([*LINE_TABLE_SCHEMA.fields[:2], T.StructField("arrived", T.TimestampType()), LINE_TABLE_SCHEMA.fields[2]])
+
+
+def read_line_table(spark: SparkSession, location: str, schema: T.StructType | None = None) -> DataFrame:
+    """A Parquet line table read with a fixed schema (``path, byte_pos, line`` unless given).
+
+    The schema is never inferred; columns the schema does not name are not read.
+    """
+    return spark.read.schema(schema or LINE_TABLE_SCHEMA).parquet(location)
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +52,7 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, location: str, fmt: str = "auto") -> DataFrame:
+def read_lines(spark: SparkSession, location: str, fmt: str = "auto", schema: T.StructType | None = None) -> DataFrame:
     """Read a line table (``fmt="lines"``) or a text folder (``fmt="text"``).
 
     ``auto`` picks the line table for a ``.parquet`` location.
@@ -54,7 +60,7 @@ def read_lines(spark: SparkSession, location: str, fmt: str = "auto") -> DataFra
     if fmt == "auto":
         fmt = "lines" if location.rstrip("/").endswith(".parquet") else "text"
     if fmt == "lines":
-        return read_line_table(spark, location)
+        return read_line_table(spark, location, schema)
     if fmt == "text":
         return read_text_folder(spark, location)
     raise ValueError(f"unknown line format {fmt!r}")
@@ -76,7 +82,8 @@ class CatalogueTables:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return read_line_table(self.spark, self.location(name))
+        schema = RELEASE_LINE_TABLE_SCHEMA if name == self.RELEASES else LINE_TABLE_SCHEMA
+        return read_line_table(self.spark, self.location(name), schema)
 
     @property
     def release_lines(self) -> DataFrame:
