@@ -23,10 +23,26 @@ def top_k_per_group(
     return ranked if rank_col else ranked.drop(name)
 
 
-def rank_with_ties(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """``rank`` = 1 + the number of rows of the group that sort strictly before; ties share a rank."""
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return df.withColumn(rank_col, F.rank().over(w))
+def rank_by_value(df: DataFrame, group_cols: Sequence[str], value_col: str, rank_col: str = "rank") -> DataFrame:
+    """``rank`` = 1 + the number of rows of the group with a strictly larger ``value_col``.
+
+    The same result as ``rank()`` over the value descending, without sending a
+    whole group to one task: rows are first counted per distinct value, ranks
+    are running sums over those few distinct values (for counts, at most about
+    ``sqrt(2 * total)`` per group), and the ranks are joined back. A null value
+    ranks after every non-null value, as with ``rank()``.
+    """
+    group_cols = list(group_cols)
+    hist = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy(*group_cols).orderBy(F.col(value_col).desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = hist.select(
+        *[F.col(c).alias(f"_r_{c}") for c in [*group_cols, value_col]],
+        (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias(rank_col),
+    )
+    cond = [df[c].eqNullSafe(ranks[f"_r_{c}"]) for c in [*group_cols, value_col]]
+    return df.join(ranks, cond, "inner").drop(*[f"_r_{c}" for c in [*group_cols, value_col]])
 
 
 def rows_at_max(df: DataFrame, col: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from groovebase.functions.text import genre_tokens
 from groovebase.operators import labels as label_ops
 from groovebase.operators import report as report_ops
-from groovebase.operators.ranking import rank_with_ties, top_k_per_group
+from groovebase.operators.ranking import rank_by_value, top_k_per_group
 from groovebase.operators.rollup import rollup_artist_decades
 from groovebase.plans.sql_common import LABELS_CTE, RELEASES_CTE, ROLLUPS_CTE, with_ctes
 from groovebase.sources.labels import dropped_label_lines, parse_label_lines
@@ -130,7 +130,7 @@ def _known_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_labels_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known label ranked within its decade by release lines; tied labels share a rank."""
-    ranked = rank_with_ties(_known_label_counts(spark, data_dir), ["decade"], [F.col("releases_count").desc()])
+    ranked = rank_by_value(_known_label_counts(spark, data_dir), ["decade"], "releases_count")
     return ranked.select("label_id", "label_name", "decade", "releases_count", "rank")
 
 

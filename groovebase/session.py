@@ -5,8 +5,9 @@ execution with partition coalescing and skew-join splitting, UTC time, and no
 web UI. On a cluster the master and resources come from ``spark-submit``.
 
 Jobs that cut lineage or keep intermediate tables use the folder named by
-``spark.checkpoint.dir`` (a shared file system on a cluster). Only when the
-session has none, as in local runs, is a fresh local folder made and set.
+``spark.checkpoint.dir`` (a shared file system on a cluster). Only a local
+session without one gets a fresh local folder; a cluster session without one
+is refused.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return sc.getCheckpointDir()
     current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; executors cannot share a local one")
         current = tempfile.mkdtemp(prefix="groovebase-checkpoint-")
     sc.setCheckpointDir(current)
     return sc.getCheckpointDir() or current
