@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groovebase.functions.text import genre_tokens
+from groovebase.functions.text import decade_truncated, genre_tokens
 from groovebase.operators.ranking import top_k_per_group
 from groovebase.plans.sql_common import RELEASES_CTE, with_ctes
 from groovebase.sources.lines import CatalogueTables
-from groovebase.sources.releases import accepted_releases
+from groovebase.sources.releases import accepted_releases, classify_release_lines
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,3 +201,25 @@ ARTIST_NAME_VARIANTS_SQL = with_ctes(
     body="SELECT artist_id, list_sort(list_distinct(list(artist_name))) AS names, count(*) AS lines"
     " FROM accepted GROUP BY artist_id HAVING count(DISTINCT artist_name) >= 2",
 )
+
+
+def release_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release status (field 2, exact text) and decade: lines, distinct releases and labels.
+
+    Shows how much of the accepted catalogue is, for example, draft or deleted
+    rather than accepted releases.
+    """
+    parsed = classify_release_lines(CatalogueTables(spark, data_dir).release_lines, carry=())
+    accepted = parsed.where(F.col("reason").isNull()).withColumn("decade", decade_truncated("release_date"))
+    return accepted.groupBy("status", "decade").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("id").alias("releases"),
+        F.count_distinct("label_id").alias("labels"),
+    )
+
+
+RELEASE_STATUS_SUMMARY_SQL = with_ctes(
+    RELEASES_CTE,
+    body="SELECT status, decade, count(*) AS lines, count(DISTINCT id) AS releases, count(DISTINCT label_id) AS labels"
+    " FROM accepted GROUP BY status, decade",
+)

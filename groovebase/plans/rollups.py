@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from groovebase.operators import rollup as rollup_ops
 from groovebase.operators.ranking import rows_at_max
 from groovebase.plans.sql_common import RELEASES_CTE, ROLLUPS_CTE, with_ctes
+from groovebase.session import work_folder
+from groovebase.sinks.rollup_store import RollupStore
 from groovebase.sinks.text import rollup_text_lines
 from groovebase.sources.lines import CatalogueTables
 from groovebase.sources.releases import GROUP_KEY, accepted_releases
@@ -113,7 +115,21 @@ GROUP BY ALL HAVING count(*) >= 2""",
 
 
 def incremental_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rollup with the release files added: counts raised, genres united, new keys inserted."""
+    """The stored rollup with the release files added: counts raised, genres united, new keys inserted.
+
+    Runs through a ``RollupStore`` in a new folder under the session's checkpoint
+    folder: version 1 is the stored rollup text merged, version 2 adds the
+    release files in one commit, and the committed version is returned.
+    """
+    tables = CatalogueTables(spark, data_dir)
+    store = RollupStore(spark, work_folder(spark, "rollup-store"))
+    store.seed(tables.rollup_lines)
+    store.upsert(tables.release_lines)
+    return store.read()
+
+
+def upsert_in_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same upsert as one plan, without a store (for pipelines that write elsewhere)."""
     tables = CatalogueTables(spark, data_dir)
     stored = parse_rollup_lines(tables.rollup_lines)
     return rollup_ops.upsert_rollup(stored, accepted_releases(tables.release_lines, positions=False))

@@ -12,6 +12,8 @@ CASES = [
     (rollups.merge_rollups, rollups.MERGE_ROLLUPS_SQL),
     (rollups.stored_rollup_repeated_keys, rollups.STORED_ROLLUP_REPEATED_KEYS_SQL),
     (rollups.incremental_rollup_upsert, rollups.INCREMENTAL_ROLLUP_UPSERT_SQL),
+    (rollups.upsert_in_memory, rollups.INCREMENTAL_ROLLUP_UPSERT_SQL),
+    (profiles.release_status_summary, profiles.RELEASE_STATUS_SUMMARY_SQL),
     (reports.dedupe_labels, reports.DEDUPE_LABELS_SQL),
     (reports.parse_labels, reports.PARSE_LABEL_LINES_SQL),
     (reports.label_lines_dropped, reports.LABEL_LINES_DROPPED_SQL),
