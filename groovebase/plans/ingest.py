@@ -108,7 +108,8 @@ def late_release_files(spark: SparkSession, data_dir: str) -> DataFrame:
     that per-date table (one row per calendar day), joined back to the files.
     """
     lines = CatalogueTables(spark, data_dir).release_lines
-    batch = F.to_date(F.regexp_extract("path", r"batch=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    # A batch folder that is not a real date (batch=2026-13-45) counts as no batch date.
+    batch = F.try_to_date(F.regexp_extract("path", r"batch=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
     files = (
         lines.groupBy("path")
         .agg(F.min("arrived").alias("arrived"), F.count(F.lit(1)).alias("lines"))
