@@ -71,3 +71,13 @@ def test_outputs_may_not_overlap_inputs(scratch):
         with pytest.raises(ValueError):
             check_output_path(bad, [inp])
     check_output_path(os.path.join(scratch, "out"), [inp])
+
+
+def test_command_line_job(spark, scratch):
+    from groovebase.__main__ import main
+    from oracle import sf_dir
+
+    out = os.path.join(scratch, "labels")
+    assert main(["job", "dedupe_labels", sf_dir("sf0.001"), out, "--format", "json"]) == 0
+    written = spark.read.json(out)
+    assert set(written.columns) == {"label_id", "label_name"} and written.count() > 0
