@@ -44,8 +44,13 @@ def col_of(c: Column | str) -> Column:
 
 
 def cut_final_cr(line: Column | str) -> Column:
-    """Drop one carriage return at the very end of a line (Windows line ends)."""
-    return F.regexp_replace(col_of(line), r"\r\z", "")
+    """Drop one carriage return at the very end of a line (Windows line ends).
+
+    A suffix test and a substring, not a regular expression; the regular
+    expression cost about as much per line as reading the line.
+    """
+    c = col_of(line)
+    return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def cut_trailing(text: Column | str, ch: str) -> Column:
