@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groovebase.operators.common import evaluate_once
+
 CSV_COLUMNS = [
     "id",
     "release_id",
@@ -71,12 +73,13 @@ def _unquote(token: Column) -> Column:
 
 def tokenize_csv_lines(lines: DataFrame) -> DataFrame:
     """Non-empty sample lines with their raw tokens and a rejection ``reason`` (null if readable)."""
-    toks = lines.where(F.col("line") != "").withColumn("_tok", _tokens(F.col("line")))
+    toks = lines.where(F.col("line") != "").select("path", "byte_pos", "line", _tokens(F.col("line")).alias("_tok"))
     unclosed = F.exists("_tok", lambda t: t.startswith('"') & ~t.rlike(_QUOTED))
     reason = F.when(unclosed, F.lit(REASON_UNCLOSED_QUOTE)).when(
         F.size("_tok") > MAX_FIELDS, F.lit(REASON_TOO_MANY_FIELDS)
     )
-    return toks.withColumn("reason", reason)
+    # Tokenize once; a later filter on the reason must not repeat the regular expression.
+    return evaluate_once(toks.withColumn("reason", reason))
 
 
 def _values(lines: DataFrame) -> DataFrame:

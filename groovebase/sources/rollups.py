@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groovebase.functions.text import HIVE_NULL, TAB, cut_final_cr, null_if_marker, split_exact, strict_int
+from groovebase.operators.common import evaluate_once
 
 ROLLUP_TEXT_FIELDS = ["label_id", "artist_id", "artist_name", "decade", "albums_count", "genres_list"]
 ROLLUP_INT_FIELDS = {"label_id", "artist_id", "decade", "albums_count"}
@@ -34,7 +35,8 @@ def parse_rollup_lines(lines: DataFrame) -> DataFrame:
     for pos, name in enumerate(ROLLUP_TEXT_FIELDS):
         raw = null_if_marker(F.get("_f", pos))
         cols.append((strict_int(raw, unicode_digits=False) if name in ROLLUP_INT_FIELDS else raw).alias(name))
-    return fields.select("path", "byte_pos", *cols)
+    # Split once; filters on the typed columns must not repeat the split.
+    return evaluate_once(fields.select("path", "byte_pos", *cols))
 
 
 def stored_rollup_bad_lines(lines: DataFrame) -> DataFrame:
