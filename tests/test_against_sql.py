@@ -70,3 +70,25 @@ def con(folder):
 def test_job_matches_sql(spark, folder, con, job, sql):
     df = job(spark, folder)
     assert spark_rows(df) == duck_rows(con, sql, df.columns)
+
+
+ODD_CASES = [
+    (rollups.artist_decade_rollup, rollups.ARTIST_DECADE_ROLLUP_SQL),
+    (reports.top_labels_report, reports.TOP_LABELS_REPORT_SQL),
+    (audits.artist_decade_audit, audits.ARTIST_DECADE_AUDIT_SQL),
+    (ingest.reject_release_lines, ingest.REJECT_RELEASE_LINES_SQL),
+    (rollups.merge_rollups, rollups.MERGE_ROLLUPS_SQL),
+    (reports.label_name_conflicts, reports.LABEL_NAME_CONFLICTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_odd_rows_match_sql(spark, job, sql):
+    """The same checks on a copy of the tables with nulls, repeated rows and repeated keys."""
+    import os
+
+    folder = sf_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows tables next to the scale-factor folders")
+    df = job(spark, folder)
+    assert spark_rows(df) == duck_rows(duckdb_connection(folder), sql, df.columns)
