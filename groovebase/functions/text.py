@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 FIELD_SEP = "\x01"  # release and label files
 TAB = "\t"  # stored rollup files
 GENRE_LIST_SEP = ";"  # genres packed into one rollup field
-HIVE_NULL = "\\N"  # how text tables write a null value
+TEXT_NULL = "\\N"  # how text tables write a null value
 
 # Characters that a genre is trimmed of at both ends: everything up to U+0020.
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
@@ -121,10 +121,10 @@ def pack_genres(genres: Column | str) -> Column:
 
 def text_or_null_marker(value: Column | str) -> Column:
     """Render a value for a text table: nulls become ``\\N``."""
-    return F.coalesce(col_of(value).cast("string"), F.lit(HIVE_NULL))
+    return F.coalesce(col_of(value).cast("string"), F.lit(TEXT_NULL))
 
 
 def null_if_marker(value: Column | str) -> Column:
     """Read a text-table value: exactly ``\\N`` is null."""
     c = col_of(value)
-    return F.when(c != F.lit(HIVE_NULL), c)
+    return F.when(c != F.lit(TEXT_NULL), c)

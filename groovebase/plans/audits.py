@@ -88,16 +88,15 @@ def artist_lookup_compare(spark: SparkSession, data_dir: str, name: str = DEFAUL
         F.count(F.lit(1)).alias("rollup_groups"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rollup_releases")
     )
     audit = audit_ops.audit_groups(_release_audit_rows(spark, data_dir), AUDIT_KEY)
-    audit_side = audit_ops.name_lookup(audit, name).select(
-        F.col("groups").alias("audit_groups"), F.col("releases").alias("audit_releases")
-    )
-    # The rollup side is a global aggregate (exactly one row); the audit figures join it as scalar subqueries.
+    audit_side = audit_ops.name_lookup(audit, name).select(F.struct("groups", "releases")).scalar()
+    # The rollup side is a global aggregate (exactly one row); both audit figures
+    # come from one scalar subquery, so the audit is computed once.
     return rollup_side.select(
         F.lit(name).alias("artist_name"),
         "rollup_groups",
         "rollup_releases",
-        audit_side.select("audit_groups").scalar().alias("audit_groups"),
-        audit_side.select("audit_releases").scalar().alias("audit_releases"),
+        audit_side["groups"].alias("audit_groups"),
+        audit_side["releases"].alias("audit_releases"),
     )
 
 

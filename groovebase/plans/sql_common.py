@@ -3,7 +3,7 @@
 The reference SQL states each job's result independently of the Spark code, over
 views named after the raw line tables (``release_lines``, ``label_lines``,
 ``rollup_lines``, ``release_csv``). These fragments parse the raw text the same
-way the jobs' contracts describe, in DuckDB's dialect.
+way the jobs' docstrings state, in DuckDB's dialect.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groovebase.functions.text import HIVE_NULL, TAB, cut_final_cr, null_if_marker, split_exact, strict_int
+from groovebase.functions.text import TEXT_NULL, TAB, cut_final_cr, null_if_marker, split_exact, strict_int
 from groovebase.operators.common import evaluate_once
 
 ROLLUP_TEXT_FIELDS = ["label_id", "artist_id", "artist_name", "decade", "albums_count", "genres_list"]
@@ -46,7 +46,7 @@ def stored_rollup_bad_lines(lines: DataFrame) -> DataFrame:
     for pos in (0, 1, 3, 4):
         ok = strict_int(F.get(f, pos), unicode_digits=False).isNotNull()
         ints_ok = ok if ints_ok is None else ints_ok & ok
-    has_null = (F.get(f, 2) == F.lit(HIVE_NULL)) | (F.get(f, 5) == F.lit(HIVE_NULL))
+    has_null = (F.get(f, 2) == F.lit(TEXT_NULL)) | (F.get(f, 5) == F.lit(TEXT_NULL))
     reason = (
         F.when(F.size(f) != len(ROLLUP_TEXT_FIELDS), F.lit(REASON_FIELD_COUNT))
         .when(~ints_ok, F.lit(REASON_BAD_INTEGER))
