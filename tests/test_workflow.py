@@ -43,7 +43,13 @@ def test_workflow_on_text_folders(spark, scratch):
     _write(releases, "part-1.txt", RELEASES[4:])
     _write(labels, "labels-00.txt", LABELS)
     out = os.path.join(scratch, "out")
-    args = dict(report_dir=f"{out}/report", labels_dir=f"{out}/labels", rollup_dir=f"{out}/rollup", input_format="text")
+    args = dict(
+        report_dir=f"{out}/report",
+        labels_dir=f"{out}/labels",
+        rollup_dir=f"{out}/rollup",
+        input_format="text",
+        quarantine_dir=f"{out}/quarantine",
+    )
     first = run_release_report(spark, releases, labels, **args).collect()
     report = _report_lines(f"{out}/report")
     assert report == [
@@ -58,6 +64,8 @@ def test_workflow_on_text_folders(spark, scratch):
     )
     assert "1\t10\tAnn\t1970\t2\tJazz;Funk;Rock" in rollup_text and len(rollup_text) == 5
     assert spark.sql("SELECT count(*) AS n FROM json_output").collect()[0].n == 3
+    rejected = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(r.line, r.reason) for r in rejected] == [("bad line", "field_count")]
     second = run_release_report(spark, releases, labels, **args).collect()
     assert sorted(map(str, first)) == sorted(map(str, second))
     assert _report_lines(f"{out}/report") == report
