@@ -79,18 +79,30 @@ RECONCILE_ROLLUPS_SQL = with_ctes(
 
 
 def artist_lookup_compare(spark: SparkSession, data_dir: str, name: str = DEFAULT_ARTIST) -> DataFrame:
-    """For one artist name: group count and release total under the rollup rules and the audit rules."""
-    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines, positions=False)
-    rollup = accepted.groupBy(*GROUP_KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.max((F.col("artist_name") == F.lit(name)).cast("int")).alias("hit")
-    )
-    rollup_side = rollup.where(F.col("hit") == 1).agg(
+    """For one artist name: group count and release total under the rollup rules and the audit rules.
+
+    The lines are read once: they are combined per (label, artist, both
+    decades, id) into a line count, the first (position, name) and whether the
+    name occurs. Both rule sets aggregate that one result; the filter below
+    reads every combined column (it holds for every row), so the two branches
+    share one shuffle.
+    """
+    accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines)
+    first_stage = accepted.groupBy("label_id", "artist_id", "decade", "decade_floored", "id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("path", "byte_pos", F.col("artist_name").alias("_name"))).alias("_first"),
+        F.max(F.col("artist_name") == F.lit(name)).alias("_hit"),
+    ).where((F.col("n") > 0) & F.col("_first").isNotNull() & F.col("_hit").isNotNull())
+    rollup = first_stage.groupBy(*GROUP_KEY).agg(F.sum("n").alias("n"), F.max("_hit").alias("hit"))
+    rollup_side = rollup.where(F.col("hit")).agg(
         F.count(F.lit(1)).alias("rollup_groups"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rollup_releases")
     )
-    audit = audit_ops.audit_groups(_release_audit_rows(spark, data_dir), AUDIT_KEY)
+    audit = first_stage.groupBy("label_id", "artist_id", F.col("decade_floored").alias("decade")).agg(
+        F.min("_first")["_name"].alias("artist_name"), F.count_distinct("id").alias("num_records")
+    )
     audit_side = audit_ops.name_lookup(audit, name).select(F.struct("groups", "releases")).scalar()
     # The rollup side is a global aggregate (exactly one row); both audit figures
-    # come from one scalar subquery, so the audit is computed once.
+    # come from one scalar subquery.
     return rollup_side.select(
         F.lit(name).alias("artist_name"),
         "rollup_groups",
