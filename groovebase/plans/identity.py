@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groovebase.plans.sql_common import RELEASES_CTE, with_ctes
+from groovebase.plans.sql_common import LABELS_CTE, RELEASES_CTE, with_ctes
 from groovebase.session import checkpoint_root
+from groovebase.sources.labels import parse_label_lines
 from groovebase.sources.lines import CatalogueTables
 from groovebase.sources.releases import accepted_releases
 
@@ -67,3 +68,33 @@ ARTIST_IDENTITY_GROUPS_SQL = "WITH RECURSIVE " + with_ctes(
     "g AS (SELECT a AS artist_id, min(b) AS group_id FROM reach GROUP BY a)",
     body="SELECT artist_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g",
 )[len("WITH ") :]
+
+
+def label_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid label id: its alias group (smallest id sharing a name, directly or through chains) and size.
+
+    Names compare exactly; a null name links nothing, so an id named only by
+    nulls is a group of its own.
+    """
+    parsed = parse_label_lines(CatalogueTables(spark, data_dir).label_lines).where(F.col("label_id").isNotNull())
+    # A null name gets a link key of its own id, which no real name can equal.
+    link = F.when(F.col("label_name").isNull(), F.concat(F.lit("\x00"), F.col("label_id").cast("string"))).otherwise(
+        F.concat(F.lit("\x01"), F.col("label_name"))
+    )
+    return connected_groups(parsed.select("label_id", link.alias("_link")), node="label_id", link="_link")
+
+
+LABEL_ALIAS_GROUPS_SQL = "WITH RECURSIVE " + with_ctes(
+    LABELS_CTE,
+    "ids AS (SELECT DISTINCT label_id FROM labels_parsed WHERE label_id IS NOT NULL)",
+    """pairs AS (SELECT DISTINCT label_name, label_id FROM labels_parsed
+               WHERE label_id IS NOT NULL AND label_name IS NOT NULL)""",
+    "hub AS (SELECT label_name, min(label_id) AS h FROM pairs GROUP BY label_name)",
+    """edges AS (SELECT label_id AS a, label_id AS b FROM ids
+                UNION SELECT p.label_id, h.h FROM pairs p JOIN hub h USING (label_name)
+                UNION SELECT h.h, p.label_id FROM pairs p JOIN hub h USING (label_name))""",
+    """reach(a, b) AS (SELECT a, b FROM edges
+                      UNION SELECT r.a, e.b FROM reach r JOIN edges e ON r.b = e.a)""",
+    "g AS (SELECT a AS label_id, min(b) AS group_id FROM reach GROUP BY a)",
+    body="SELECT label_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g",
+)[len("WITH ") :]

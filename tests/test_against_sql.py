@@ -53,6 +53,7 @@ CASES = [
     (profiles.artist_name_variants, profiles.ARTIST_NAME_VARIANTS_SQL),
     (sketches.heavy_hitter_labels, sketches.HEAVY_HITTER_LABELS_SQL),
     (identity.artist_identity_groups, identity.ARTIST_IDENTITY_GROUPS_SQL),
+    (identity.label_alias_groups, identity.LABEL_ALIAS_GROUPS_SQL),
 ]
 
 
