@@ -1,7 +1,7 @@
 """Command line: run one job, the whole workflow, or the streaming ingest.
 
     spark-submit groovebase/__main__.py job top_labels_report DATA_DIR OUT_DIR [--format parquet|json|csv]
-    spark-submit groovebase/__main__.py workflow RELEASES LABELS REPORT LABELS_OUT [--rollup ROLLUP] [--quarantine DIR] [--input text|lines]
+    spark-submit groovebase/__main__.py workflow RELEASES LABELS REPORT LABELS_OUT [--rollup ROLLUP] [--validated DIR] [--input text|lines]
     spark-submit groovebase/__main__.py stream LANDING OUT CHECKPOINT [--labels LABEL_DIR] [--input lines|text]
     python -m groovebase list
 
@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     flow.add_argument("report")
     flow.add_argument("labels_out")
     flow.add_argument("--rollup")
-    flow.add_argument("--quarantine", help="folder for rejected release lines")
+    flow.add_argument("--validated", help="folder for the validated lines; validation=rejected is the quarantine")
     flow.add_argument("--input", default="auto", choices=["auto", "text", "lines"])
     stream = sub.add_parser("stream", help="ingest the files that have landed, then stop")
     stream.add_argument("landing")
@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
             args.labels_out,
             args.rollup,
             input_format=args.input,
-            quarantine_dir=args.quarantine,
+            validated_dir=args.validated,
         )
     elif args.command == "stream":
         from groovebase.operators.labels import dedupe_labels

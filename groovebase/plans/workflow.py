@@ -4,8 +4,10 @@ Release files and label files go in; the cleaned label dimension, optionally
 the artist-decade rollup as tab text, and the top-labels report as one ordered
 JSON Lines file come out. The steps are one lazy plan per output:
 
-1. read and validate release lines, roll them up per label, artist and decade,
-   and optionally set the rejected lines aside with their reason;
+1. read and validate release lines, roll them up per label, artist and decade;
+   with a validated-lines folder the text is parsed once into it (rejected
+   lines with their reason form the quarantine partition) and the rollup
+   reads the accepted partition;
 2. clean the label dimension and write it to its own folder;
 3. optionally write the rollup (rows ordered by key within each file);
 4. rank labels per decade from the rollup and write the report;
@@ -31,13 +33,12 @@ from groovebase.sinks.text import (
     read_report_json,
     register_json_table,
     write_label_text,
-    write_quarantine,
     write_report_json,
     write_rollup_text,
 )
 from groovebase.sources.labels import parse_label_lines
 from groovebase.sources.lines import RELEASE_LINE_TABLE_SCHEMA, CatalogueTables, read_lines
-from groovebase.sources.releases import accepted_releases, reject_release_lines
+from groovebase.sources.releases import accepted_releases, grouping_columns, read_validated, write_validated_lines
 
 REPORT_TABLE = "json_output"
 
@@ -51,7 +52,7 @@ def run_release_report(
     rollup_dir: str | None = None,
     input_format: str = "auto",
     table_name: str = REPORT_TABLE,
-    quarantine_dir: str | None = None,
+    validated_dir: str | None = None,
 ) -> DataFrame:
     """Run the workflow and return the report rows as written.
 
@@ -59,14 +60,16 @@ def run_release_report(
     for Parquet line tables, or ``"auto"``.
     """
     inputs = [release_input, label_input]
-    for output in (report_dir, labels_dir, rollup_dir, quarantine_dir):
+    for output in (report_dir, labels_dir, rollup_dir, validated_dir):
         if output is not None:
             check_output_path(output, inputs)
 
     release_lines = read_lines(spark, release_input, input_format, RELEASE_LINE_TABLE_SCHEMA)
-    if quarantine_dir is not None:
-        write_quarantine(reject_release_lines(release_lines), quarantine_dir)
-    accepted = accepted_releases(release_lines, positions=False)
+    if validated_dir is not None:
+        write_validated_lines(release_lines, validated_dir)
+        accepted = grouping_columns(read_validated(spark, validated_dir, "accepted"))
+    else:
+        accepted = accepted_releases(release_lines, positions=False)
     labels = dedupe_labels(parse_label_lines(read_lines(spark, label_input, input_format)))
     write_label_text(labels, labels_dir)
 
@@ -97,5 +100,5 @@ def release_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
         labels_dir=f"{out}/labels",
         rollup_dir=f"{out}/rollup",
         input_format="lines",
-        quarantine_dir=f"{out}/quarantine",
+        validated_dir=f"{out}/validated",
     )

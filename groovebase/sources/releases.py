@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from groovebase.functions.text import (
     FIELD_SEP,
@@ -105,8 +106,14 @@ def accepted_releases(lines: DataFrame, keep: tuple[str, ...] = (), positions: b
     place = ("path", "byte_pos") if positions else ()
     carry = (*place, *extra, *(("line",) if "core" in keep and "line" not in extra else ()))
     parsed = classify_release_lines(lines, carry=carry).where(F.col("reason").isNull())
+    core = (release_core().alias("core"),) if "core" in keep else ()
+    return grouping_columns(parsed, (*place, *extra), core)
+
+
+def grouping_columns(parsed: DataFrame, carry: tuple = (), extra_cols: tuple = ()) -> DataFrame:
+    """From typed accepted rows: ids, names, trimmed and raw genre, year and both decades."""
     return parsed.select(
-        *place,
+        *carry,
         "id",
         "artist_id",
         "artist_name",
@@ -116,6 +123,39 @@ def accepted_releases(lines: DataFrame, keep: tuple[str, ...] = (), positions: b
         "release_date",
         decade_truncated("release_date").alias("decade"),
         decade_floored("release_date").try_cast("int").alias("decade_floored"),
-        *extra,
-        *([release_core().alias("core")] if "core" in keep else []),
+        *extra_cols,
+    )
+
+
+VALIDATED_SCHEMA = T.StructType(
+    [T.StructField("path", T.StringType()), T.StructField("byte_pos", T.LongType()), T.StructField("line", T.StringType())]
+    + [T.StructField(n, T.IntegerType() if n in INT_FIELDS else T.StringType()) for n in RELEASE_FIELDS]
+    + [T.StructField("reason", T.StringType()), T.StructField("validation", T.StringType())]
+)
+
+
+def write_validated_lines(lines: DataFrame, folder: str) -> None:
+    """Parse the release lines once and write them partitioned by ``validation``.
+
+    ``validation=rejected`` holds the quarantine (path, byte_pos, the line as it
+    was, reason); ``validation=accepted`` holds the typed fields of accepted lines
+    (the line text is not repeated there). Later steps read the partition and
+    the columns they need instead of parsing the text again.
+    """
+    classified = classify_release_lines(lines, carry=("path", "byte_pos", "line"))
+    rejected = F.col("reason").isNotNull()
+    out = classified.select(
+        "path",
+        "byte_pos",
+        F.when(rejected, F.col("line")).alias("line"),
+        *[F.when(~rejected, F.col(n)).alias(n) for n in RELEASE_FIELDS],
+        "reason",
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("validation"),
     )
+    out.write.mode("overwrite").partitionBy("validation").parquet(folder)
+
+
+def read_validated(spark, folder: str, validation: str) -> DataFrame:
+    """The ``accepted`` or ``rejected`` partition of lines written by ``write_validated_lines``."""
+    table = spark.read.schema(VALIDATED_SCHEMA).parquet(folder)
+    return table.where(F.col("validation") == validation).drop("validation")

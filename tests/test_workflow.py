@@ -48,7 +48,7 @@ def test_workflow_on_text_folders(spark, scratch):
         labels_dir=f"{out}/labels",
         rollup_dir=f"{out}/rollup",
         input_format="text",
-        quarantine_dir=f"{out}/quarantine",
+        validated_dir=f"{out}/validated",
     )
     first = run_release_report(spark, releases, labels, **args).collect()
     report = _report_lines(f"{out}/report")
@@ -64,8 +64,11 @@ def test_workflow_on_text_folders(spark, scratch):
     )
     assert "1\t10\tAnn\t1970\t2\tJazz;Funk;Rock" in rollup_text and len(rollup_text) == 5
     assert spark.sql("SELECT count(*) AS n FROM json_output").collect()[0].n == 3
-    rejected = spark.read.parquet(f"{out}/quarantine").collect()
+    from groovebase.sources.releases import read_validated
+
+    rejected = read_validated(spark, f"{out}/validated", "rejected").collect()
     assert [(r.line, r.reason) for r in rejected] == [("bad line", "field_count")]
+    assert read_validated(spark, f"{out}/validated", "accepted").count() == len(RELEASES) - 1
     second = run_release_report(spark, releases, labels, **args).collect()
     assert sorted(map(str, first)) == sorted(map(str, second))
     assert _report_lines(f"{out}/report") == report
