@@ -43,3 +43,23 @@ def test_stream_equals_batch_across_restarts(spark, scratch):
     assert spark_rows(read_quarantine(spark, out)) == spark_rows(reject_release_lines(whole))
     assert read_accepted(spark, out).count() == 5
     assert read_current_rollup(spark, out).where(F.col("label_id") == 1).collect()[0].albums_count == 3
+
+
+def test_stream_of_raw_text_files(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    files = [
+        ["1|1|A|t|10|Ann|1|LP|Rock|s|UK|1971", "junk"],
+        ["2|2|A|t|10|Ann|1|LP|Pop|s|UK|1975\r"],
+    ]
+    for i, lines in enumerate(files):
+        staged = os.path.join(scratch, f"staged-{i}.txt")
+        with open(staged, "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(x.replace("|", "\x01") + "\n" for x in lines))
+        os.rename(staged, os.path.join(landing, f"part-{i}.txt"))
+        query = start_release_stream(spark, landing, out, ckpt, input_format="text")
+        query.awaitTermination()
+        assert query.exception() is None
+    rollup = [(r.label_id, r.artist_id, r.decade, r.albums_count, r.genres) for r in read_current_rollup(spark, out).collect()]
+    assert rollup == [(1, 10, 1970, 2, ["Pop", "Rock"])]
+    assert [(r.line, r.reason) for r in read_quarantine(spark, out).collect()] == [("junk", "field_count")]
