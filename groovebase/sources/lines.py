@@ -38,7 +38,10 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Lines are split on ``\\n`` only, so a Windows ``\\r`` stays at the end of
     the line for the parsers to cut. The text source does not report line
-    offsets, so ``byte_pos`` is null; file order within a file is then unknown.
+    offsets, so ``byte_pos`` is null. ``line_order`` orders the lines of a file
+    as they stand in it: the start offset of the file split a line was read
+    from, then the line's place in the read (increasing within a task), so
+    jobs that need "first in file order" can order by ``(path, line_order)``.
     """
     return (
         spark.read.option("lineSep", "\n")
@@ -48,6 +51,10 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
             F.col("_metadata.file_path").alias("path"),
             F.lit(None).cast("long").alias("byte_pos"),
             F.col("value").alias("line"),
+            F.struct(
+                F.col("_metadata.file_block_start").alias("split_start"),
+                F.monotonically_increasing_id().alias("read_seq"),
+            ).alias("line_order"),
         )
     )
 

@@ -92,3 +92,19 @@ def test_command_line_job(spark, scratch):
     assert main(["job", "dedupe_labels", sf_dir("sf0.001"), out, "--format", "json"]) == 0
     written = spark.read.json(out)
     assert set(written.columns) == {"label_id", "label_name"} and written.count() > 0
+
+
+def test_text_lines_keep_file_order_across_splits(spark, scratch):
+    from groovebase.sources.lines import read_text_folder
+
+    folder = os.path.join(scratch, "text")
+    _write(folder, "part-0.txt", [f"line {i:03d}" for i in range(200)])
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        df = read_text_folder(spark, folder)
+        assert df.rdd.getNumPartitions() > 4
+        ordered = [r.line for r in df.orderBy("path", "line_order").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert ordered == [f"line {i:03d}" for i in range(200)]
