@@ -77,3 +77,35 @@ def test_rollup_store_upserts_once(spark, scratch):
     assert once.agg(F.sum("albums_count")).collect()[0][0] == seeded + accepted
     assert store.upsert(tables.release_lines) == 3
     assert spark_rows(store.read()) == spark_rows(once)
+
+
+def test_hot_label_holding_a_third_of_the_lines(spark):
+    """Made-up lines where one label holds a third of everything; results match plain counting."""
+    from collections import Counter, defaultdict
+
+    from conftest import line_table
+    from groovebase.operators.labels import dedupe_labels
+    from groovebase.operators.report import top_labels
+    from groovebase.sources.labels import parse_label_lines
+
+    lines, counts, genres = [], Counter(), defaultdict(set)
+    for i in range(3000):
+        label = 7 if i % 3 == 0 else 100 + i % 50
+        artist, year, genre = i % 97, 1950 + i % 70, ["Rock", "Pop", "Jazz;Funk"][i % 3]
+        fields = [str(i), str(i), "A", "t", str(artist), f"Artist {artist}", str(label), "LP", genre, "s", "UK", str(year)]
+        lines.append("\x01".join(fields))
+        key = (label, artist, year - year % 10)
+        counts[key] += 1
+        genres[key].add(genre)
+    df = line_table(spark, lines)
+    rollup = rollup_artist_decades(accepted_releases(df))
+    got = {(r.label_id, r.artist_id, r.decade): (r.albums_count, r.genres) for r in rollup.collect()}
+    assert got == {k: (n, sorted(genres[k])) for k, n in counts.items()}
+    labels = parse_label_lines(line_table(spark, [f"{n}\x01L{n}" for n in [7, *range(100, 150)]], path="labels.txt"))
+    report = top_labels(rollup, dedupe_labels(labels)).collect()
+    hot = [r for r in report if r.label_name == "L7"]
+    per_decade = Counter()
+    for (label, _, decade), n in counts.items():
+        if label == 7:
+            per_decade[decade] += n
+    assert {r.decade: r.releases_count for r in hot} == dict(per_decade)
