@@ -39,7 +39,7 @@ def curve_tables(dims: int) -> tuple[list[int], list[int]]:
         enter, leave = divmod(state, dims)
         for corner in range(size):
             w = place[turn(corner ^ enter, -leave - 1)]
-            trailing = lambda v: (v ^ (v + 1)).bit_length() - 1
+            trailing = lambda v: (v ^ (v + 1)).bit_length() - 1
             step = 0 if w == 0 else trailing(w if w % 2 else w - 1) % dims
             start = 0 if w == 0 else gray((w - 1) // 2 * 2)
             digits.append(w)
