@@ -20,6 +20,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from typing import Self
 
 import pyarrow as pa
 import regex
@@ -31,13 +32,42 @@ from groovebase.llm.words import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """Pieces of a text that are encoded separately; it belongs to the rank files."""
 
-MOST_STATES = 1_000_000
-MOST_WORDS = 1_000_000
+MOST_STATES = 200_000
+MOST_WORDS = 300_000
 SETTLE_BYTES = 4096
 """Bounds of the compiled transducer and the word cache in each worker, which start anew when full,
 and the bytes of one piece after which certain tokens are emitted."""
 
 
+class TokenTable:
+    """Token bytes and merge ranks of one vocabulary; enough for decoding."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()}
+
+    @classmethod
+    def from_file(cls, path: str) -> Self:
+        """Read a rank file: one base64 token and its rank a line."""
+        with open(path, "rb") as file:
+            return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
+
+    def decode(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids))
+
+    def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
+        """Text as soon as it is complete: bytes of a character split over tokens wait for the rest.
+
+        Bytes that are no UTF-8 become the replacement character.
+        """
+        machine = codecs.getincrementaldecoder("utf-8")("replace")
+        for token in ids:
+            if text := machine.decode(self.tokens[token]):
+                yield text
+        if text := machine.decode(b"", final=True):
+            yield text
+
+
 class _Words(dict):
     """Pieces seen before and their token ids as bytes; a new piece goes through the transducer."""
 
@@ -53,12 +83,11 @@ class _Words(dict):
         return ids
 
 
-class BytePairs:
-    """Encoder and decoder for one table of token bytes and merge ranks."""
+class BytePairs(TokenTable):
+    """Encoder and decoder for one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        super().__init__(ranks)
         self._parts: dict[int, tuple[int, int] | None] = {}
         self._pairs: dict[tuple[int, int], bool] = {}
         self._words = _Words(self)
@@ -82,12 +111,6 @@ class BytePairs:
         self._about: dict[int, tuple[tuple[int, ...], tuple[tuple[int, int], ...]]] = {}
         self._forget()
 
-    @classmethod
-    def from_file(cls, path: str) -> BytePairs:
-        """Read a rank file: one base64 token and its rank a line."""
-        with open(path, "rb") as file:
-            return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
-
     def _forget(self) -> None:
         self._states: list[tuple[int, tuple[int, ...]]] = [(0, (-1,))]
         self._numbers = {self._states[0]: 0}
@@ -115,7 +138,7 @@ class BytePairs:
         """Whether the two tokens stay apart when their bytes are encoded together."""
         known = self._pairs.get((left, right))
         if known is None:
-            if len(self._pairs) > 4 * MOST_STATES:
+            if len(self._pairs) > 2 * MOST_STATES:
                 self._pairs.clear()
             known = self._pairs[left, right] = self._stay_apart(left, right)
         return known
@@ -228,21 +251,6 @@ class BytePairs:
         """Token ids of a whole text, as unsigned 32-bit integers."""
         return array("I", b"".join(b"".join(map(self._words.__getitem__, _SPLIT.findall(part))) for part in _parts(text)))
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
-    def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
-        """Text as soon as it is complete: bytes of a character split over tokens wait for the rest.
-
-        Bytes that are no UTF-8 become the replacement character.
-        """
-        machine = codecs.getincrementaldecoder("utf-8")("replace")
-        for token in ids:
-            if text := machine.decode(self.tokens[token]):
-                yield text
-        if text := machine.decode(b"", final=True):
-            yield text
-
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
 _BREAK = regex.compile(r"\S(?=\s)")
@@ -266,20 +274,26 @@ def load_ranks(path: str) -> BytePairs:
     return BytePairs.from_file(path)
 
 
-def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Add nothing but ``ids``: the rows of ``docs`` as ``doc_id`` and the token ids of their text (little-endian unsigned 32-bit).
+def encode_documents(docs: DataFrame, rank_file: str, verify: bool = False) -> DataFrame:
+    """``doc_id, ids``: the token ids of every text as little-endian unsigned 32-bit integers.
 
-    A null or empty text gives no ids. ``rank_file`` must exist on every worker.
+    ``verify`` also decodes the ids and adds ``decoded_sha256``, the digest of the
+    bytes they stand for. A null or empty text gives no ids. ``rank_file`` must
+    exist on every worker.
     """
 
     def run(batches):
         pairs = load_ranks(rank_file)
         for batch in batches:
-            for part in slices(batch, "text"):
-                ids = [pairs.encode(text or "").tobytes() for text in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            for part in slices(batch, "text", 1 << 22):
+                ids = [pairs.encode(text or "") for text in part.column(1).to_pylist()]
+                columns = {"doc_id": part.column(0), "ids": pa.array([each.tobytes() for each in ids], pa.binary())}
+                if verify:
+                    columns["decoded_sha256"] = pa.array([hashlib.sha256(pairs.decode(each)).hexdigest() for each in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.mapInArrow(run, "doc_id long, ids binary" + ", decoded_sha256 string" * verify)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
@@ -288,22 +302,6 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
     ``rank_file`` defaults to the multilingual table in the folder ``TOKENIZER_DIR``.
     """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-
-    def decoded(batches):
-        pairs = load_ranks(rank_file)
-        for batch in batches:
-            ids = batch.column(1).to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([len(each) // 4 for each in ids], pa.int64()),
-                    pa.array([hashlib.sha256(each).hexdigest() for each in ids], pa.string()),
-                    pa.array([hashlib.sha256(pairs.decode(memoryview(each).cast("I"))).hexdigest() for each in ids], pa.string()),
-                ],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    return encode_documents(docs, rank_file).mapInArrow(
-        decoded, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), rank_file, verify=True).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256"
     )
