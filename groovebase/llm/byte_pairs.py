@@ -274,6 +274,12 @@ def load_ranks(path: str) -> BytePairs:
     return BytePairs.from_file(path)
 
 
+@lru_cache(maxsize=2)
+def load_tokens(path: str) -> TokenTable:
+    """The vocabulary of a rank file without the encoder, read once in each Python process."""
+    return TokenTable.from_file(path)
+
+
 def encode_documents(docs: DataFrame, rank_file: str, verify: bool = False) -> DataFrame:
     """``doc_id, ids``: the token ids of every text as little-endian unsigned 32-bit integers.
 

@@ -13,10 +13,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from groovebase.llm.byte_pairs import SPLIT_PATTERN, load_tokens
+from groovebase.llm.words import slices
+
+def token_ids(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id, ids`` of every text by the ``tiktoken`` library, as little-endian unsigned 32-bit integers."""
+
+    def run(batches):
+        encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=load_tokens(rank_file).ranks, special_tokens={})
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 22):
+                ids = [np.array(encoder.encode_ordinary(text or ""), dtype="<u4").tobytes() for text in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
 
-from groovebase.llm.byte_pairs import encode_documents
 
 Piece = tuple[int, int, np.ndarray]
 """Document id, offset of the piece in the document, token ids."""
@@ -135,4 +151,4 @@ def packed_sequences(spark: SparkSession, data_dir: str, rank_file: str | None =
     ``rank_file`` defaults to the multilingual table in the folder ``TOKENIZER_DIR``.
     """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return pack_tokens(encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), rank_file))
+    return pack_tokens(token_ids(spark.read.parquet(f"{data_dir}/documents.parquet"), rank_file))
