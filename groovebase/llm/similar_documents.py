@@ -4,11 +4,13 @@ Two documents link when their sets of word shingles have at least a given share
 in common. The join never writes all pairs:
 
 1. **Signatures.** A set is cut into more parts than the sets of two linked
-   documents can differ in, so they agree in at least one whole part.
+   documents can differ in, so they agree in a known number of whole parts. A
+   document that shares fewer with all others links with nothing.
 2. **Groups.** Documents that share signatures move to the same group, the one
    led by the smallest set code among them.
-3. **Matrix.** Signature by group shows which groups a document must visit:
-   its own, and those that hold one of its signatures.
+3. **Matrix.** Signature by group holds the union of each group's signatures. It
+   bounds what a document can share with any member, and so shows which groups
+   it must visit besides its own.
 4. **Tiles.** Crowded groups are split into blocks, and every two blocks meet in
    one bounded task. There the union of a block's shingles bounds the overlap of
    each visitor; only visitors whose bound is high enough are compared.
@@ -63,51 +65,59 @@ def set_code(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))], dtype=np.uint64)).view(np.int64)[0])
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Codes of the parts of a set, for every size class in which a linked partner may look for it.
+def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Codes of the parts of a set, and how many of them it shares with any linked set.
 
-    Sets of one class are cut alike, into one part more than two linked sets of
-    that class can differ in.
+    Two linked sets of a and b shingles differ in at most (a + b) times
+    (100 - percent) / (100 + percent) of them. Sets are cut alike within a size
+    class, that of the larger set; a set also takes part in the class above if a
+    partner may be there. Each gives as many parts as it can differ in, plus the
+    number to share.
     """
     count = len(shingles)
     if not count:
-        return np.zeros(0, dtype=np.int64)
-    out = []
-    for level in {int(np.searchsorted(_BOUNDS, size, side="right")) for size in (count, count * 100 // percent)}:
+        return np.zeros(0, dtype=np.int64), 1
+    out, need = [], count
+    largest = count * 100 // percent
+    for level in {int(np.searchsorted(_BOUNDS, size, side="right")) for size in (count, largest)}:
         most = int(_BOUNDS[level]) - 1
-        parts = 2 * most * (100 - percent) // (100 + percent) + 1
+        alike = 1 + most // 50
+        parts = 2 * most * (100 - percent) // (100 + percent) + alike
+        given = (count + min(largest, most)) * (100 - percent) // (100 + percent) + alike
         for seed in _SEEDS[: 1 if parts > _SMALL or parts == 1 else None]:
             codes = mix(shingles * np.uint64(seed))
             part = ((codes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
             low, high = (codes & np.uint64(0xFFFFFFFF)).astype(np.float64), (codes >> np.uint64(32)).astype(np.float64)
-            filled = np.flatnonzero(np.bincount(part, minlength=parts))
+            filled = np.flatnonzero(np.bincount(part, minlength=parts)[:given])
             sums = [np.bincount(part, half, parts)[filled].astype(np.uint64) for half in (low, high)]
             key = mix(filled.astype(np.uint64) + np.uint64(level << 40) + np.uint64(seed))
             out.append(mix(mix(sums[0] + key) + sums[1]))
-    return np.concatenate(out).view(np.int64)
+            need = min(need, max(1, alike - (given - len(filled))))  # parts that are empty in both show nothing
+    return np.concatenate(out).view(np.int64), need
 
 
 def signed_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, node, signatures``: every document with its set's code (null when empty) and signatures."""
+    """``doc_id, n_shingles, node, need, signatures``: every document with its set's code (null when empty) and signatures."""
 
     def run(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column(1), size)
-                signs = [signatures(s, percent) for s in sets]
+                signs, needs = zip(*(signatures(s, percent) for s in sets), strict=True)
                 offsets = np.concatenate([[0], np.cumsum([len(s) for s in signs])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([set_code(s) if len(s) else None for s in sets], pa.int64()),
+                        pa.array(needs, pa.int64()),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*signs, np.zeros(0, dtype=np.int64)]))),
                     ],
-                    names=["doc_id", "n_shingles", "node", "signatures"],
+                    names=["doc_id", "n_shingles", "node", "need", "signatures"],
                 )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(run, "doc_id long, n_shingles long, node long, signatures array<long>")
+    return texts.mapInArrow(run, "doc_id long, n_shingles long, node long, need long, signatures array<long>")
 
 
 def link_blocks(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> np.ndarray:
@@ -193,20 +203,30 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     the very edge of ``percent`` with probability above 0.99999.
     """
     signed = written(signed_documents(docs, size, percent), "signatures")
-    rows = signed.where("doc_id is not null and node is not null").select("node", "n_shingles", F.explode("signatures").alias("sign"))
-    shared = rows.groupBy("sign").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last").select("sign", "lead")
-    members = written(rows.join(shared, "sign").distinct(), "members")
+    known = signed.where("doc_id is not null and node is not null")
+    rows = known.select("node", F.explode("signatures").alias("sign"))
+    # Copies of one set also repeat its signatures; they are told apart only after the few repeated ones are left.
+    repeated = rows.groupBy("sign").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("sign")
+    found = written(rows.join(repeated, "sign").distinct(), "repeated")
+    shared = found.groupBy("sign").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last").select("sign", "lead")
+    led = found.join(shared, "sign")
+    able = (
+        led.groupBy("node").agg(F.count(F.lit(1)).alias("shares"))
+        .join(known.select("node", "n_shingles", "need").distinct(), "node").where("shares >= need").drop("shares")
+    )
+    members = written(led.join(able, "node"), "members")
 
     first = members.groupBy("node").agg(F.min("lead").alias("near"))
     nearest = members.join(first, "node").groupBy("sign").agg(F.min("near").alias("grp"))
-    homes = written(members.join(nearest, "sign").groupBy("node", "n_shingles").agg(F.min("grp").alias("home")), "homes")
+    homes = written(members.join(nearest, "sign").groupBy("node", "n_shingles", "need").agg(F.min("grp").alias("home")), "homes")
 
     held = members.select("sign", "node").join(homes, "node")
     mixed = held.groupBy("sign").agg(F.min("home").alias("a"), F.max("home").alias("b")).where("a < b").select("sign")
     matrix = held.join(mixed, "sign")
     away = (
-        matrix.join(matrix.select("sign", F.col("home").alias("grp")).distinct(), "sign")
-        .where("grp < home").select("node", "n_shingles", "grp").distinct()
+        matrix.join(matrix.select("sign", F.col("home").alias("grp")).distinct(), "sign").where("grp < home")
+        .groupBy("node", "n_shingles", "need", "grp").agg(F.count(F.lit(1)).alias("shares")).where("shares >= need")
+        .select("node", "n_shingles", "grp")
     )
     visits = homes.select("node", "n_shingles", F.col("home").alias("grp")).unionAll(away)
 
