@@ -109,11 +109,6 @@ def genre_tokens(genre: Column | str) -> Column:
     return split_exact(genre, GENRE_LIST_SEP)
 
 
-def distinct_tokens(genre_set: Column | str) -> Column:
-    """Sorted distinct ';'-tokens of every element of an array of genres."""
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(col_of(genre_set), lambda g: genre_tokens(g)))))
-
-
 def pack_genres(genres: Column | str) -> Column:
     """Join a genre array with ';' (the stored rollup's genre list)."""
     return F.array_join(col_of(genres), GENRE_LIST_SEP)

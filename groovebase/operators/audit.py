@@ -14,6 +14,7 @@ one task as raw rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,9 @@ def audit_groups(
             F.sort_array(F.collect_list(F.struct(F.col("_first"), F.col(genre_col).alias("g")))), lambda s: s["g"]
         ).alias("unique_genres")
     )
-    return heads.join(genres, keys, "inner").select(*keys, "artist_name", "num_records", "unique_genres")
+    # A key may hold a null, such as a decade below the smallest 32-bit number.
+    same = reduce(lambda a, b: a & b, (heads[k].eqNullSafe(genres[k]) for k in keys))
+    return heads.join(genres, same).select(*(heads[k] for k in keys), "artist_name", "num_records", "unique_genres")
 
 
 def csv_audit_rows(parsed_csv: DataFrame) -> DataFrame:

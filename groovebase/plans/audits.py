@@ -127,9 +127,12 @@ ARTIST_LOOKUP_COMPARE_SQL = with_ctes(
 
 
 def decade_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted lines whose truncated and floored decades differ (negative years off the decade)."""
+    """Accepted lines whose truncated and floored decades differ (negative years off the decade).
+
+    The floored decade of the eight smallest 32-bit years fits no 32-bit number and is null.
+    """
     accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines)
-    return accepted.where(F.col("decade") != F.col("decade_floored")).select(
+    return accepted.where(~F.col("decade").eqNullSafe(F.col("decade_floored"))).select(
         "path",
         "byte_pos",
         "release_date",
@@ -141,7 +144,7 @@ def decade_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 DECADE_RULE_DISAGREEMENTS_SQL = with_ctes(
     RELEASES_CTE,
     body="SELECT path, byte_pos, release_date, decade AS decade_truncated, decade_floored FROM accepted"
-    " WHERE decade <> decade_floored",
+    " WHERE decade IS DISTINCT FROM decade_floored",
 )
 
 

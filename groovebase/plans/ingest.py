@@ -138,13 +138,18 @@ WHERE EXISTS (SELECT 1 FROM f b WHERE b.batch_date > a.batch_date AND b.arrived
 def duplicate_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw line texts that occur on two or more rows, with copies, files and first place."""
     lines = CatalogueTables(spark, data_dir).release_lines
-    grouped = lines.groupBy("line").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("path").alias("files"),
-        F.min(F.struct("path", "byte_pos")).alias("_first"),
+    # Lines are counted by digest; only the first copy of a repeated line gives its text.
+    per_file = lines.groupBy(F.unhex(F.sha2("line", 256)).alias("digest"), "path").agg(
+        F.count(F.lit(1)).alias("n"), F.min("byte_pos").alias("byte_pos")
+    )
+    repeated = (
+        per_file.groupBy("digest")
+        .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("files"), F.min(F.struct("path", "byte_pos")).alias("_first"))
+        .where(F.col("copies") >= 2)
+        .select("copies", "files", F.col("_first.path").alias("path"), F.col("_first.byte_pos").alias("byte_pos"))
     )
-    return grouped.where(F.col("copies") >= 2).select(
-        "line", "copies", "files", F.col("_first.path").alias("first_path"), F.col("_first.byte_pos").alias("first_byte_pos")
+    return lines.select("path", "byte_pos", "line").join(repeated, ["path", "byte_pos"]).select(
+        "line", "copies", "files", F.col("path").alias("first_path"), F.col("byte_pos").alias("first_byte_pos")
     )
 
 
@@ -157,6 +162,7 @@ FROM release_lines GROUP BY line HAVING count(*) >= 2"""
 def duplicate_release_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release ids whose accepted lines lie in more than one file (re-delivered data)."""
     accepted = release_src.accepted_releases(CatalogueTables(spark, data_dir).release_lines, keep=("line",))
+    accepted = accepted.withColumn("line", F.unhex(F.sha2("line", 256)))  # only counted, so its digest will do
     grouped = accepted.groupBy("id").agg(
         F.count_distinct("path").alias("files"),
         F.count(F.lit(1)).alias("lines"),

@@ -15,17 +15,19 @@ JSON Lines file come out. The steps are one lazy plan per output:
 
 Every output is replaced on each run, so a rerun, also after a failed or
 stopped run, starts clean and writes the same files. Inputs are never
-modified, and an output folder that equals, contains or lies inside an input
-is refused before anything is written.
+modified, and an output folder that equals, contains or lies inside an input or
+another output is refused before anything is written.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groovebase.operators.labels import dedupe_labels
-from groovebase.operators.report import top_labels
+from groovebase.functions.text import genre_tokens
+from groovebase.operators.report import top_labels, top_labels_from_rows
 from groovebase.operators.rollup import ROLLUP_COLUMNS, rollup_artist_decades
 from groovebase.session import work_folder
 from groovebase.sinks.text import (
@@ -39,6 +41,7 @@ from groovebase.sinks.text import (
 from groovebase.sources.labels import parse_label_lines
 from groovebase.sources.lines import RELEASE_LINE_TABLE_SCHEMA, CatalogueTables, read_lines
 from groovebase.sources.releases import accepted_releases, grouping_columns, read_validated, write_validated_lines
+from groovebase.sources.rollups import parse_rollup_lines
 
 REPORT_TABLE = "json_output"
 
@@ -60,9 +63,9 @@ def run_release_report(
     for Parquet line tables, or ``"auto"``.
     """
     inputs = [release_input, label_input]
-    for output in (report_dir, labels_dir, rollup_dir, validated_dir):
-        if output is not None:
-            check_output_path(output, inputs)
+    outputs = [output for output in (report_dir, labels_dir, rollup_dir, validated_dir) if output is not None]
+    for number, output in enumerate(outputs):
+        check_output_path(output, [*inputs, *outputs[:number]])
 
     release_lines = read_lines(spark, release_input, input_format, RELEASE_LINE_TABLE_SCHEMA)
     if validated_dir is not None:
@@ -88,6 +91,35 @@ def run_release_report(
     return read_report_json(spark, report_dir)
 
 
+def run_rollup_job(spark: SparkSession, release_input: str, rollup_dir: str, input_format: str = "text") -> None:
+    """Roll up a folder of release text files into a folder of tab text, which an earlier run's output gives way to.
+
+    Rows are ordered by label, artist and decade within each file.
+    """
+    check_output_path(rollup_dir, [release_input])
+    lines = read_lines(spark, release_input, input_format, RELEASE_LINE_TABLE_SCHEMA)
+    write_rollup_text(rollup_artist_decades(accepted_releases(lines, positions=False)).select(*ROLLUP_COLUMNS), rollup_dir)
+
+
+def run_report_job(
+    spark: SparkSession, rollup_input: str, label_input: str, report_dir: str, input_format: str = "text", table_name: str = REPORT_TABLE
+) -> DataFrame:
+    """Build the top-labels report from stored rollup text and label text, as one ordered JSON Lines file and a table.
+
+    The table lasts as long as the session's catalog; enable Hive support to keep it.
+    """
+    check_output_path(report_dir, [rollup_input, label_input])
+    stored = (
+        parse_rollup_lines(read_lines(spark, rollup_input, input_format))
+        .where(F.col("label_id").isNotNull() & F.col("decade").isNotNull())
+        .select("label_id", "artist_id", "decade", F.col("albums_count").cast("long").alias("albums_count"), genre_tokens("genres_list").alias("_tokens"))
+    )
+    labels = dedupe_labels(parse_label_lines(read_lines(spark, label_input, input_format)))
+    write_report_json(top_labels_from_rows(stored, labels), report_dir)
+    register_json_table(spark, table_name, report_dir)
+    return read_report_json(spark, report_dir)
+
+
 def release_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workflow over the line tables in ``data_dir``, writing under the session's checkpoint folder."""
     tables = CatalogueTables(spark, data_dir)

@@ -2,22 +2,25 @@
 
 Layout under the store's root folder:
 
-* ``v=<n>/rollup``: the rollup of version ``n`` in Parquet, genres as arrays
+* ``v=<n>-<run>/rollup``: the rollup of version ``n`` in Parquet, genres as arrays
   (lossless: tab text would shift the fields of names holding a tab);
-* ``v=<n>/applied``: the release file paths already counted in version ``n``;
-* ``_commits/<n>``: an empty marker; the current version is the highest marker.
+* ``v=<n>-<run>/applied``: the release file paths already counted in version ``n``;
+* ``_commits/<n>``: names the folder of version ``n``; the current version is the highest one.
 
 An upsert reads the current version, leaves out release lines of files it has
 already applied, merges the rest in (counts added, genres united, new keys
 inserted, untouched keys kept), writes version ``n + 1`` and then creates the
 marker ``n + 1`` by renaming a file written next to it. That rename is the
 single commit: a run that fails before it leaves version ``n`` current (its
-half-written folder is never read), and applying the same release files again
+half-written folder is never read), two runs that start from the same version
+write to folders of their own and only one commits, and applying the same release files again
 adds nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from groovebase.operators.rollup import ROLLUP_COLUMNS, merge_rollups, merge_stored_rollups, rollup_artist_decades
@@ -45,7 +48,11 @@ class RollupStore:
         return max((int(n) for n in names if n.isdigit()), default=0)
 
     def _version_dir(self, version: int) -> str:
-        return f"{self.root}/v={version:06d}"
+        marker = self._fs.open(self._Path(f"{self.root}/{_COMMITS}/{version}"))
+        try:
+            return f"{self.root}/{bytes(marker.readAllBytes()).decode('ascii')}"
+        finally:
+            marker.close()
 
     def read(self) -> DataFrame:
         """The current rollup (rollup columns); empty before the first commit."""
@@ -75,11 +82,14 @@ class RollupStore:
 
     def _commit(self, rollup: DataFrame, applied: DataFrame) -> int:
         version = self.current_version() + 1
-        target = self._version_dir(version)
-        rollup.select(*ROLLUP_COLUMNS).write.mode("overwrite").parquet(f"{target}/rollup")
-        applied.write.mode("overwrite").parquet(f"{target}/applied")
+        name = f"v={version:06d}-{uuid.uuid4().hex}"
+        target = f"{self.root}/{name}"
+        rollup.select(*ROLLUP_COLUMNS).write.parquet(f"{target}/rollup")
+        applied.write.parquet(f"{target}/applied")
         pending = self._Path(f"{target}/_commit")
-        self._fs.create(pending, True).close()
+        marker = self._fs.create(pending, False)
+        marker.writeBytes(name)
+        marker.close()
         self._fs.mkdirs(self._Path(f"{self.root}/{_COMMITS}"))
         if not self._fs.rename(pending, self._Path(f"{self.root}/{_COMMITS}/{version}")):
             raise RuntimeError(f"version {version} of {self.root} was committed by another run")

@@ -8,6 +8,7 @@ contains or lies inside an input location.
 
 from __future__ import annotations
 
+import os
 import posixpath
 from collections.abc import Iterable
 from urllib.parse import urlparse
@@ -20,22 +21,35 @@ from groovebase.operators.report import REPORT_SCHEMA
 from groovebase.sources.releases import GROUP_KEY
 
 
-def _normalize(location: str) -> tuple[str, str]:
-    parsed = urlparse(location)
-    scheme = parsed.scheme if len(parsed.scheme) > 1 else "file"
-    path = parsed.path if len(parsed.scheme) > 1 else location
+def _normalize(location: str, default: str = "file:///") -> tuple[str, str]:
+    """File system and path of a location; what it leaves out comes from the ``default`` file system."""
+    parsed, base = urlparse(location), urlparse(default)
+    full = len(parsed.scheme) > 1
+    scheme = parsed.scheme if full else base.scheme
+    path = parsed.path if full else location
     if scheme == "file":
-        path = posixpath.abspath(path)
-    return f"{scheme}://{parsed.netloc if len(parsed.scheme) > 1 else ''}", posixpath.normpath(path)
+        return "file://", os.path.realpath(path)
+    host = parsed.netloc if full else ""
+    return f"{scheme}://{host or (base.netloc if scheme == base.scheme else '')}", posixpath.normpath(path)
+
+
+def _default_file_system() -> str:
+    spark = SparkSession.getActiveSession()
+    return spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///") if spark else "file:///"
 
 
 def check_output_path(output: str, inputs: Iterable[str]) -> None:
-    """Raise ``ValueError`` when ``output`` equals, contains or lies inside any input."""
-    out_root, out_path = _normalize(output)
+    """Raise ``ValueError`` when ``output`` equals, contains or lies inside any input.
+
+    Locations are compared as the session's file systems see them, with links
+    of local folders followed.
+    """
+    default = _default_file_system()
+    out_root, out_path = _normalize(output, default)
     for item in inputs:
         if item is None:
             continue
-        in_root, in_path = _normalize(item)
+        in_root, in_path = _normalize(item, default)
         if in_root != out_root:
             continue
         inside = out_path == in_path or out_path.startswith(in_path.rstrip("/") + "/")
@@ -89,11 +103,6 @@ def write_report_json(report: DataFrame, path: str) -> None:
     ordered.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Write rejected lines (path, byte_pos, line, reason) to a quarantine folder, partitioned by reason."""
-    rejected.write.mode("overwrite").partitionBy("reason").parquet(path)
-
-
 def read_report_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).json(path)
 

@@ -57,9 +57,10 @@ NULL_MARKERS = [
 REASON_UNCLOSED_QUOTE = "unclosed_quote"
 REASON_TOO_MANY_FIELDS = "too_many_fields"
 
-# One field, preceded by its comma: a closed quoted field, or anything up to the next comma.
-_FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-_QUOTED = r'\A"(?:[^"]|"")*"\z'
+# One field, preceded by its comma: a quoted part with whatever follows its closing quote, or anything up to the next
+# comma. Possessive repeats never step back, so a field may be of any length.
+_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+_QUOTED = r'\A"((?:[^"]++|"")*+)"([^,]*+)\z'
 
 
 def _tokens(line: Column) -> Column:
@@ -67,8 +68,8 @@ def _tokens(line: Column) -> Column:
 
 
 def _unquote(token: Column) -> Column:
-    inner = F.substring(token, F.lit(2), F.length(token) - 2)
-    return F.when(token.rlike(_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(token)
+    inner = F.replace(F.regexp_extract(token, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(token.rlike(_QUOTED), F.concat(inner, F.regexp_extract(token, _QUOTED, 2))).otherwise(token)
 
 
 def tokenize_csv_lines(lines: DataFrame) -> DataFrame:

@@ -18,10 +18,9 @@ def py_csv(line):
                     break
                 buf.append(line[j])
                 j += 1
-            if j + 1 < n and line[j + 1] != ",":
-                return "unclosed_quote", None
-            fields.append("".join(buf))
-            i = j + 1
+            end = line.find(",", j)
+            i = n if end < 0 else end
+            fields.append("".join(buf) + line[j + 1 : i])
         else:
             j = line.find(",", i)
             j = n if j < 0 else j

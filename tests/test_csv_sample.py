@@ -54,3 +54,13 @@ def test_csv_audit(spark):
     assert (lookup.groups, lookup.releases) == (1, 2)
     none = name_lookup(audit, "Nobody").collect()[0]
     assert (none.groups, none.releases) == (0, 0)
+
+
+def test_long_and_continued_quoted_fields(spark):
+    from conftest import line_table
+    from groovebase.sources.csv_sample import parse_release_csv
+
+    long = "x" * 1_000_000
+    lines = line_table(spark, [f'1,2,A,"{long}",3', '1,2,A,"ab"cd,3', '1,2,A,"a""b,c",3'])
+    titles = [row.title for row in parse_release_csv(lines).orderBy("byte_pos").select("title").collect()]
+    assert titles == [long, "abcd", 'a"b,c']

@@ -128,3 +128,15 @@ def test_audit_floors_and_keeps_raw_genres(releases):
     ann = audit[(1, 10, 1970)]
     assert ann.num_records == 2 and ann.unique_genres == ["Rock", " Pop "] and ann.artist_name == "Ann"
     assert (7, 18, -10) in audit
+
+
+def test_smallest_years_stay_in_the_audit(spark, scratch):
+    from conftest import line_table
+    from groovebase.plans import audits
+
+    line = "\x01".join(["1", "1", "A", "t", "10", "Ann", "1", "LP", "Rock", "s", "UK", "-2147483648"])
+    line_table(spark, [line]).write.parquet(f"{scratch}/release_lines.parquet")
+    audit = audits.artist_decade_audit(spark, scratch).collect()
+    assert [(r.label_id, r.artist_id, r.decade, r.num_records) for r in audit] == [(1, 10, None, 1)]
+    differ = audits.decade_rule_disagreements(spark, scratch).collect()
+    assert [(r.decade_truncated, r.decade_floored) for r in differ] == [(-2147483640, None)]

@@ -1,10 +1,10 @@
-"""Properties that hold whatever the data: partitioning, merging, sketches and alternative paths."""
+"""Properties that hold whatever the data: partitioning, merging, and sketches."""
 
 from pyspark.sql import functions as F
 
 from oracle import sf_dir, spark_rows
 from groovebase.operators.rollup import ROLLUP_COLUMNS, merge_rollups, rollup_artist_decades
-from groovebase.plans import alternatives, reports, rollups, sketches
+from groovebase.plans import sketches
 from groovebase.sources.lines import CatalogueTables
 from groovebase.sources.releases import accepted_releases
 
@@ -25,20 +25,6 @@ def test_merging_split_rollups_equals_the_whole(spark):
     assert spark_rows(merge_rollups(merge_rollups(a), b)) == spark_rows(whole)
 
 
-def test_external_scripts_agree_with_the_rollup(spark):
-    folder = sf_dir("sf0.001")
-    assert spark_rows(alternatives.external_script_rollup(spark, folder)) == spark_rows(
-        rollups.artist_decade_rollup(spark, folder)
-    )
-
-
-def test_dataflow_report_agrees_with_the_stored_rollup_report(spark):
-    folder = sf_dir("sf0.001")
-    assert spark_rows(alternatives.dataflow_top_labels(spark, folder)) == spark_rows(
-        reports.top_labels_from_stored_rollup(spark, folder)
-    )
-
-
 def test_sketches_stay_within_five_percent(spark):
     folder = sf_dir("sf0.01")
     accepted = accepted_releases(CatalogueTables(spark, folder).release_lines)

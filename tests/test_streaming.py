@@ -63,3 +63,14 @@ def test_stream_of_raw_text_files(spark, scratch):
     rollup = [(r.label_id, r.artist_id, r.decade, r.albums_count, r.genres) for r in read_current_rollup(spark, out).collect()]
     assert rollup == [(1, 10, 1970, 2, ["Pop", "Rock"])]
     assert [(r.line, r.reason) for r in read_quarantine(spark, out).collect()] == [("junk", "field_count")]
+
+
+def test_output_of_another_checkpoint_is_refused(spark, scratch):
+    import pytest
+
+    from groovebase.streaming.ingest import _bind_output
+
+    _bind_output(spark, f"{scratch}/out", f"{scratch}/a")
+    _bind_output(spark, f"{scratch}/out", f"{scratch}/a")
+    with pytest.raises(ValueError):
+        _bind_output(spark, f"{scratch}/out", f"{scratch}/b")

@@ -108,3 +108,49 @@ def test_text_lines_keep_file_order_across_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert ordered == [f"line {i:03d}" for i in range(200)]
+
+
+def test_linked_and_overlapping_outputs_are_refused(spark, scratch):
+    inp, link = os.path.join(scratch, "in"), os.path.join(scratch, "link")
+    _write(inp, "part-0.txt", RELEASES)
+    os.symlink(inp, link)
+    with pytest.raises(ValueError):
+        check_output_path(link, [inp])
+    with pytest.raises(ValueError):
+        run_release_report(spark, inp, inp + "-labels", report_dir=f"{scratch}/out", labels_dir=f"{scratch}/out/labels")
+    assert not os.path.exists(f"{scratch}/out")
+
+
+def test_missing_scheme_and_host_come_from_the_default_file_system():
+    from groovebase.sinks.text import _normalize
+
+    same = {_normalize(path, "hdfs://nn:8020") for path in ("/data/in", "hdfs:///data/in", "hdfs://nn:8020/data/in/")}
+    assert same == {("hdfs://nn:8020", "/data/in")}
+
+
+def test_rollup_job_feeds_report_job(spark, scratch):
+    from groovebase.plans.workflow import run_report_job, run_rollup_job
+
+    _write(f"{scratch}/releases", "part-0.txt", RELEASES)
+    _write(f"{scratch}/labels", "labels.txt", LABELS)
+    for _ in range(2):  # a second run replaces the first one's output
+        run_rollup_job(spark, f"{scratch}/releases", f"{scratch}/rollup")
+        report = run_report_job(spark, f"{scratch}/rollup", f"{scratch}/labels", f"{scratch}/report")
+    rows = {(r.decade, r.label_name): (r.releases_count, r.artists_count, r.genres) for r in report.collect()}
+    assert rows[(1970, "One")] == (2, 1, ["Funk", "Jazz", "Rock"])
+    assert (2, 2, ["Pop"]) in (rows.get((1980, "Two")), rows.get((1980, "Alias")))
+    assert len([n for n in os.listdir(f"{scratch}/report") if n.startswith("part-")]) == 1
+
+
+def test_only_one_of_two_runs_from_the_same_version_commits(spark, scratch):
+    from conftest import line_table
+    from groovebase.sinks.rollup_store import RollupStore
+
+    first, second = (RollupStore(spark, f"{scratch}/store") for _ in range(2))
+    lines = [line.replace("|", "\x01") for line in RELEASES]
+    second.current_version = lambda: 0  # the second run began before the first one committed
+    assert first.upsert(line_table(spark, lines[:2])) == 1
+    kept = sorted(map(str, first.read().collect()))
+    with pytest.raises(RuntimeError):
+        second.upsert(line_table(spark, lines[2:]))
+    assert sorted(map(str, RollupStore(spark, f"{scratch}/store").read().collect())) == kept
