@@ -94,7 +94,7 @@ def test_loose_candidates_are_judged_by_format_and_context(spark, odd_docs, no_d
 
 
 @pytest.mark.skipif(not os.path.exists(RANKS), reason="needs the rank files in TOKENIZER_DIR")
-def test_encoding_equals_the_reference_library_and_decodes_back(odd_docs, no_docs):
+def test_encoding_equals_tiktoken_and_decodes_back(odd_docs, no_docs):
     pairs = byte_pairs.load_ranks(RANKS)
     library = tiktoken.Encoding("ranks", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=pairs.ranks, special_tokens={})
     for row, (_, text) in zip(byte_pairs.encode_documents(odd_docs, RANKS, verify=True).collect(), texts_of(odd_docs), strict=True):
