@@ -14,11 +14,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from groovebase.plans import audits, identity, ingest, profiles, reports, rollups, sketches, workflow
+from groovebase.plans import audits, catalogue, identity, ingest, profiles, reports, rollups, sketches, workflow
 
 JOBS = {
     fn.__name__: fn
-    for module in (rollups, reports, audits, ingest, profiles, sketches, identity)
+    for module in (rollups, reports, audits, ingest, profiles, sketches, identity, catalogue)
     for fn in vars(module).values()
     if callable(fn)
     and getattr(fn, "__module__", "") == module.__name__

@@ -92,8 +92,8 @@ def decade_truncated(year: Column | str) -> Column:
 def decade_floored(year: Column | str) -> Column:
     """``floor(year / 10) * 10``: -5 gives -10.
 
-    Computed in 64 bits; the eight smallest 32-bit years have no 32-bit floored
-    decade and give null when the result type is int.
+    The result has 64 bits, as the floored decade of the eight smallest 32-bit
+    years needs more than 32.
     """
     y = col_of(year).cast("long")
     return y - F.pmod(y, F.lit(10))

@@ -51,7 +51,7 @@ def audit_groups(
             F.sort_array(F.collect_list(F.struct(F.col("_first"), F.col(genre_col).alias("g")))), lambda s: s["g"]
         ).alias("unique_genres")
     )
-    # A key may hold a null, such as a decade below the smallest 32-bit number.
+    # A key may hold a null.
     same = reduce(lambda a, b: a & b, (heads[k].eqNullSafe(genres[k]) for k in keys))
     return heads.join(genres, same).select(*(heads[k] for k in keys), "artist_name", "num_records", "unique_genres")
 

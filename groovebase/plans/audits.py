@@ -49,7 +49,10 @@ ARTIST_DECADE_AUDIT_SQL = with_ctes(
 
 
 def reconcile_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups where the line-counting rollup and the distinct-id audit disagree or only one has the group."""
+    """Groups where the line-counting rollup and the distinct-id audit disagree or only one has the group.
+
+    The decade is null where the floored one, -2147483650, fits no 32-bit number.
+    """
     accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines, positions=False)
     # One scan: lines are first combined per (label, artist, both decades, id);
     # both sides aggregate that one result, so its shuffle is reused, not rebuilt.
@@ -64,7 +67,7 @@ def reconcile_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     both = rollup.join(audit, AUDIT_KEY, "full_outer")
     return both.where(~F.col("albums_count").eqNullSafe(F.col("num_records"))).select(
-        *AUDIT_KEY, "albums_count", "num_records"
+        "label_id", "artist_id", F.col("decade").try_cast("int").alias("decade"), "albums_count", "num_records"
     )
 
 
@@ -73,7 +76,7 @@ RECONCILE_ROLLUPS_SQL = with_ctes(
     "r AS (SELECT label_id, artist_id, decade, count(*) AS albums_count FROM accepted GROUP BY ALL)",
     """a AS (SELECT label_id, artist_id, decade_floored AS decade, count(DISTINCT id) AS num_records
             FROM accepted GROUP BY ALL)""",
-    body="SELECT label_id, artist_id, decade, r.albums_count, a.num_records FROM r FULL OUTER JOIN a"
+    body="SELECT label_id, artist_id, TRY_CAST(decade AS INTEGER) AS decade, r.albums_count, a.num_records FROM r FULL OUTER JOIN a"
     " USING (label_id, artist_id, decade) WHERE r.albums_count IS DISTINCT FROM a.num_records",
 )
 
@@ -132,19 +135,19 @@ def decade_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     The floored decade of the eight smallest 32-bit years fits no 32-bit number and is null.
     """
     accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines)
-    return accepted.where(~F.col("decade").eqNullSafe(F.col("decade_floored"))).select(
+    return accepted.where(F.col("decade") != F.col("decade_floored")).select(
         "path",
         "byte_pos",
         "release_date",
         F.col("decade").alias("decade_truncated"),
-        F.col("decade_floored"),
+        F.col("decade_floored").try_cast("int").alias("decade_floored"),
     )
 
 
 DECADE_RULE_DISAGREEMENTS_SQL = with_ctes(
     RELEASES_CTE,
-    body="SELECT path, byte_pos, release_date, decade AS decade_truncated, decade_floored FROM accepted"
-    " WHERE decade IS DISTINCT FROM decade_floored",
+    body="SELECT path, byte_pos, release_date, decade AS decade_truncated,"
+    " TRY_CAST(decade_floored AS INTEGER) AS decade_floored FROM accepted WHERE decade <> decade_floored",
 )
 
 

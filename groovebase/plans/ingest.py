@@ -100,14 +100,13 @@ FILE_INGEST_SUMMARY_SQL = with_ctes(
 )
 
 
-def late_release_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Release files that landed after a file of a later batch had already landed.
+def late_files(lines: DataFrame) -> DataFrame:
+    """Files of a release line table that landed after a file of a later batch had already landed.
 
     Files are first reduced to one row each, then to one row per batch date;
     the earliest landing among strictly later batches is a suffix minimum over
     that per-date table (one row per calendar day), joined back to the files.
     """
-    lines = CatalogueTables(spark, data_dir).release_lines
     # A batch folder that is not a real date (batch=2026-13-45) counts as no batch date.
     batch = F.try_to_date(F.regexp_extract("path", r"batch=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
     files = (
@@ -123,6 +122,11 @@ def late_release_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select("path", "batch_date", "arrived", "lines", "first_later")
 
 
+def late_release_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release files that landed after a file of a later batch had already landed."""
+    return late_files(CatalogueTables(spark, data_dir).release_lines)
+
+
 LATE_RELEASE_FILES_SQL = """
 WITH files AS (
   SELECT path, min(arrived) AS arrived, count(*) AS lines,

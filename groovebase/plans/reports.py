@@ -223,13 +223,14 @@ LABEL_COVERAGE_BY_DECADE_SQL = with_ctes(
 def unknown_label_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label ids used by accepted releases but missing from the cleaned dimension."""
     accepted, labels = _report_inputs(spark, data_dir)
-    per_label = accepted.groupBy("label_id").agg(
+    # The dimension is far smaller than the lines; filtering first leaves few of them to count.
+    unknown = accepted.select("label_id", "id", "decade").join(labels.select("label_id"), "label_id", "left_anti")
+    return unknown.groupBy("label_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("id").alias("releases"),
         F.min("decade").alias("first_decade"),
         F.max("decade").alias("last_decade"),
     )
-    return per_label.join(labels.select("label_id"), "label_id", "left_anti")
 
 
 UNKNOWN_LABEL_RELEASES_SQL = with_ctes(

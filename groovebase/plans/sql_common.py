@@ -46,7 +46,7 @@ accepted AS (
          trim(f[9], {CTRL_SQL}) AS genre, f[9] AS raw_genre,
          f[10] AS style, f[11] AS country, release_date,
          CAST(release_date - (release_date % 10) AS INTEGER) AS decade,
-         CAST(CAST(release_date AS BIGINT) - (((CAST(release_date AS BIGINT) % 10) + 10) % 10) AS INTEGER) AS decade_floored,
+         CAST(release_date AS BIGINT) - (((CAST(release_date AS BIGINT) % 10) + 10) % 10) AS decade_floored,
          rtrim(regexp_replace(line, '\\r$', ''), chr(1)) AS core
   FROM rl_classified WHERE reason IS NULL
 )"""

@@ -95,7 +95,7 @@ def reject_release_lines(lines: DataFrame) -> DataFrame:
 def accepted_releases(lines: DataFrame, keep: tuple[str, ...] = (), positions: bool = True) -> DataFrame:
     """Accepted lines with the columns most jobs group on.
 
-    ``decade`` truncates toward zero, ``decade_floored`` floors, ``genre`` is
+    ``decade`` truncates toward zero, ``decade_floored`` floors (in 64 bits), ``genre`` is
     trimmed of characters up to U+0020 and ``raw_genre`` is untouched. Extra
     input columns named in ``keep`` (such as ``line`` or ``arrived``) are carried;
     ``core`` in ``keep`` adds the line text that was split (final ``\\r`` and
@@ -122,7 +122,7 @@ def grouping_columns(parsed: DataFrame, carry: tuple = (), extra_cols: tuple = (
         F.col("genre").alias("raw_genre"),
         "release_date",
         decade_truncated("release_date").alias("decade"),
-        decade_floored("release_date").try_cast("int").alias("decade_floored"),
+        decade_floored("release_date").alias("decade_floored"),
         *extra_cols,
     )
 

@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import duck_rows, duckdb_connection, sf_dir, spark_rows
-from groovebase.plans import audits, identity, ingest, profiles, reports, rollups, sketches
+from groovebase.plans import audits, catalogue, identity, ingest, profiles, reports, rollups, sketches
 
 CASES = [
     (rollups.artist_decade_rollup, rollups.ARTIST_DECADE_ROLLUP_SQL),
@@ -54,6 +54,12 @@ CASES = [
     (sketches.heavy_hitter_labels, sketches.HEAVY_HITTER_LABELS_SQL),
     (identity.artist_identity_groups, identity.ARTIST_IDENTITY_GROUPS_SQL),
     (identity.label_alias_groups, identity.LABEL_ALIAS_GROUPS_SQL),
+    (catalogue.release_catalogue, catalogue.RELEASE_CATALOGUE_SQL),
+    (catalogue.late_file_corrections, catalogue.LATE_FILE_CORRECTIONS_SQL),
+    (catalogue.report_changes, catalogue.REPORT_CHANGES_SQL),
+    (catalogue.label_roster_changes, catalogue.LABEL_ROSTER_CHANGES_SQL),
+    (catalogue.reissued_titles, catalogue.REISSUED_TITLES_SQL),
+    (catalogue.genre_pairs, catalogue.GENRE_PAIRS_SQL),
 ]
 
 

@@ -137,6 +137,6 @@ def test_smallest_years_stay_in_the_audit(spark, scratch):
     line = "\x01".join(["1", "1", "A", "t", "10", "Ann", "1", "LP", "Rock", "s", "UK", "-2147483648"])
     line_table(spark, [line]).write.parquet(f"{scratch}/release_lines.parquet")
     audit = audits.artist_decade_audit(spark, scratch).collect()
-    assert [(r.label_id, r.artist_id, r.decade, r.num_records) for r in audit] == [(1, 10, None, 1)]
+    assert [(r.label_id, r.artist_id, r.decade, r.num_records) for r in audit] == [(1, 10, -2147483650, 1)]
     differ = audits.decade_rule_disagreements(spark, scratch).collect()
     assert [(r.decade_truncated, r.decade_floored) for r in differ] == [(-2147483640, None)]
