@@ -53,10 +53,12 @@ def label_decade_stats(rollup: DataFrame) -> DataFrame:
 def rank_known_labels(stats: DataFrame, labels: DataFrame, k: int = TOP_LABELS) -> DataFrame:
     """Join totals to the cleaned labels (inner) and keep the top ``k`` per decade.
 
-    Ties at the cut are broken by the smaller label id so reruns agree.
+    Ties at the cut go to labels with genres, where ``stats`` tells them, then
+    to the smaller label id, so reruns agree.
     """
     joined = stats.join(labels, "label_id", "inner")
-    return top_k_per_group(joined, ["decade"], [F.col("releases_count").desc_nulls_last(), F.col("label_id")], k)
+    ties = [F.col("has_genres").desc()] if "has_genres" in stats.columns else []
+    return top_k_per_group(joined, ["decade"], [F.col("releases_count").desc_nulls_last(), *ties, F.col("label_id")], k)
 
 
 def top_labels(rollup: DataFrame, labels: DataFrame, k: int = TOP_LABELS) -> DataFrame:

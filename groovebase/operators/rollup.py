@@ -22,16 +22,17 @@ from groovebase.sources.releases import GROUP_KEY
 ROLLUP_COLUMNS = [*GROUP_KEY, "artist_name", "albums_count", "genres"]
 
 
-def rollup_artist_decades(accepted: DataFrame, count_col: str | None = None) -> DataFrame:
+def rollup_artist_decades(accepted: DataFrame, count_col: str | None = None, within: tuple[str, ...] = ()) -> DataFrame:
     """Per (label_id, artist_id, decade): line count, sorted distinct genres, one name.
 
     ``accepted`` needs ``label_id, artist_id, decade, artist_name, genre``. The
     name kept is the smallest, one valid choice among the group's spellings.
     With ``count_col`` the count is the number of distinct values of that
-    column instead of lines (used to count re-delivered lines once).
+    column instead of lines (used to count re-delivered lines once). Columns
+    named in ``within`` join the group key.
     """
     count = F.count_distinct(count_col) if count_col else F.count(F.lit(1))
-    return accepted.groupBy(*GROUP_KEY).agg(
+    return accepted.groupBy(*within, *GROUP_KEY).agg(
         F.min("artist_name").alias("artist_name"),
         count.cast("long").alias("albums_count"),
         F.sort_array(F.collect_set("genre")).alias("genres"),

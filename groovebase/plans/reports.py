@@ -272,13 +272,14 @@ def top_labels_over_merged_rollup(spark: SparkSession, data_dir: str) -> DataFra
 
 
 _STORED_RANKED = """ranked AS (SELECT t.*, row_number() OVER (PARTITION BY decade ORDER BY releases_count DESC NULLS LAST,
-                                                            label_id) AS rn FROM totals t)"""
+                                                            has_genres DESC, label_id) AS rn FROM totals t)"""
 
 TOP_LABELS_FROM_STORED_ROLLUP_SQL = with_ctes(
     ROLLUPS_CTE,
     LABELS_CTE,
     """totals AS (SELECT r.label_id, l.label_name, r.decade, CAST(sum(r.albums_count) AS BIGINT) AS releases_count,
-                        count(DISTINCT r.artist_id) AS artists_count
+                        count(DISTINCT r.artist_id) AS artists_count,
+                        max(r.genres_list IS NOT NULL) AS has_genres
                  FROM rollup_parsed r JOIN labels_clean l ON r.label_id = l.label_id GROUP BY ALL)""",
     """toks AS (SELECT label_id, decade, list_sort(list_distinct(list(t))) AS genres FROM (
                  SELECT label_id, decade, unnest(string_split(genres_list, ';')) AS t FROM rollup_parsed
@@ -298,7 +299,8 @@ TOP_LABELS_OVER_MERGED_ROLLUP_SQL = with_ctes(
                UNION ALL
                SELECT label_id, artist_id, decade, 1, string_split(genre, ';') FROM accepted)""",
     """totals AS (SELECT r.label_id, l.label_name, r.decade, CAST(sum(r.albums_count) AS BIGINT) AS releases_count,
-                        count(DISTINCT r.artist_id) AS artists_count
+                        count(DISTINCT r.artist_id) AS artists_count,
+                        max(r.toks IS NOT NULL) AS has_genres
                  FROM rows r JOIN labels_clean l ON r.label_id = l.label_id GROUP BY ALL)""",
     """toks AS (SELECT label_id, decade, list_sort(list_distinct(list(t))) AS genres FROM (
                  SELECT label_id, decade, unnest(toks) AS t FROM rows WHERE toks IS NOT NULL) GROUP BY ALL)""",

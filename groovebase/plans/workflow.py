@@ -22,13 +22,15 @@ another output is refused before anything is written.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groovebase.operators.labels import dedupe_labels
 from groovebase.functions.text import genre_tokens
-from groovebase.operators.report import top_labels, top_labels_from_rows
+from groovebase.operators.audit import audit_groups, csv_audit_rows
+from groovebase.operators.labels import dedupe_labels
+from groovebase.operators.report import REPORT_SCHEMA, top_labels, top_labels_from_rows
 from groovebase.operators.rollup import ROLLUP_COLUMNS, rollup_artist_decades
+from groovebase.plans.audits import DEFAULT_ARTIST
 from groovebase.session import work_folder
 from groovebase.sinks.text import (
     check_output_path,
@@ -38,9 +40,10 @@ from groovebase.sinks.text import (
     write_report_json,
     write_rollup_text,
 )
+from groovebase.sources.csv_sample import csv_rejected_lines, parse_release_csv
 from groovebase.sources.labels import parse_label_lines
-from groovebase.sources.lines import RELEASE_LINE_TABLE_SCHEMA, CatalogueTables, read_lines
-from groovebase.sources.releases import accepted_releases, grouping_columns, read_validated, write_validated_lines
+from groovebase.sources.lines import RELEASE_LINE_TABLE_SCHEMA, CatalogueTables, read_lines, read_text_folder
+from groovebase.sources.releases import GROUP_KEY, ROLLUP_FIELDS, accepted_releases, grouping_columns, read_validated, write_validated_lines
 from groovebase.sources.rollups import parse_rollup_lines
 
 REPORT_TABLE = "json_output"
@@ -69,7 +72,7 @@ def run_release_report(
 
     release_lines = read_lines(spark, release_input, input_format, RELEASE_LINE_TABLE_SCHEMA)
     if validated_dir is not None:
-        write_validated_lines(release_lines, validated_dir)
+        write_validated_lines(release_lines, validated_dir, keep=ROLLUP_FIELDS)
         accepted = grouping_columns(read_validated(spark, validated_dir, "accepted"))
     else:
         accepted = accepted_releases(release_lines, positions=False)
@@ -91,14 +94,30 @@ def run_release_report(
     return read_report_json(spark, report_dir)
 
 
-def run_rollup_job(spark: SparkSession, release_input: str, rollup_dir: str, input_format: str = "text") -> None:
+# A written rollup line. Nothing in it is escaped, so a name may hold tabs: the first two integers after it end it.
+_ROLLUP_LINE = r"(?s)\A(-?\d+)\t(-?\d+)\t.*?\t(-?\d+)\t(\d+)\t"
+
+
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of a folder of files that one task each has written: ``file, line_no, line``."""
+    place = F.row_number().over(Window.partitionBy("path").orderBy("line_order")).cast("long")
+    return read_text_folder(spark, folder).select(F.col("path").alias("file"), place.alias("line_no"), "line")
+
+
+def run_rollup_job(spark: SparkSession, release_input: str, rollup_dir: str, input_format: str = "text") -> DataFrame:
     """Roll up a folder of release text files into a folder of tab text, which an earlier run's output gives way to.
 
-    Rows are ordered by label, artist and decade within each file.
+    Rows are ordered by label, artist and decade within each file. Returns the
+    written lines, read back, with their file, number and key.
     """
     check_output_path(rollup_dir, [release_input])
     lines = read_lines(spark, release_input, input_format, RELEASE_LINE_TABLE_SCHEMA)
     write_rollup_text(rollup_artist_decades(accepted_releases(lines, positions=False)).select(*ROLLUP_COLUMNS), rollup_dir)
+    values = [("label_id", "int"), ("artist_id", "int"), ("decade", "int"), ("albums_count", "long")]
+    return _numbered_lines(spark, rollup_dir).select(
+        "file", "line_no", "line",
+        *[F.regexp_extract("line", _ROLLUP_LINE, at).cast(kind).alias(name) for at, (name, kind) in enumerate(values, 1)],
+    )
 
 
 def run_report_job(
@@ -106,7 +125,8 @@ def run_report_job(
 ) -> DataFrame:
     """Build the top-labels report from stored rollup text and label text, as one ordered JSON Lines file and a table.
 
-    The table lasts as long as the session's catalog; enable Hive support to keep it.
+    Returns the file's lines, read back, with their number. The table lasts as
+    long as the session's catalog; enable Hive support to keep it.
     """
     check_output_path(report_dir, [rollup_input, label_input])
     stored = (
@@ -117,7 +137,47 @@ def run_report_job(
     labels = dedupe_labels(parse_label_lines(read_lines(spark, label_input, input_format)))
     write_report_json(top_labels_from_rows(stored, labels), report_dir)
     register_json_table(spark, table_name, report_dir)
-    return read_report_json(spark, report_dir)
+    return _numbered_lines(spark, report_dir).select("line_no", F.from_json("line", REPORT_SCHEMA).alias("row")).select("line_no", "row.*")
+
+
+def run_csv_audit(
+    spark: SparkSession, csv_input: str, groups_dir: str, rejects_dir: str, name: str = DEFAULT_ARTIST, input_format: str = "text"
+) -> DataFrame:
+    """Audit a folder of CSV release files, each for itself.
+
+    Writes every group (distinct ids, first name, genres) to ``groups_dir`` and
+    the lines that can't be read to ``rejects_dir``. Returns one row per file:
+    its groups, the largest number of records and how many groups have it, and
+    the groups and records under the artist ``name``.
+    """
+    for output, others in ((groups_dir, [csv_input]), (rejects_dir, [csv_input, groups_dir])):
+        check_output_path(output, others)
+    lines = read_lines(spark, csv_input, input_format)
+    if "line_order" in lines.columns:
+        lines = lines.select("path", F.col("line_order").alias("byte_pos"), "line")
+    csv_rejected_lines(lines).select("path", "line", "reason").write.mode("overwrite").parquet(rejects_dir)
+    groups = audit_groups(csv_audit_rows(parse_release_csv(lines)), ["path", *GROUP_KEY])
+    groups.write.mode("overwrite").parquet(groups_dir)
+
+    named = F.col("artist_name") == name
+    sizes = spark.read.schema(groups.schema).parquet(groups_dir).groupBy("path", "num_records").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(named).alias("named")
+    )
+    files = sizes.groupBy("path").agg(
+        F.sum("n").alias("groups"),
+        F.max(F.struct("num_records", "n")).alias("top"),
+        F.sum("named").alias("name_groups"),
+        F.sum(F.col("named") * F.col("num_records")).alias("name_releases"),
+    )
+    count = lambda value, title: F.coalesce(value, F.lit(0)).alias(title)
+    return lines.select("path").distinct().join(files, "path", "left").select(
+        "path",
+        count(F.col("groups"), "groups"),
+        F.col("top.num_records").alias("max_records"),
+        count(F.col("top.n"), "busiest_groups"),
+        count(F.col("name_groups"), "name_groups"),
+        count(F.col("name_releases"), "name_releases"),
+    )
 
 
 def release_report_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,10 +75,10 @@ class RollupStore:
     def upsert(self, release_lines: DataFrame) -> int:
         """Merge release lines of not yet applied files into the rollup; returns the new version."""
         applied = self.applied_paths()
-        fresh = release_lines.join(applied, "path", "left_anti")
-        new = rollup_artist_decades(accepted_releases(fresh, positions=False))
-        merged = merge_rollups(self.read(), new)
-        return self._commit(merged, applied.unionByName(fresh.select("path")).distinct())
+        # Lines are rolled up per file first, so that only combined rows meet the list of applied files.
+        per_file = rollup_artist_decades(accepted_releases(release_lines), within=("path",))
+        merged = merge_rollups(self.read(), per_file.join(applied, "path", "left_anti"))
+        return self._commit(merged, applied.unionByName(release_lines.select("path")).distinct())
 
     def _commit(self, rollup: DataFrame, applied: DataFrame) -> int:
         version = self.current_version() + 1

@@ -48,6 +48,8 @@ FIELD_COUNT = len(RELEASE_FIELDS)
 REASON_FIELD_COUNT = "field_count"
 REASON_BAD_INTEGER = "bad_integer"
 
+# The fields that the rollup reads.
+ROLLUP_FIELDS = ("artist_id", "artist_name", "label_id", "genre", "release_date")
 # The rollup's group key: label, artist and decade.
 GROUP_KEY = ["label_id", "artist_id", "decade"]
 
@@ -134,21 +136,20 @@ VALIDATED_SCHEMA = T.StructType(
 )
 
 
-def write_validated_lines(lines: DataFrame, folder: str) -> None:
+def write_validated_lines(lines: DataFrame, folder: str, keep: tuple[str, ...] = ("path", "byte_pos", *RELEASE_FIELDS)) -> None:
     """Parse the release lines once and write them partitioned by ``validation``.
 
     ``validation=rejected`` holds the quarantine (path, byte_pos, the line as it
-    was, reason); ``validation=accepted`` holds the typed fields of accepted lines
-    (the line text is not repeated there). Later steps read the partition and
+    was, reason); ``validation=accepted`` holds the ``keep`` columns of accepted lines
+    (the line text is not repeated there, and columns left out read as null). Later steps read the partition and
     the columns they need instead of parsing the text again.
     """
     classified = classify_release_lines(lines, carry=("path", "byte_pos", "line"))
     rejected = F.col("reason").isNotNull()
     out = classified.select(
-        "path",
-        "byte_pos",
+        *[F.when(rejected | F.lit(n in keep), F.col(n)).alias(n) for n in ("path", "byte_pos")],
         F.when(rejected, F.col("line")).alias("line"),
-        *[F.when(~rejected, F.col(n)).alias(n) for n in RELEASE_FIELDS],
+        *[F.when(~rejected, F.col(n)).alias(n) for n in RELEASE_FIELDS if n in keep],
         "reason",
         F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("validation"),
     )
