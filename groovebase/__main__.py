@@ -1,7 +1,10 @@
-"""Command line: run one job, the whole workflow, or the streaming ingest.
+"""Command line: run one job, the whole workflow or one step of it, or the streaming ingest.
 
     spark-submit groovebase/__main__.py job top_labels_report DATA_DIR OUT_DIR [--format parquet|json|csv]
     spark-submit groovebase/__main__.py workflow RELEASES LABELS REPORT LABELS_OUT [--rollup ROLLUP] [--validated DIR] [--input text|lines]
+    spark-submit groovebase/__main__.py rollup RELEASES ROLLUP_OUT [--input text|lines]
+    spark-submit groovebase/__main__.py report ROLLUP LABELS REPORT_OUT [--input text|lines]
+    spark-submit groovebase/__main__.py audit-csv CSV_DIR GROUPS_OUT REJECTS_OUT [--input text|lines]
     spark-submit groovebase/__main__.py stream LANDING OUT CHECKPOINT [--labels LABEL_DIR] [--input lines|text]
     python -m groovebase list
 
@@ -44,6 +47,15 @@ def _parser() -> argparse.ArgumentParser:
     flow.add_argument("--rollup")
     flow.add_argument("--validated", help="folder for the validated lines; validation=rejected is the quarantine")
     flow.add_argument("--input", default="auto", choices=["auto", "text", "lines"])
+    for name, folders, text in (
+        ("rollup", ["releases", "rollup_out"], "release files in, ordered rollup text out"),
+        ("report", ["rollup", "labels", "report_out"], "stored rollup and label text in, ordered report out"),
+        ("audit-csv", ["csv_dir", "groups_out", "rejects_out"], "CSV files in, groups and unreadable lines out"),
+    ):
+        step = sub.add_parser(name, help=text)
+        for folder in folders:
+            step.add_argument(folder)
+        step.add_argument("--input", default="text", choices=["text", "lines"])
     stream = sub.add_parser("stream", help="ingest the files that have landed, then stop")
     stream.add_argument("landing")
     stream.add_argument("out")
@@ -76,6 +88,12 @@ def main(argv: list[str] | None = None) -> int:
             input_format=args.input,
             validated_dir=args.validated,
         )
+    elif args.command == "rollup":
+        workflow.run_rollup_job(spark, args.releases, args.rollup_out, args.input)
+    elif args.command == "report":
+        workflow.run_report_job(spark, args.rollup, args.labels, args.report_out, args.input)
+    elif args.command == "audit-csv":
+        workflow.run_csv_audit(spark, args.csv_dir, args.groups_out, args.rejects_out, input_format=args.input).show(truncate=False)
     elif args.command == "stream":
         from groovebase.operators.labels import dedupe_labels
         from groovebase.sources.labels import parse_label_lines

@@ -154,3 +154,13 @@ def test_only_one_of_two_runs_from_the_same_version_commits(spark, scratch):
     with pytest.raises(RuntimeError):
         second.upsert(line_table(spark, lines[2:]))
     assert sorted(map(str, RollupStore(spark, f"{scratch}/store").read().collect())) == kept
+
+
+def test_command_line_steps(spark, scratch):
+    from groovebase.__main__ import main
+
+    _write(f"{scratch}/releases", "part-0.txt", RELEASES)
+    _write(f"{scratch}/labels", "labels.txt", LABELS)
+    assert main(["rollup", f"{scratch}/releases", f"{scratch}/rollup"]) == 0
+    assert main(["report", f"{scratch}/rollup", f"{scratch}/labels", f"{scratch}/report"]) == 0
+    assert [row["decade"] for row in _report_lines(f"{scratch}/report")] == [1980, 1980, 1970]
