@@ -8,8 +8,9 @@
     spark-submit groovebase/__main__.py stream LANDING OUT CHECKPOINT [--labels LABEL_DIR] [--input lines|text]
     python -m groovebase list
 
-``DATA_DIR`` holds the raw line tables as ``<table>.parquet``. Job results are
-written with overwrite, so a rerun replaces them.
+``DATA_DIR`` holds the raw line tables as ``<table>.parquet``. Every run
+writes to a new folder, ``written=<time>``, below the output folders and removes
+nothing; the newest one counts.
 """
 
 from __future__ import annotations
@@ -71,12 +72,13 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(sorted(JOBS)))
         return 0
 
+    from groovebase.runs import new_run
     from groovebase.session import build_session
 
     spark = build_session()
     if args.command == "job":
         df = JOBS[args.name](spark, args.data_dir)
-        df.write.mode("overwrite").format(args.format).save(args.out_dir)
+        df.write.format(args.format).save(new_run(args.out_dir))
     elif args.command == "workflow":
         workflow.run_release_report(
             spark,

@@ -15,6 +15,7 @@ from groovebase.plans.ingest import late_files
 from groovebase.plans.reports import clean_labels
 from groovebase.plans.sql_common import CTRL_SQL, LABELS_CTE, RELEASES_CTE, ROLLUPS_CTE, with_ctes
 from groovebase.session import work_folder
+from groovebase.sinks.text import forget_table
 from groovebase.sources.lines import CatalogueTables
 from groovebase.sources.releases import GROUP_KEY, accepted_releases, parse_release_lines
 from groovebase.sources.rollups import parse_rollup_lines
@@ -43,13 +44,14 @@ def current_releases(lines: DataFrame) -> DataFrame:
 
 
 def release_catalogue(spark: SparkSession, data_dir: str, table: str = "release_catalogue") -> DataFrame:
-    """The current catalogue, one row per release, written as ``table`` in place of the earlier one.
+    """The current catalogue, one row per release, written as ``table``, which then no longer names the earlier one.
 
     Its files go to a new folder under the session's checkpoint folder.
     """
     catalogue = current_releases(CatalogueTables(spark, data_dir).release_lines)
     path = work_folder(spark, "release-catalogue")
-    catalogue.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
+    forget_table(spark, table)
+    catalogue.write.format("parquet").option("path", path).saveAsTable(table)
     return spark.table(table)
 
 

@@ -13,9 +13,10 @@ JSON Lines file come out. The steps are one lazy plan per output:
 4. rank labels per decade from the rollup and write the report;
 5. declare the report folder as the table ``json_output``.
 
-Every output is replaced on each run, so a rerun, also after a failed or
-stopped run, starts clean and writes the same files. Inputs are never
-modified, and an output folder that equals, contains or lies inside an input or
+Each run writes to new folders below the output folders (see
+``groovebase.runs``), so a rerun, also after a failed or stopped run, starts
+clean, and readers take its files instead of the earlier ones. Nothing is
+removed, and an output folder that equals, contains or lies inside an input or
 another output is refused before anything is written.
 """
 
@@ -31,6 +32,7 @@ from groovebase.operators.labels import dedupe_labels
 from groovebase.operators.report import REPORT_SCHEMA, top_labels, top_labels_from_rows
 from groovebase.operators.rollup import ROLLUP_COLUMNS, rollup_artist_decades
 from groovebase.plans.audits import DEFAULT_ARTIST
+from groovebase.runs import new_run
 from groovebase.session import work_folder
 from groovebase.sinks.text import (
     check_output_path,
@@ -72,26 +74,28 @@ def run_release_report(
 
     release_lines = read_lines(spark, release_input, input_format, RELEASE_LINE_TABLE_SCHEMA)
     if validated_dir is not None:
-        write_validated_lines(release_lines, validated_dir, keep=ROLLUP_FIELDS)
-        accepted = grouping_columns(read_validated(spark, validated_dir, "accepted"))
+        validated = new_run(validated_dir)
+        write_validated_lines(release_lines, validated, keep=ROLLUP_FIELDS)
+        accepted = grouping_columns(read_validated(spark, validated, "accepted"))
     else:
         accepted = accepted_releases(release_lines, positions=False)
     labels = dedupe_labels(parse_label_lines(read_lines(spark, label_input, input_format)))
-    write_label_text(labels, labels_dir)
+    write_label_text(labels, new_run(labels_dir))
 
     rollup = rollup_artist_decades(accepted).select(*ROLLUP_COLUMNS)
     if rollup_dir is not None:
         # The rollup feeds two writes; keep it rather than parse the releases twice.
         # Lost blocks are recomputed from the lineage.
         rollup = rollup.persist(StorageLevel.MEMORY_AND_DISK)
-        write_rollup_text(rollup, rollup_dir)
+        write_rollup_text(rollup, new_run(rollup_dir))
+    report = new_run(report_dir)
     try:
-        write_report_json(top_labels(rollup, labels), report_dir)
+        write_report_json(top_labels(rollup, labels), report)
     finally:
         if rollup_dir is not None:
             rollup.unpersist()
-    register_json_table(spark, table_name, report_dir)
-    return read_report_json(spark, report_dir)
+    register_json_table(spark, table_name, report)
+    return read_report_json(spark, report)
 
 
 # A written rollup line. Nothing in it is escaped, so a name may hold tabs: the first two integers after it end it.
@@ -105,14 +109,14 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_rollup_job(spark: SparkSession, release_input: str, rollup_dir: str, input_format: str = "text") -> DataFrame:
-    """Roll up a folder of release text files into a folder of tab text, which an earlier run's output gives way to.
+    """Roll up a folder of release text files into a folder of tab text.
 
     Rows are ordered by label, artist and decade within each file. Returns the
     written lines, read back, with their file, number and key.
     """
     check_output_path(rollup_dir, [release_input])
     lines = read_lines(spark, release_input, input_format, RELEASE_LINE_TABLE_SCHEMA)
-    write_rollup_text(rollup_artist_decades(accepted_releases(lines, positions=False)).select(*ROLLUP_COLUMNS), rollup_dir)
+    write_rollup_text(rollup_artist_decades(accepted_releases(lines, positions=False)).select(*ROLLUP_COLUMNS), new_run(rollup_dir))
     values = [("label_id", "int"), ("artist_id", "int"), ("decade", "int"), ("albums_count", "long")]
     return _numbered_lines(spark, rollup_dir).select(
         "file", "line_no", "line",
@@ -135,9 +139,10 @@ def run_report_job(
         .select("label_id", "artist_id", "decade", F.col("albums_count").cast("long").alias("albums_count"), genre_tokens("genres_list").alias("_tokens"))
     )
     labels = dedupe_labels(parse_label_lines(read_lines(spark, label_input, input_format)))
-    write_report_json(top_labels_from_rows(stored, labels), report_dir)
-    register_json_table(spark, table_name, report_dir)
-    return _numbered_lines(spark, report_dir).select("line_no", F.from_json("line", REPORT_SCHEMA).alias("row")).select("line_no", "row.*")
+    report = new_run(report_dir)
+    write_report_json(top_labels_from_rows(stored, labels), report)
+    register_json_table(spark, table_name, report)
+    return _numbered_lines(spark, report).select("line_no", F.from_json("line", REPORT_SCHEMA).alias("row")).select("line_no", "row.*")
 
 
 def run_csv_audit(
@@ -155,12 +160,13 @@ def run_csv_audit(
     lines = read_lines(spark, csv_input, input_format)
     if "line_order" in lines.columns:
         lines = lines.select("path", F.col("line_order").alias("byte_pos"), "line")
-    csv_rejected_lines(lines).select("path", "line", "reason").write.mode("overwrite").parquet(rejects_dir)
+    csv_rejected_lines(lines).select("path", "line", "reason").write.parquet(new_run(rejects_dir))
     groups = audit_groups(csv_audit_rows(parse_release_csv(lines)), ["path", *GROUP_KEY])
-    groups.write.mode("overwrite").parquet(groups_dir)
+    written = new_run(groups_dir)
+    groups.write.parquet(written)
 
     named = F.col("artist_name") == name
-    sizes = spark.read.schema(groups.schema).parquet(groups_dir).groupBy("path", "num_records").agg(
+    sizes = spark.read.schema(groups.schema).parquet(written).groupBy("path", "num_records").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(named).alias("named")
     )
     files = sizes.groupBy("path").agg(

@@ -96,5 +96,5 @@ class RollupStore:
         return version
 
     def export_text(self, path: str) -> None:
-        """Write the current rollup in the stored tab-text format."""
+        """Write the current rollup in the stored tab-text format to a new folder."""
         write_rollup_text(self.read(), path)

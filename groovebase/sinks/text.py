@@ -1,9 +1,8 @@
 """Writers for the catalogue's outputs.
 
-All writers replace earlier output (``mode("overwrite")``), so a rerun, also
-after a failed or stopped run, starts clean and writes the same files. No
-writer may touch an input: ``check_output_path`` refuses an output that equals,
-contains or lies inside an input location.
+Every writer needs a folder that doesn't exist yet and removes nothing;
+``groovebase.runs`` names one for each run. ``check_output_path`` refuses an
+output that equals, contains or lies inside an input location.
 """
 
 from __future__ import annotations
@@ -82,13 +81,13 @@ def write_rollup_text(rollup: DataFrame, path: str) -> None:
     per-file sort needs no extra shuffle.
     """
     lines = rollup_text_lines(rollup).sortWithinPartitions(*GROUP_KEY)
-    lines.select("line").write.mode("overwrite").text(path)
+    lines.select("line").write.text(path)
 
 
 def write_label_text(labels: DataFrame, path: str) -> None:
     """Write ``label_id U+0001 label_name`` lines, null names as ``\\N``."""
     line = F.concat_ws(FIELD_SEP, text_or_null_marker("label_id"), text_or_null_marker("label_name"))
-    labels.select(line.alias("value")).write.mode("overwrite").text(path)
+    labels.select(line.alias("value")).write.text(path)
 
 
 def write_report_json(report: DataFrame, path: str) -> None:
@@ -100,14 +99,22 @@ def write_report_json(report: DataFrame, path: str) -> None:
     ordered = report.repartition(1).sortWithinPartitions(
         F.col("decade").desc_nulls_last(), F.col("releases_count").asc_nulls_first(), F.col("label_name")
     )
-    ordered.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    ordered.write.option("ignoreNullFields", "false").json(path)
 
 
 def read_report_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).json(path)
 
 
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Drop the declaration of an external table, whose files stay; a table that owns its files is refused."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name!r} exists and is no external table")
+        spark.sql(f"DROP TABLE {name}")
+
+
 def register_json_table(spark: SparkSession, name: str, path: str) -> None:
-    """Declare ``name`` as a JSON table over ``path`` (dropping an older declaration first)."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Declare ``name`` as a JSON table over ``path``, in place of an older declaration."""
+    forget_table(spark, name)
     spark.catalog.createTable(name, path=path, source="json", schema=REPORT_SCHEMA)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from groovebase.runs import latest_run
+
 LINE_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -34,7 +36,7 @@ def read_line_table(spark: SparkSession, location: str, schema: T.StructType | N
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text file below ``folder`` as line-table rows.
+    """Every text file below ``folder`` as line-table rows; of a job's output folder, those of the newest complete run.
 
     Lines are split on ``\\n`` only, so a Windows ``\\r`` stays at the end of
     the line for the parsers to cut. The text source does not report line
@@ -46,7 +48,7 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
-        .text(folder)
+        .text(latest_run(spark, folder))
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.lit(None).cast("long").alias("byte_pos"),

@@ -137,7 +137,7 @@ VALIDATED_SCHEMA = T.StructType(
 
 
 def write_validated_lines(lines: DataFrame, folder: str, keep: tuple[str, ...] = ("path", "byte_pos", *RELEASE_FIELDS)) -> None:
-    """Parse the release lines once and write them partitioned by ``validation``.
+    """Parse the release lines once and write them to a new folder, partitioned by ``validation``.
 
     ``validation=rejected`` holds the quarantine (path, byte_pos, the line as it
     was, reason); ``validation=accepted`` holds the ``keep`` columns of accepted lines
@@ -153,10 +153,14 @@ def write_validated_lines(lines: DataFrame, folder: str, keep: tuple[str, ...] =
         "reason",
         F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("validation"),
     )
-    out.write.mode("overwrite").partitionBy("validation").parquet(folder)
+    out.write.partitionBy("validation").parquet(folder)
 
 
-def read_validated(spark, folder: str, validation: str) -> DataFrame:
-    """The ``accepted`` or ``rejected`` partition of lines written by ``write_validated_lines``."""
-    table = spark.read.schema(VALIDATED_SCHEMA).parquet(folder)
+def read_validated(spark, folders: str | list[str], validation: str, base: str | None = None) -> DataFrame:
+    """The ``accepted`` or ``rejected`` partition of lines written by ``write_validated_lines``.
+
+    Several folders need ``base``, the folder that holds them all.
+    """
+    reader = spark.read.schema(VALIDATED_SCHEMA)
+    table = (reader.option("basePath", base) if base else reader).parquet(*([folders] if isinstance(folders, str) else folders))
     return table.where(F.col("validation") == validation).drop("validation")

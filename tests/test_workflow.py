@@ -30,7 +30,13 @@ def _write(folder, name, lines):
         fh.write("".join(line.replace("|", "\x01") + "\n" for line in lines))
 
 
+def _newest(folder):
+    """The folder of the last run below an output folder."""
+    return os.path.join(folder, max(os.listdir(folder)))
+
+
 def _report_lines(folder):
+    folder = _newest(folder)
     parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
     assert len(parts) == 1
     with open(os.path.join(folder, parts[0]), encoding="utf-8") as fh:
@@ -59,16 +65,16 @@ def test_workflow_on_text_folders(spark, scratch):
     ]
     rollup_text = sorted(
         line.rstrip("\n")
-        for name in os.listdir(f"{out}/rollup") if name.startswith("part-")
-        for line in open(os.path.join(out, "rollup", name), encoding="utf-8")
+        for name in os.listdir(_newest(f"{out}/rollup")) if name.startswith("part-")
+        for line in open(os.path.join(_newest(f"{out}/rollup"), name), encoding="utf-8")
     )
     assert "1\t10\tAnn\t1970\t2\tJazz;Funk;Rock" in rollup_text and len(rollup_text) == 5
     assert spark.sql("SELECT count(*) AS n FROM json_output").collect()[0].n == 3
     from groovebase.sources.releases import read_validated
 
-    rejected = read_validated(spark, f"{out}/validated", "rejected").collect()
+    rejected = read_validated(spark, _newest(f"{out}/validated"), "rejected").collect()
     assert [(r.line, r.reason) for r in rejected] == [("bad line", "field_count")]
-    assert read_validated(spark, f"{out}/validated", "accepted").count() == len(RELEASES) - 1
+    assert read_validated(spark, _newest(f"{out}/validated"), "accepted").count() == len(RELEASES) - 1
     second = run_release_report(spark, releases, labels, **args).collect()
     assert sorted(map(str, first)) == sorted(map(str, second))
     assert _report_lines(f"{out}/report") == report
@@ -90,7 +96,7 @@ def test_command_line_job(spark, scratch):
 
     out = os.path.join(scratch, "labels")
     assert main(["job", "dedupe_labels", sf_dir("sf0.001"), out, "--format", "json"]) == 0
-    written = spark.read.json(out)
+    written = spark.read.json(_newest(out))
     assert set(written.columns) == {"label_id", "label_name"} and written.count() > 0
 
 
@@ -133,13 +139,13 @@ def test_rollup_job_feeds_report_job(spark, scratch):
 
     _write(f"{scratch}/releases", "part-0.txt", RELEASES)
     _write(f"{scratch}/labels", "labels.txt", LABELS)
-    for _ in range(2):  # a second run replaces the first one's output
+    for _ in range(2):  # the second run's output counts, not both
         run_rollup_job(spark, f"{scratch}/releases", f"{scratch}/rollup")
         report = run_report_job(spark, f"{scratch}/rollup", f"{scratch}/labels", f"{scratch}/report")
     rows = {(r.decade, r.label_name): (r.releases_count, r.artists_count, r.genres) for r in report.collect()}
     assert rows[(1970, "One")] == (2, 1, ["Funk", "Jazz", "Rock"])
     assert (2, 2, ["Pop"]) in (rows.get((1980, "Two")), rows.get((1980, "Alias")))
-    assert len([n for n in os.listdir(f"{scratch}/report") if n.startswith("part-")]) == 1
+    assert len(_report_lines(f"{scratch}/report")) == report.count()
 
 
 def test_only_one_of_two_runs_from_the_same_version_commits(spark, scratch):
@@ -156,6 +162,29 @@ def test_only_one_of_two_runs_from_the_same_version_commits(spark, scratch):
     assert sorted(map(str, RollupStore(spark, f"{scratch}/store").read().collect())) == kept
 
 
+def test_reruns_remove_nothing_and_skip_incomplete_runs(spark, scratch):
+    from groovebase.plans.workflow import run_rollup_job
+    from groovebase.runs import latest_run, new_run
+
+    _write(f"{scratch}/releases", "part-0.txt", RELEASES)
+    for _ in range(2):
+        run_rollup_job(spark, f"{scratch}/releases", f"{scratch}/rollup")
+    complete = latest_run(spark, f"{scratch}/rollup")
+    _write(new_run(f"{scratch}/rollup"), "part-0.txt", ["half a run"])
+    assert len(os.listdir(f"{scratch}/rollup")) == 3
+    assert latest_run(spark, f"{scratch}/rollup") == complete
+    assert latest_run(spark, f"{scratch}/releases") == f"{scratch}/releases"
+
+
+def test_forgetting_a_table_keeps_its_files(spark, scratch):
+    from groovebase.sinks.text import forget_table
+
+    name = f"kept_{os.path.basename(scratch).replace('-', '_')}"
+    spark.range(3).write.option("path", f"{scratch}/{name}").saveAsTable(name)
+    forget_table(spark, name)
+    assert not spark.catalog.tableExists(name) and spark.read.parquet(f"{scratch}/{name}").count() == 3
+
+
 def test_command_line_steps(spark, scratch):
     from groovebase.__main__ import main
 
