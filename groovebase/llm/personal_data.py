@@ -2,9 +2,10 @@
 
 Strict patterns find well-formed addresses, card numbers and phone numbers.
 Looser generators then propose overlapping spans of the same kinds (numbers
-without a country code, dotted card numbers, defanged addresses). One boosted
-tree model per kind reads the format and the words around each candidate, and a
-calibrated threshold decides. Added spans never touch a strict one.
+without a country code, card numbers with unusual separators, addresses spelled
+out or defanged). One boosted tree model per kind reads the format and the words
+before each candidate, and a calibrated threshold decides. Added spans never
+touch a strict one.
 """
 
 from __future__ import annotations
@@ -72,26 +73,38 @@ def strict_spans(text: str) -> list[Span]:
 
 
 # Looser candidates, by kind. Each proposes every match, also where another kind proposes the same characters.
-_LOOSE_MARK = re.compile(r"[\[(](?:at|\.|dot)[\])]| @ ?")
-_LOOSE_EMAIL = re.compile(r"[A-Za-z0-9._%+-]{1,64}(?: ?[\[(]at[\])] ?| @ ?)[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(](?:dot|\.)[\])]) ?[A-Za-z0-9-]{1,63}){1,5}")
-_LOOSE_IP = re.compile(r"(?<![0-9])[0-9]{1,3}(?:[\[(](?:\.|dot)[\])][0-9]{1,3}){3}(?![0-9])")
-_LOOSE_CARD = re.compile(r"(?<![0-9])[0-9]{4}(?:[ .-]{1,2}[0-9]{4}){2}[ .-]{1,2}[0-9]{1,7}(?![0-9])")
-_LOOSE_PHONE = re.compile(r"(?<![0-9])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ .-]{1,2}[0-9]{2,8}){1,5}(?![0-9])")
+_DOT = r"(?: ?\. ?| ?[\[({<](?:\.|dot)[\])}>] ?| dot )"
+_LOOSE_MARK = re.compile(r"[\[({<](?:at|@|dot|\.)[\])}>]| @|@ |＠| dot | \. [0-9]|:[0-9a-f]{0,4}:", re.I)
+_LOOSE_EMAIL = re.compile(
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}(?: ?[\[({<](?:at|@)[\])}>] ?| ?[@＠] ?| at (?=[a-z0-9-]{1,63} ?(?:dot|[\[({<])))"
+    rf"[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{1,5}}", re.I,
+)
+_LOOSE_IP = re.compile(
+    rf"(?<![0-9.])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])"
+    r"|(?<![\w:])(?:(?:[0-9a-f]{1,4}:){7}|(?:[0-9a-f]{1,4}:){1,6}(?::[0-9a-f]{1,4}){0,5}:)[0-9a-f]{1,4}(?![\w:])", re.I,
+)
+_LOOSE_NUMBERS = re.compile(r"[0-9+(][0-9 ()+./_-]{6,}")
+_LOOSE_CARD = re.compile(
+    r"(?<![0-9])[0-9]{4}(?:(?:[ ._/-]{1,3}[0-9]{4}){2}[ ._/-]{1,3}[0-9]{1,7}|[ ._/-]{1,3}[0-9]{6}[ ._/-]{1,3}[0-9]{5})(?![0-9])"
+)
+_LOOSE_PHONE = re.compile(
+    r"(?<![\w-])(?:\+?(?:\([0-9]{2,5}\)|[0-9]{1,5})(?:[ ./-]{1,3}(?:\([0-9]{2,5}\)|[0-9]{2,8})){1,5}|[0-9]{9,12})(?![0-9])"
+)
 
 
 def loose_candidates(text: str) -> Iterator[Span]:
     if _LOOSE_MARK.search(text):
         yield from ((0, *m.span()) for m in _LOOSE_EMAIL.finditer(text))
         yield from ((1, *m.span()) for m in _LOOSE_IP.finditer(text))
-    for run in _NUMBERS.finditer(text):
-        a, b = run.span()
-        if b - a >= 7:
-            yield from ((2, *m.span()) for m in _LOOSE_CARD.finditer(text, a, b))
-            yield from ((3, *m.span()) for m in _LOOSE_PHONE.finditer(text, a, b))
+    for run in _LOOSE_NUMBERS.finditer(text):
+        yield from ((2, *m.span()) for m in _LOOSE_CARD.finditer(text, *run.span()))
+        yield from ((3, *m.span()) for m in _LOOSE_PHONE.finditer(text, *run.span()))
 
 
+# Common last parts of a domain name.
+_ENDINGS = {"com", "org", "net", "edu", "gov", "info", "biz", "io", "eu", "uk", "de", "fr", "es", "it", "nl", "ch", "at", "us", "ca", "mx", "br"}
 _CUES = (
-    re.compile(r"phone|call|tel\b|mobile|fax|whatsapp|ring|dial|tél|llam|anruf", re.I),
+    re.compile(r"phone|call|reach|tel\b|mobile|fax|whatsapp|ring|dial|tél|llam|anruf", re.I),
     re.compile(r"card|visa|credit|pay|debit|karte|carte|tarjeta", re.I),
     re.compile(r"mail|contact|write|reach|address|host|server|\bip\b|login", re.I),
     re.compile(r"order|invoice|isbn|version|page|total|item|part|date|since|score|ref|\bid\b|\bno\b|price|[$€£#]", re.I),
@@ -109,26 +122,42 @@ def candidate_features(text: str, span: Span) -> list[float]:
         body.count(" "), body.count("-"), body.count("."), body.count("("), body.count("["), body.count("@"),
         float(digits[:1] == "0"), float(bool(digits) and passes_luhn(digits)), float(groups[0][:2] in ("19", "20") and len(groups[0]) == 4),
         float(before[-1:].isalnum()), float(after[:1].isalnum() or after[:1] in "%/"),
+        body.count("/"), body.count(":"), float(body[:1] == "+"), float(body[:2] == "00"),
+        float(re.split("[^a-z]+", body.lower())[-1] in _ENDINGS),
+        float(any(int(group[:4] or 0) > 255 for group in groups)),
+        float(sum(len(group) == 4 and group[:2] in ("19", "20") for group in groups) > 1),
         *(float(bool(cue.search(before))) for cue in _CUES),
     ]
 
 
-# Formats to train on: # is a random digit, ~ a random name. The second table holds look-alikes that are not personal.
+# Formats to train on: # is a random digit, % a hex digit, ~ a random name; = and ! are last digits that make the Luhn
+# sum right and wrong. The second table holds look-alikes that are not personal. A format in both depends on the words before it.
 _PERSONAL = (
-    ("~(at)~.com", "~ [at] ~ [dot] org", "~.~ [at] ~.co.uk", "~ @ ~.com", "~(at)~(dot)de"),
-    ("##[.]##[.]#[.]##", "###[.]##[.]##[.]#", "##[dot]##[dot]#[dot]#"),
-    ("####.####.####.####", "####  ####  ####  ####", "#### . #### . #### . ####"),
-    ("(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0### #######", "0# ## ## ## ##", "### ### ####"),
+    ("~(at)~.com", "~ [at] ~ [dot] org", "~.~ [at] ~.co.uk", "~ @ ~.com", "~(at)~(dot)de", "~ at ~ dot com", "~.~ at ~ dot ~ dot org",
+     "~{at}~.net", "~@~ [dot] com", "~＠~.com", "~##@~(dot)fr", "~ at ~ [dot] es"),
+    ("##[.]##[.]#[.]##", "1#[.]#[.]#[.]#", "1##[.]##[.]##[.]#", "##[dot]##[dot]#[dot]#", "1##.1##.#[.]##", "1## . 1## . # . ##", "1##(.)##(.)1##(.)##",
+     "%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "%%%%:%%%::%%%%:%%%%", "%%%%:%%%%::%", "1## dot 1## dot # dot ##"),
+    ("####.####.####.###=", "####  ####  ####  ###=", "#### . #### . #### . ###=", "####/####/####/###=", "####_####_####_###=",
+     "####.######.####=", "#### - #### - #### - ###="),
+    ("(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0### #######", "0# ## ## ## ##", "### ### ####",
+     "1-###-###-####", "0049 ## ######", "00 44 ## #### ####", "0##/######", "+##/##/######", "+## ## / ######",
+     "##########", "0##########", "### ### ###", "###-####"),
 )
 _ORDINARY = (
-    ("~ @ ~. Then", "# @ ~. Next", "~ @ #.##", "~ @ ##.## each"),
-    ("#[.]#[.]#[.]#", "1[.]0[.]0[.]#"),
-    ("20##-####-####-####", "####-####-####-#", "0000 #### 0000 ####"),
+    ("~ @ ~. Then", "# @ ~. Next", "~ @ #.##", "~ @ ##.## each", "~ at ~ dot ~", "~ @ ~ . ~"),
+    ("#[.]#[.]#[.]#", "1[.]0[.]0[.]#", "# . # . # . #", "#. #. #. #", "##. ##. ##. ##", "3##. 4##. 5##. 6##", "#:##::##", "##::##"),
+    ("20##-####-####-####", "####-####-####-!", "0000 #### 0000 ####", "####.####.####.###!", "####/####/####/###!", "20## 20## 20## 20##",
+     "19## 19## 20## 20##", "####_####_####_###!", "####  ####  ####  ###!", "20##/20##/20##/20##"),
     ("20##-##-##", "##.##.20##", "##-##-19##", "## ## ##", "###-#-####-####-#", "19##-20##", "##.###.###", "### ###",
-     "#### #### ####", "20##.##", "#.##.####", "####-##"),
+     "#### #### ####", "20##.##", "#.##.####", "####-##", "##/##/20##", "20##/##/##", "20## 20## 20##", "# ### ###", "#.###.###",
+     "20######-####", "###-###", "##########", "#########", "0##########", "### ### ###", "###-####", "####/##", "978-#-##-######-#"),
+)
+_PERSONAL_LEADS = (
+    ("contact ", "write to ", "mail ", "reach me: "), ("server ", "host ", "login from ", "ip "),
+    ("pay by card ", "visa ", "credit card: ", "debit "), ("call me at ", "phone: ", "tel ", "mobile ", "reach me: "),
 )
-_PERSONAL_LEAD = ("call me at ", "phone: ", "pay by card ", "contact ", "my number is ", "write to ", "server ", "", "and then ", "tel ")
-_ORDINARY_LEAD = ("order ", "version ", "on date ", "isbn ", "total ", "pages ", "item no ", "", "and then ", "since ", "score ")
+_ORDINARY_LEADS = ("order ", "version ", "on date ", "isbn ", "total ", "pages ", "item no ", "since ", "score ")
+_NEUTRAL_LEADS = ("", "and then ", "so the ", "| ")
 
 
 @dataclass(frozen=True)
@@ -147,14 +176,21 @@ def fit_detector(examples: int = 1500, most_false: float = 0.005, seed: int = 7)
 
     def filled(form: str) -> str:
         name = "".join(rng.choice(list("abdeilmnorstu"), rng.integers(3, 9)))
-        return "".join(str(rng.integers(0, 10)) if c == "#" else name if c == "~" else c for c in form)
+        text = ""
+        for c in form:
+            if c in "=!":
+                right = next(k for k in range(10) if passes_luhn(_digits(text) + str(k)))
+                text += str((right + (c == "!") * int(rng.integers(1, 10))) % 10)
+            else:
+                text += str(rng.integers(0, 10)) if c == "#" else f"{rng.integers(0, 16):x}" if c == "%" else name if c == "~" else c
+        return text
 
     trees, thresholds = [], []
     for kind in range(len(KINDS)):
         rows, target = [], []
-        for label, forms, leads in ((1.0, _PERSONAL[kind], _PERSONAL_LEAD), (0.0, _ORDINARY[kind], _ORDINARY_LEAD)):
-            for _ in range(examples):
-                lead, body = str(rng.choice(leads)), filled(str(rng.choice(forms)))
+        for label, forms, leads in ((1.0, _PERSONAL[kind], _PERSONAL_LEADS[kind]), (0.0, _ORDINARY[kind], _ORDINARY_LEADS)):
+            for number in range(examples):
+                lead, body = str(rng.choice(_NEUTRAL_LEADS if number % 2 else leads)), filled(str(rng.choice(forms)))
                 rows.append(candidate_features(f"{lead}{body} so", (kind, len(lead), len(lead) + len(body))))
                 target.append(label)
         matrix, target = np.array(rows), np.array(target)

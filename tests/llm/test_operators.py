@@ -93,6 +93,19 @@ def test_loose_candidates_are_judged_by_format_and_context(spark, odd_docs, no_d
     assert personal_data.personal_data_spans(no_docs, detector).count() == 0
 
 
+def test_unusual_formats_are_told_from_ordinary_numbers():
+    # Made-up contact data and reserved or dummy numbers, in formats that strict patterns miss.
+    personal = ["eva at mail dot org", "eva.k@mail [dot] com", "192 . 168 . 1 . 20", "2001:db8::8a2e:370:7334", "4111/1111/1111/1111",
+                "3782.822463.10005", "1-800-555-0199", "00 44 20 7946 0958", "030/901820"]
+    ordinary = ["17.05.2024", "100 200 300", "1.234.567", "10:20:30:40", "ISBN 978-3-16-148410-0", "1914-1918", "we look at every dot on", "15 @ 3.50"]
+    detector = personal_data.fit_detector()
+    for text in personal + ordinary:
+        whole = f"and so {text} is here"
+        assert personal_data.strict_spans(whole) == []
+        found = [whole[a:b] for _, a, b in personal_data._add_candidates([whole], [[]], detector)[0]]
+        assert found == ([text] if text in personal else []), text
+
+
 @pytest.mark.skipif(not os.path.exists(RANKS), reason="needs the rank files in TOKENIZER_DIR")
 def test_encoding_equals_tiktoken_and_decodes_back(odd_docs, no_docs):
     pairs = byte_pairs.load_ranks(RANKS)
