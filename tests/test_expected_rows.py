@@ -9,6 +9,7 @@ import pytest
 
 from conftest import line_table
 from groovebase.plans import audits, catalogue, profiles, reports
+from groovebase.runs import latest_run
 
 CHOIR = audits.DEFAULT_ARTIST
 LATE = [
@@ -92,7 +93,7 @@ def test_audit_of_csv_files(spark, scratch):
     for name, lines in files.items():
         with open(f"{scratch}/csv/{name}.csv", "w", encoding="utf-8") as out:
             out.write("".join(f"{line}\n" for line in lines))
-    for _ in range(2):  # the second run replaces the first one's tables
+    for _ in range(2):  # the second run's tables count, not both
         rows = run_csv_audit(spark, f"{scratch}/csv", f"{scratch}/groups", f"{scratch}/rejects", name="Bob").collect()
     assert {r.path[-5:]: tuple(r)[1:] for r in rows} == {"a.csv": (2, 2, 1, 1, 1), "b.csv": (0, None, 0, 0, 0)}
-    assert [(r.line, r.reason) for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [('1,"open', "unclosed_quote")]
+    assert [(r.line, r.reason) for r in spark.read.parquet(latest_run(spark, f"{scratch}/rejects")).collect()] == [('1,"open', "unclosed_quote")]
