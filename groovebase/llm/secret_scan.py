@@ -62,7 +62,7 @@ def normal_tail(z: Column) -> Column:
 
 
 def tested_tokens(text: Column) -> Column:
-    """Long tokens as ``(start, end, coding, size, p)``: place, number of the encoding, length class, p-value.
+    """Long tokens as ``(start, end, coding, size, digest, p)``: place, number of the encoding, length class, hash, p-value.
 
     A small p-value means that the token is not random. The tests are combined
     by their smallest p-value (Sidak), which is uniform for random tokens.
@@ -79,7 +79,9 @@ def tested_tokens(text: Column) -> Column:
         plain = F.when(s["coding"] == 0, F.lower(s["token"])).otherwise(F.translate(s["token"], "-_", "+/"))
         # Places in the alphabet, scaled to 0 up to 1.
         places = F.transform(F.split(plain, ""), lambda c: (F.instr(alphabet, c) - 0.5) / F.length(alphabet))
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["coding"].alias("coding"), places.alias("v"))
+        return F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["coding"].alias("coding"), F.xxhash64(plain).alias("digest"), places.alias("v")
+        )
 
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
@@ -90,7 +92,7 @@ def tested_tokens(text: Column) -> Column:
         quarters = [F.size(F.filter(v, lambda x: F.floor(x * 4) == F.lit(k))) for k in range(4)]
         changes = total(F.zip_with(left, right, lambda a, b: ((a < 0.5) != (b < 0.5)).cast("double")))
         return F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), s["coding"].alias("coding"), n.alias("n"),
+            s["start"].alias("start"), s["end"].alias("end"), s["coding"].alias("coding"), s["digest"].alias("digest"), n.alias("n"),
             (sum((q - n / 4) * (q - n / 4) for q in quarters) * 4 / n).alias("chi"),
             (changes + 1).alias("runs"),
             F.size(F.filter(v, lambda x: x < 0.5)).cast("double").alias("low"),
@@ -112,6 +114,7 @@ def tested_tokens(text: Column) -> Column:
         return F.struct(
             s["start"].alias("start"), s["end"].alias("end"), s["coding"].alias("coding"),
             F.floor(F.log2(n)).cast("int").alias("size"),
+            s["digest"].alias("digest"),
             (1 - F.pow(1 - least, 3)).alias("p"),
         )
 
@@ -122,14 +125,17 @@ def tested_tokens(text: Column) -> Column:
 
 
 def fit_cuts(docs: DataFrame, most_false: float = 0.05) -> dict[tuple[int, int], float]:
-    """For each encoding and length class, the p-value from which at most ``most_false`` of the tokens are ordinary text.
+    """For each encoding and length class, the p-value from which at most ``most_false`` of the different tokens are ordinary text.
 
     Random tokens have uniform p-values, so twice the tokens above one half
     estimate their number, and what a cut accepts beyond their share is false.
-    All documents count; the driver receives ``BINS`` sums for each class.
+    Copies of a token share its p-value and would look like such an excess, so each
+    different token counts once. All documents count; the driver receives ``BINS``
+    sums for each class.
     """
     tokens = docs.select(F.explode(tested_tokens(F.col("text"))).alias("t"))
-    tallies = tokens.groupBy("t.coding", "t.size", F.least(F.floor(F.col("t.p") * BINS), F.lit(BINS - 1)).alias("bin")).count().collect()
+    keys = "t.coding", "t.size", F.least(F.floor(F.col("t.p") * BINS), F.lit(BINS - 1)).alias("bin")
+    tallies = tokens.groupBy(*keys).agg(F.count_distinct("t.digest")).collect()
     bins: dict[tuple[int, int], list[int]] = {}
     for coding, size, at, count in tallies:
         bins.setdefault((coding, size), [0] * BINS)[at] += count

@@ -229,3 +229,17 @@ def test_secrets_and_random_tokens(spark, odd_docs, no_docs):
     assert sum(found[k] == [("random", 6, 46)] for k in range(60)) > 45
     assert secret_scan.secret_spans(odd_docs, secret_scan.fit_cuts(odd_docs)).count() == odd_docs.count()
     assert secret_scan.secret_spans(no_docs, secret_scan.fit_cuts(no_docs)).count() == 0
+
+
+def test_copies_of_a_random_token_do_not_hide_it(spark):
+    # Random hex digits, made up for the test; the first token stands in many documents.
+    rng = np.random.default_rng(6)
+    tokens = [rng.bytes(20).hex().upper() for _ in range(300)]
+    once = spark.createDataFrame(list(enumerate(tokens)), "doc_id long, text string")
+    p = {row.doc_id: row.p for row in once.select("doc_id", secret_scan.tested_tokens(once.text)[0]["p"].alias("p")).collect()}
+    copied = min(p, key=lambda k: abs(p[k] - 0.4))
+    docs = once.unionAll(spark.createDataFrame([(1000 + k, tokens[copied]) for k in range(60)], once.schema))
+    cuts = secret_scan.fit_cuts(docs)
+    assert cuts == secret_scan.fit_cuts(once)
+    found = {row.doc_id for row in secret_scan.secret_spans(docs, cuts).where("size(spans) = 1").collect()}
+    assert found >= {copied, *range(1000, 1060)} and len(found) > 330
