@@ -1,8 +1,8 @@
 """Line deduplication by overlapping windows of three lines.
 
-Every run of three neighbouring lines is hashed. A run that occurs again, in the
-same or a later document, is covered there; covered positions are merged and
-their lines removed. The first occurrence always stays.
+Every run of three neighbouring lines is hashed, and a shorter text as a whole. A
+run that occurs again, in the same or a later document, is covered there; covered
+positions are merged and their lines removed. The first occurrence always stays.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from groovebase.llm.words import lines, slices, windows, words
 def line_runs(docs: DataFrame, size: int = 3) -> DataFrame:
     """``doc_id, first, last, code, chars``: each run of ``size`` lines that hold a word, by line number.
 
-    Blank lines between them don't break a run. A text with fewer lines has none.
+    Blank lines between them don't break a run. All lines of a text with fewer
+    make one run, which only equals other whole texts.
     """
 
     def run(batches):
@@ -27,19 +28,23 @@ def line_runs(docs: DataFrame, size: int = 3) -> DataFrame:
                 line, word = lines(part.column(1)), words(part.column(1))
                 filled = np.flatnonzero(np.searchsorted(word.start, line.end) > np.searchsorted(word.start, line.start))
                 rows = line.row[filled]
-                codes, at = windows(line.code[filled], rows, size)
                 number = filled - np.searchsorted(line.row, rows)
                 length = np.concatenate([[0], np.cumsum((line.end - line.start)[filled])])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0).take(pa.array(rows[at])),
-                        pa.array(number[at].astype(np.int32)),
-                        pa.array(number[at + size - 1].astype(np.int32)),
-                        pa.array(codes.view(np.int64)),
-                        pa.array(length[at + size] - length[at]),
-                    ],
-                    names=["doc_id", "first", "last", "code", "chars"],
-                )
+                widths = np.minimum(np.bincount(rows, minlength=part.num_rows), size)[rows]
+                for width in range(1, size + 1):
+                    own = np.flatnonzero(widths == width)
+                    codes, at = windows(line.code[filled[own]], rows[own], width)
+                    at = own[at]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            part.column(0).take(pa.array(rows[at])),
+                            pa.array(number[at].astype(np.int32)),
+                            pa.array(number[at + width - 1].astype(np.int32)),
+                            pa.array(codes.view(np.int64)),
+                            pa.array(length[at + width] - length[at]),
+                        ],
+                        names=["doc_id", "first", "last", "code", "chars"],
+                    )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
     return texts.mapInArrow(run, "doc_id long, first int, last int, code long, chars long")

@@ -186,6 +186,13 @@ def test_repeated_line_runs_are_cut(spark, odd_docs, no_docs):
     assert line_windows.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_copies_of_short_texts_are_cut(spark):
+    texts = ["one line", "b\nc", "one line", "\nb\n\nc", "one line\nb\nc\nd", "b", None, "", "c\nb"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {row.doc_id: (row.text, row.n_removed_lines) for row in line_windows.remove_repeated_lines(docs).collect()}
+    assert found == {k: (text, 0) for k, text in enumerate(texts)} | {2: ("", 1), 3: ("", 3)}
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_components_equal_brute_force(spark, odd_docs, no_docs, size, percent):
     rng = np.random.default_rng(size)
