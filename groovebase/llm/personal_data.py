@@ -74,15 +74,17 @@ def strict_spans(text: str) -> list[Span]:
 
 # Looser candidates, by kind. Each proposes every match, also where another kind proposes the same characters.
 _DOT = r"(?: ?\. ?| ?[\[({<](?:\.|dot)[\])}>] ?| dot )"
-_LOOSE_MARK = re.compile(r"[\[({<](?:at|@|dot|\.)[\])}>]| @|@ |＠| dot | \. [0-9]|:[0-9a-f]{0,4}:", re.I)
+_AT = r"(?: ?[\[({<](?:at|@)[\])}>] ?| ?[@＠] ?| at (?=[a-z0-9-]{1,63} ?(?:dot|[\[({<])))"
 _LOOSE_EMAIL = re.compile(
-    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}(?: ?[\[({<](?:at|@)[\])}>] ?| ?[@＠] ?| at (?=[a-z0-9-]{1,63} ?(?:dot|[\[({<])))"
-    rf"[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{1,5}}", re.I,
+    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}{_AT}[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{1,5}}", re.I
 )
 _LOOSE_IP = re.compile(
     rf"(?<![0-9.])[0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])"
     r"|(?<![\w:])(?:(?:[0-9a-f]{1,4}:){7}|(?:[0-9a-f]{1,4}:){1,6}(?::[0-9a-f]{1,4}){0,5}:)[0-9a-f]{1,4}(?![\w:])", re.I,
 )
+# Parts that every match of the two patterns above has; most texts have neither and are not searched further.
+_EMAIL_PART = re.compile(_AT, re.I)
+_IP_PART = re.compile(rf"[0-9]{_DOT}[0-9]|:[0-9a-f]{{0,4}}:", re.I)
 _LOOSE_NUMBERS = re.compile(r"[0-9+(][0-9 ()+./_-]{6,}")
 _LOOSE_CARD = re.compile(
     r"(?<![0-9])[0-9]{4}(?:(?:[ ._/-]{1,3}[0-9]{4}){2}[ ._/-]{1,3}[0-9]{1,7}|[ ._/-]{1,3}[0-9]{6}[ ._/-]{1,3}[0-9]{5})(?![0-9])"
@@ -93,8 +95,9 @@ _LOOSE_PHONE = re.compile(
 
 
 def loose_candidates(text: str) -> Iterator[Span]:
-    if _LOOSE_MARK.search(text):
+    if _EMAIL_PART.search(text):
         yield from ((0, *m.span()) for m in _LOOSE_EMAIL.finditer(text))
+    if _IP_PART.search(text):
         yield from ((1, *m.span()) for m in _LOOSE_IP.finditer(text))
     for run in _LOOSE_NUMBERS.finditer(text):
         yield from ((2, *m.span()) for m in _LOOSE_CARD.finditer(text, *run.span()))
@@ -145,7 +148,7 @@ _PERSONAL = (
 )
 _ORDINARY = (
     ("~ @ ~. Then", "# @ ~. Next", "~ @ #.##", "~ @ ##.## each", "~ at ~ dot ~", "~ @ ~ . ~"),
-    ("#[.]#[.]#[.]#", "1[.]0[.]0[.]#", "# . # . # . #", "#. #. #. #", "##. ##. ##. ##", "3##. 4##. 5##. 6##", "#:##::##", "##::##"),
+    ("#[.]#[.]#[.]#", "1[.]0[.]0[.]#", "# . # . # . #", "#. #. #. #", "##. ##. ##. ##", "3##. 4##. 5##. 6##", "3##.1##.#.##", "#.#.#.4##", "##.5##.3##.1##", "#.##.#.26#", "#:##::##", "##::##"),
     ("20##-####-####-####", "####-####-####-!", "0000 #### 0000 ####", "####.####.####.###!", "####/####/####/###!", "20## 20## 20## 20##",
      "19## 19## 20## 20##", "####_####_####_###!", "####  ####  ####  ###!", "20##/20##/20##/20##"),
     ("20##-##-##", "##.##.20##", "##-##-19##", "## ## ##", "###-#-####-####-#", "19##-20##", "##.###.###", "### ###",

@@ -97,7 +97,7 @@ def test_unusual_formats_are_told_from_ordinary_numbers():
     # Made-up contact data and reserved or dummy numbers, in formats that strict patterns miss.
     personal = ["eva at mail dot org", "eva.k@mail [dot] com", "192 . 168 . 1 . 20", "2001:db8::8a2e:370:7334", "4111/1111/1111/1111",
                 "3782.822463.10005", "1-800-555-0199", "00 44 20 7946 0958", "030/901820"]
-    ordinary = ["17.05.2024", "100 200 300", "1.234.567", "10:20:30:40", "ISBN 978-3-16-148410-0", "1914-1918", "we look at every dot on", "15 @ 3.50"]
+    ordinary = ["17.05.2024", "100 200 300", "1.234.567", "10:20:30:40", "ISBN 978-3-16-148410-0", "1914-1918", "we look at every dot on", "15 @ 3.50", "1.2.3.265", "400.12.3.1"]
     detector = personal_data.fit_detector()
     for text in personal + ordinary:
         whole = f"and so {text} is here"
@@ -106,6 +106,16 @@ def test_unusual_formats_are_told_from_ordinary_numbers():
         assert found == ([text] if text in personal else []), text
 
 
+@pytest.mark.parametrize(("kind", "body"), [
+    # Made-up addresses.
+    ("email", "anna@mail .com"), ("email", "anna@mail. com"), ("email", "anna at maildot.com"), ("ip", "10 .0 .0 .1"), ("ip", "10. 0. 0. 1"),
+    ("ip", "1.2.3.256"), ("ip", "2001:db8::1"),
+])
+def test_loose_addresses_are_candidates_without_other_marks(kind, body):
+    text = f"so {body}, yes"
+    assert (personal_data.KINDS.index(kind), 3, 3 + len(body)) in personal_data.loose_candidates(text)
+
+
 @pytest.mark.skipif(not os.path.exists(RANKS), reason="needs the rank files in TOKENIZER_DIR")
 def test_encoding_equals_tiktoken_and_decodes_back(odd_docs, no_docs):
     pairs = byte_pairs.load_ranks(RANKS)
