@@ -20,6 +20,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 from typing import Self
 
 import pyarrow as pa
@@ -38,6 +39,9 @@ SETTLE_BYTES = 4096
 """Bounds of the compiled transducer and the word cache in each worker, which start anew when full,
 and the bytes of one piece after which certain tokens are emitted."""
 
+DECODED_TOKENS = 4096
+"""Tokens decoded at a time for a digest."""
+
 
 class TokenTable:
     """Token bytes and merge ranks of one vocabulary; enough for decoding."""
@@ -55,18 +59,26 @@ class TokenTable:
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
+    def decode_stream(self, ids: Iterable[int], step: int = 1) -> Iterator[str]:
         """Text as soon as it is complete: bytes of a character split over tokens wait for the rest.
 
-        Bytes that are no UTF-8 become the replacement character.
+        ``step`` tokens are read at a time. Bytes that are no UTF-8 become the
+        replacement character.
         """
         machine = codecs.getincrementaldecoder("utf-8")("replace")
-        for token in ids:
-            if text := machine.decode(self.tokens[token]):
+        for some in batched(ids, step):
+            if text := machine.decode(self.decode(some)):
                 yield text
         if text := machine.decode(b"", final=True):
             yield text
 
+    def decoded_sha256(self, ids: Iterable[int]) -> str:
+        """Digest of the text that the ids stand for, which is never held as a whole."""
+        digest = hashlib.sha256()
+        for text in self.decode_stream(ids, DECODED_TOKENS):
+            digest.update(text.encode("utf-8"))
+        return digest.hexdigest()
+
 
 class _Words(dict):
     """Pieces seen before and their token ids as bytes; a new piece goes through the transducer."""
@@ -284,7 +296,7 @@ def encode_documents(docs: DataFrame, rank_file: str, verify: bool = False) -> D
     """``doc_id, ids``: the token ids of every text as little-endian unsigned 32-bit integers.
 
     ``verify`` also decodes the ids and adds ``decoded_sha256``, the digest of the
-    bytes they stand for. A null or empty text gives no ids. ``rank_file`` must
+    text they stand for. A null or empty text gives no ids. ``rank_file`` must
     exist on every worker.
     """
 
@@ -295,7 +307,7 @@ def encode_documents(docs: DataFrame, rank_file: str, verify: bool = False) -> D
                 ids = [pairs.encode(text or "") for text in part.column(1).to_pylist()]
                 columns = {"doc_id": part.column(0), "ids": pa.array([each.tobytes() for each in ids], pa.binary())}
                 if verify:
-                    columns["decoded_sha256"] = pa.array([hashlib.sha256(pairs.decode(each)).hexdigest() for each in ids], pa.string())
+                    columns["decoded_sha256"] = pa.array([pairs.decoded_sha256(each) for each in ids], pa.string())
                 yield pa.RecordBatch.from_pydict(columns)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -128,6 +128,17 @@ def test_encoding_equals_tiktoken_and_decodes_back(odd_docs, no_docs):
     assert byte_pairs.encode_documents(no_docs, RANKS).count() == 0
 
 
+def test_digest_is_fed_by_the_streaming_decoder(monkeypatch):
+    table = byte_pairs.TokenTable({bytes([byte]): byte for byte in range(256)})
+    text = "é漢字🙂 ab" * 3
+    for step in (1, 2, 3, 5, 100):
+        monkeypatch.setattr(byte_pairs, "DECODED_TOKENS", step)
+        assert "".join(table.decode_stream(text.encode(), step)) == text
+        assert table.decoded_sha256(text.encode()) == hashlib.sha256(text.encode()).hexdigest()
+    # A cut character at the end becomes the replacement character.
+    assert table.decoded_sha256("aé".encode()[:-1]) == hashlib.sha256("a\ufffd".encode()).hexdigest()
+
+
 def test_packing_is_lossless_and_tight(spark):
     rng = np.random.default_rng(3)
     sizes = [0, 64, 65, 200, *rng.integers(1, 90, 300)]
