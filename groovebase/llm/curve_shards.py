@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from groovebase.llm.tables import written
+
 BITS = 4
 """Each column is cut into ``2 ** BITS`` ranges that hold about equally many rows."""
 
@@ -63,9 +65,27 @@ def curve_index(ranges: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(corners, start, step, lambda at: at["place"])
 
 
-def ordered_code(column: str) -> Column:
-    """A number that orders texts by their first six bytes; null comes first."""
-    return F.coalesce(F.conv(F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double"), F.lit(-1.0))
+def text_ranges(docs: DataFrame, columns: tuple[str, ...]) -> dict[str, list[str]]:
+    """For each text column, the values at which a new range begins; null lies before all of them.
+
+    Rows are counted by value, and the counts are summed up in the order of the
+    whole values: within sorted pieces, then over the few pieces.
+    """
+    pairs = F.array(*(F.struct(F.lit(c).alias("dim"), F.col(c).cast("string").alias("value")) for c in columns))
+    counts = docs.select(F.explode(pairs).alias("pair")).groupBy("pair.dim", "pair.value").agg(F.count(F.lit(1)).alias("rows"))
+    counts = written(counts.orderBy("dim", "value").withColumn("piece", F.spark_partition_id()), "curve-values")
+    pieces = counts.groupBy("dim", "piece").agg(F.sum("rows").alias("piece_rows")).select(
+        "dim", "piece",
+        (F.sum("piece_rows").over(Window.partitionBy("dim").orderBy("piece")) - F.col("piece_rows")).alias("piece_first"),
+        F.sum("piece_rows").over(Window.partitionBy("dim")).alias("total"),
+    )
+    before = F.sum("rows").over(Window.partitionBy("dim", "piece").orderBy("value")) - F.col("rows")
+    placed = counts.withColumn("before", before).join(F.broadcast(pieces), ["dim", "piece"])
+    numbered = placed.withColumn("range", F.expr(f"(piece_first + before) * {1 << BITS} div total")).where("range > 0")
+    starts: dict[str, list[str]] = {c: [] for c in columns}
+    for row in numbered.groupBy("dim", "range").agg(F.min("value").alias("start")).collect():
+        starts[row.dim].append(row.start)
+    return starts
 
 
 def curve_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
@@ -80,19 +100,18 @@ def curve_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"),
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        ordered_code("lang").alias("lang"),
-        ordered_code("source").alias("source"),
+        F.col("lang").cast("string").alias("lang"),
+        F.col("source").cast("string").alias("source"),
     )
-    dims = ("lang", "source", "size")
+    starts = text_ranges(docs, ("lang", "source"))
     shares = [k / (1 << BITS) for k in range(1, 1 << BITS)]
-    cuts = rows.agg(*(F.percentile_approx(d, shares, 10_000).alias(d) for d in dims)).first()
-
-    def range_number(dim: str) -> Column:
-        return sum(((F.col(dim) > cut).cast("int") for cut in sorted(set(cuts[dim] or ()))), F.lit(0))
+    cuts = rows.agg(F.percentile_approx("size", shares, 10_000)).first()[0]
+    ranges = [sum(((F.col(c) >= start).cast("int") for start in starts[c]), F.lit(0)) for c in ("lang", "source")]
+    ranges.append(sum(((F.col("size") > cut).cast("int") for cut in set(cuts or ())), F.lit(0)))
 
     placed = rows.select(
         "doc_id", "size", "text_crc32",
-        curve_index([range_number(d) for d in dims]).alias("curve"),
+        curve_index([F.coalesce(r, F.lit(0)) for r in ranges]).alias("curve"),
         F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"),
     )
     counts = placed.groupBy("curve", "salt").agg(F.count(F.lit(1)).alias("rows"))

@@ -173,6 +173,16 @@ def test_shards_are_even_and_the_curve_is_continuous(odd_docs, no_docs):
     assert all(abs(place[k][0] - place[k + 1][0]) + abs(place[k][1] - place[k + 1][1]) == 1 for k in range(63))
 
 
+def test_sources_with_a_common_beginning_get_ranges_of_their_own(spark):
+    # Made-up addresses.
+    rows = [(k, "same text", "en", f"https://host.example/{k % 32:02d}") for k in range(320)]
+    docs = spark.createDataFrame([*rows, (999, "same text", None, None)], "doc_id long, text string, lang string, source string")
+    places = {}
+    for row in curve_shards.curve_shards(docs).where("doc_id < 999").collect():
+        places.setdefault(row.curve, set()).add(row.doc_id % 32)
+    assert len(places) == 16 and all(max(own) - min(own) < 3 for own in places.values())
+
+
 def test_languages_are_told_apart(spark, odd_docs, no_docs):
     words = {"a": "the and that with from have this", "b": "der und nicht mit von haben diese", "c": "que los para con una este pero"}
     rng = np.random.default_rng(2)
