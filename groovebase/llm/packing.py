@@ -86,7 +86,9 @@ def pack_pieces(pieces: list[Piece], length: int) -> list[list[Piece]]:
     return rows
 
 
-def pack_tokens(encoded: DataFrame, length: int = 2048, pad_id: int = 50256, window_tokens: int = 8_000_000) -> DataFrame:
+def pack_tokens(
+    encoded: DataFrame, length: int = 2048, pad_id: int = 50256, window_tokens: int = 8_000_000, vocabulary: int = 1 << 16
+) -> DataFrame:
     """One row per packed sequence from ``doc_id`` and ``ids`` (unsigned 32-bit, little-endian).
 
     * ``part``, ``row``: the input partition and the row's number in it
@@ -96,11 +98,12 @@ def pack_tokens(encoded: DataFrame, length: int = 2048, pad_id: int = 50256, win
     * ``doc_ids``, ``doc_offsets``: the document and the offset in it that each segment comes from
 
     ``ids`` and ``positions`` are little-endian integers of 16 bits where
-    ``pad_id`` and ``length`` allow it, else of 32 bits. Each partition packs on
+    ``vocabulary`` (the number of token ids), ``pad_id`` and ``length`` allow it,
+    else of 32 bits; an id that doesn't fit is an error. Each partition packs on
     its own, ``window_tokens`` at a time, so that no shuffle is needed and memory
     is bounded. Documents without tokens take no room.
     """
-    kind = np.dtype("<u2" if max(pad_id, length) < 1 << 16 else "<u4")
+    kind = np.dtype("<u2" if max(vocabulary - 1, pad_id, length) < 1 << 16 else "<u4")
 
     def rows_of(rows: list[list[Piece]], part: int, first: int) -> Iterator[pa.RecordBatch]:
         for at in range(0, len(rows), 1024):
@@ -131,6 +134,8 @@ def pack_tokens(encoded: DataFrame, length: int = 2048, pad_id: int = 50256, win
         for batch in batches:
             for doc, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 tokens = np.frombuffer(data or b"", dtype="<u4")
+                if len(tokens) and tokens.max() > np.iinfo(kind).max:
+                    raise ValueError(f"token id {tokens.max()} of document {doc} lies outside the vocabulary of {vocabulary}")
                 waiting += [(doc, at, tokens[at : at + length].astype(kind)) for at in range(0, len(tokens), length)]
                 held += len(tokens)
                 if held >= window_tokens:

@@ -155,6 +155,15 @@ def test_packing_is_lossless_and_tight(spark):
     assert len(rows) <= 1.1 * sum(sizes) / 64 + 1
 
 
+def test_large_token_ids_are_kept_or_refused(spark):
+    ids = np.array([5, 70_000, 99_999], dtype="<u4")
+    encoded = spark.createDataFrame([(1, bytearray(ids.tobytes()))], "doc_id long, ids binary")
+    row = packing.pack_tokens(encoded, length=4, vocabulary=100_000).where("size(doc_ids) > 0").first()
+    assert np.frombuffer(bytes(row.ids), "<u4").tolist() == [*ids, 50256]
+    with pytest.raises(Exception, match="outside the vocabulary"):
+        packing.pack_tokens(encoded, length=4).collect()
+
+
 def test_shards_are_even_and_the_curve_is_continuous(odd_docs, no_docs):
     rows = curve_shards.curve_shards(odd_docs, 4).collect()
     counts = Counter(row.shard for row in rows)
