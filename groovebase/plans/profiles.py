@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groovebase.functions.text import decade_truncated, genre_tokens
+from groovebase.functions.text import FIELD_SEP, decade_truncated, genre_tokens, split_exact, strict_int
+from groovebase.operators.common import evaluate_once
 from groovebase.operators.ranking import top_k_per_group
-from groovebase.plans.sql_common import RELEASES_CTE, with_ctes
+from groovebase.plans.sql_common import RELEASES_CTE, strict_int_sql, with_ctes
 from groovebase.sources.lines import CatalogueTables
-from groovebase.sources.releases import accepted_releases, classify_release_lines
+from groovebase.sources.releases import FIELD_COUNT, RELEASE_FIELDS, accepted_releases, classify_release_lines, release_core
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,3 +224,38 @@ RELEASE_STATUS_SUMMARY_SQL = with_ctes(
     body="SELECT status, decade, count(*) AS lines, count(DISTINCT id) AS releases, count(DISTINCT label_id) AS labels"
     " FROM accepted GROUP BY status, decade",
 )
+
+
+def release_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the twelve fields: empty values, integers, distinct values, lengths and the most frequent value.
+
+    Covers every line with twelve fields, whatever they hold. Lines are counted by
+    field and value before anything else, so each different value is looked at
+    once. Of equally frequent values the largest is named.
+    """
+    lines = CatalogueTables(spark, data_dir).release_lines.select(split_exact(release_core(), FIELD_SEP).alias("fields"))
+    values = evaluate_once(lines).where(F.size("fields") == FIELD_COUNT).select(F.posexplode("fields").alias("position", "value"))
+    counted = values.groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    lines_where = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    return counted.groupBy("position").agg(
+        F.element_at(F.array(*map(F.lit, RELEASE_FIELDS)), F.col("position") + 1).alias("name"),
+        lines_where(F.col("value") == "").alias("empty"),
+        lines_where(strict_int("value").isNotNull()).alias("integers"),
+        F.count(F.lit(1)).alias("distinct_values"),
+        F.min(F.length("value")).alias("shortest"),
+        F.max(F.length("value")).alias("longest"),
+        F.max(F.struct("n", "value")).alias("top"),
+    ).select("position", "name", "empty", "integers", "distinct_values", "shortest", "longest", F.col("top.value").alias("top_value"), F.col("top.n").alias("top_lines"))
+
+
+RELEASE_FIELD_PROFILE_SQL = with_ctes(
+    RELEASES_CTE,
+    f"""v AS (SELECT unnest(range(12)) AS position, unnest({RELEASE_FIELDS}) AS name, unnest(f) AS value
+          FROM rl_split WHERE len(f) = 12)""",
+    "c AS (SELECT position, name, value, count(*) AS n FROM v GROUP BY ALL)",
+    f"""p AS (SELECT CAST(position AS INTEGER) AS position, name, count(*) FILTER (WHERE value = '') AS empty,
+               count({strict_int_sql('value')}) AS integers, count(DISTINCT value) AS distinct_values,
+               CAST(min(length(value)) AS INTEGER) AS shortest, CAST(max(length(value)) AS INTEGER) AS longest FROM v GROUP BY ALL)""",
+    body="SELECT p.*, t.value AS top_value, t.n AS top_lines FROM p"
+    " JOIN (SELECT position, value, n FROM c QUALIFY row_number() OVER (PARTITION BY position ORDER BY n DESC, value DESC) = 1) t USING (position)",
+)

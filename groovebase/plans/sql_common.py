@@ -14,7 +14,7 @@ from groovebase.functions.text import UNICODE_DIGIT_VALUES, UNICODE_DIGITS
 CTRL_SQL = "(" + " || ".join(f"chr({i})" for i in range(33)) + ")"
 
 
-def _strict_int(expr: str, unicode_digits: bool = True, dtype: str = "INTEGER") -> str:
+def strict_int_sql(expr: str, unicode_digits: bool = True, dtype: str = "INTEGER") -> str:
     s = f"translate({expr}, '{UNICODE_DIGITS}', '{UNICODE_DIGIT_VALUES}')" if unicode_digits else expr
     return f"(CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS {dtype}) END)"
 
@@ -27,9 +27,9 @@ rl_split AS (
 ),
 rl_typed AS (
   SELECT *,
-         {_strict_int('f[5]')} AS artist_id,
-         {_strict_int('f[7]')} AS label_id,
-         {_strict_int('f[12]')} AS release_date
+         {strict_int_sql('f[5]')} AS artist_id,
+         {strict_int_sql('f[7]')} AS label_id,
+         {strict_int_sql('f[12]')} AS release_date
   FROM rl_split
 ),
 rl_classified AS (
@@ -57,7 +57,7 @@ lb_split AS (
 ),
 labels_parsed AS (
   SELECT path, byte_pos,
-         {_strict_int('f[1]', unicode_digits=False)} AS label_id,
+         {strict_int_sql('f[1]', unicode_digits=False)} AS label_id,
          CASE WHEN len(f) < 2 OR f[2] = '\\N' THEN NULL ELSE f[2] END AS label_name
   FROM lb_split
 ),
@@ -77,11 +77,11 @@ ru_nulled AS (
 ),
 rollup_parsed AS (
   SELECT path, byte_pos,
-         {_strict_int('g[1]', unicode_digits=False)} AS label_id,
-         {_strict_int('g[2]', unicode_digits=False)} AS artist_id,
+         {strict_int_sql('g[1]', unicode_digits=False)} AS label_id,
+         {strict_int_sql('g[2]', unicode_digits=False)} AS artist_id,
          g[3] AS artist_name,
-         {_strict_int('g[4]', unicode_digits=False)} AS decade,
-         {_strict_int('g[5]', unicode_digits=False)} AS albums_count,
+         {strict_int_sql('g[4]', unicode_digits=False)} AS decade,
+         {strict_int_sql('g[5]', unicode_digits=False)} AS albums_count,
          g[6] AS genres_list
   FROM ru_nulled
 )"""

@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import duck_rows, duckdb_connection, sf_dir, spark_rows
-from groovebase.plans import audits, catalogue, identity, ingest, profiles, reports, rollups, sketches
+from groovebase.plans import audits, catalogue, identity, ingest, names, overviews, profiles, reports, rollups, sketches, timelines
 
 CASES = [
     (rollups.artist_decade_rollup, rollups.ARTIST_DECADE_ROLLUP_SQL),
@@ -60,6 +60,10 @@ CASES = [
     (catalogue.label_roster_changes, catalogue.LABEL_ROSTER_CHANGES_SQL),
     (catalogue.reissued_titles, catalogue.REISSUED_TITLES_SQL),
     (catalogue.genre_pairs, catalogue.GENRE_PAIRS_SQL),
+    (overviews.catalogue_subtotals, overviews.CATALOGUE_SUBTOTALS_SQL),
+    (profiles.release_field_profile, profiles.RELEASE_FIELD_PROFILE_SQL),
+    (timelines.label_active_spells, timelines.LABEL_ACTIVE_SPELLS_SQL),
+    (names.artist_name_history, names.ARTIST_NAME_HISTORY_SQL),
 ]
 
 
@@ -86,6 +90,10 @@ ODD_CASES = [
     (ingest.reject_release_lines, ingest.REJECT_RELEASE_LINES_SQL),
     (rollups.merge_rollups, rollups.MERGE_ROLLUPS_SQL),
     (reports.label_name_conflicts, reports.LABEL_NAME_CONFLICTS_SQL),
+    (overviews.catalogue_subtotals, overviews.CATALOGUE_SUBTOTALS_SQL),
+    (profiles.release_field_profile, profiles.RELEASE_FIELD_PROFILE_SQL),
+    (timelines.label_active_spells, timelines.LABEL_ACTIVE_SPELLS_SQL),
+    (names.artist_name_history, names.ARTIST_NAME_HISTORY_SQL),
 ]
 
 

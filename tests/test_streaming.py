@@ -88,3 +88,33 @@ def test_merged_rollups_cover_every_batch_once(spark, scratch):
     assert [(r.albums_count, r.genres) for r in read_current_rollup(spark, scratch).collect()] == [(22, ["Pop", "Rock"])]
     assert read_accepted(spark, scratch).count() == 22
     assert [r.albums_count for r in read_current_rollup(spark, scratch, up_to=3).collect()] == [8]
+
+
+def test_silences_are_reported_when_they_are_due(spark, scratch):
+    import datetime as dt
+
+    from groovebase.streaming.deliveries import read_gaps, start_gap_watch
+
+    day = lambda n: dt.datetime(2026, 10, 1, 8, 30, 0, 123456) + dt.timedelta(days=n)
+    of_label = lambda label: f"{label}|{label}|A|t|10|Ann|{label}|LP|Rock|s|UK|1971".replace("|", "\x01")
+    # Day of landing and labels delivered; label 0 stands for a rejected line.
+    files = [(0, [1, 2, 3]), (5, [1]), (14, [2]), (15, [0]), (20, [1, 3]), (20, [4]), (40, [0])]
+    expected = [
+        {}, {}, {}, {(3, day(0)): None}, {(3, day(0)): day(20), (1, day(5)): day(20)}, {(3, day(0)): day(20), (1, day(5)): day(20)},
+        {(3, day(0)): day(20), (1, day(5)): day(20), (2, day(14)): None, (1, day(20)): None, (3, day(20)): None, (4, day(20)): None},
+    ]
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    for i, (landed, labels) in enumerate(files):
+        lines = [of_label(label) if label else "junk" for label in labels]
+        line_table(spark, lines, path=f"p{i}", arrived=day(landed)).coalesce(1).write.parquet(f"{scratch}/stage-{i}")
+        part = [f for f in os.listdir(f"{scratch}/stage-{i}") if f.endswith(".parquet")][0]
+        os.rename(f"{scratch}/stage-{i}/{part}", f"{landing}/{i:04d}.parquet")
+        for _ in range(2 if i == 4 else 1):  # a restart without new files changes nothing
+            query = start_gap_watch(spark, landing, out, ckpt)
+            query.awaitTermination()
+            assert query.exception() is None
+        assert {(r.label_id, r.silent_since): r.resumed for r in read_gaps(spark, out).collect()} == expected[i], i
+    at_once = start_gap_watch(spark, landing, f"{out}-2", f"{ckpt}-2")
+    at_once.awaitTermination()
+    assert spark_rows(read_gaps(spark, f"{out}-2")) == spark_rows(read_gaps(spark, out))
