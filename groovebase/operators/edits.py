@@ -13,22 +13,35 @@ beginnings alone put no short texts side by side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from groovebase.session import stored
+
 MOST_EDITS = 2
 
 LONG_TEXT = 32
 """Characters up to which a text is listed by deletions; at this length it has about 500 entries."""
 
 
-def _shortened(text: str) -> Column:
-    """Hashes of a text without none, one or two of its characters."""
-    once = f"transform(sequence(1, length({text})), i -> struct(i, overlay({text} PLACING '' FROM i FOR 1) AS rest))"
-    # The second character goes from behind the first, so that each two are taken once.
-    twice = f"""flatten(transform({once}, d -> transform(
-        if(d.i < length({text}), sequence(d.i, length({text}) - 1), array()), j -> xxhash64(overlay(d.rest PLACING '' FROM j FOR 1)))))"""
-    return F.expr(f"array_distinct(concat(array(xxhash64({text})), transform({once}, d -> xxhash64(d.rest)), {twice}))")
+def _without_one(texts: DataFrame, start: str) -> DataFrame:
+    """``t, place, rest`` from ``t, text``: the text whole (at place 0) and without each one of its characters from ``start`` on.
+
+    Of equal neighbours only the first is taken out, as each leaves the same rest.
+    """
+    places = F.expr(f"concat(array(0), if({start} <= length(text), sequence({start}, length(text)), array()))")
+    cut = texts.select("t", "text", F.explode(places).alias("place")).where("place < 2 OR substring(text, place, 1) != substring(text, place - 1, 1)")
+    return cut.select("t", "place", F.expr("if(place = 0, text, concat(substring(text, 1, place - 1), substring(text, place + 1)))").alias("rest"))
+
+
+def _shared_rests(texts: DataFrame) -> DataFrame:
+    """``t, key`` for every rest of a text ``t`` without up to two of its characters, if another text has the same."""
+    once = _without_one(texts.select("t", F.col("t").alias("text")), "1")
+    # The second character is taken from behind the first, so that each two go once.
+    twice = _without_one(once.where("place > 0").withColumnsRenamed({"rest": "text", "place": "first"}).select("t", "text", "first"), "first")
+    rests = once.where("place = 0").unionAll(twice).select("t", F.xxhash64("rest").alias("key"))
+    group = Window.partitionBy("key")
+    return rests.withColumn("shared", F.min("t").over(group) != F.max("t").over(group)).where("shared").select("t", "key").distinct()
 
 
 def _pieces(text: str, length: str, shifts: str) -> str:
@@ -45,8 +58,11 @@ def close_pairs(texts: DataFrame, text: str) -> DataFrame:
     replacements of single characters. No pair is missing. Null and empty texts
     take no part.
     """
-    known = texts.select(F.col(text).alias("t")).where("t != ''")
-    listed = known.where(F.length("t") <= LONG_TEXT).select("t", F.explode(_shortened("t")).alias("key"))
+    # Every text becomes hundreds of rows, so even few texts are spread over all tasks.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = texts.select(F.col(text).alias("t")).where("t != ''").repartition(parts, "t")
+    # Most rests belong to one text alone. The others are few and written, as they are joined with themselves.
+    listed = stored(_shared_rests(known.where(F.length("t") <= LONG_TEXT)), "shared-rests")
     # A pair with one long text belongs here, so texts just below the limit are listed both ways.
     long = known.where(F.length("t") > LONG_TEXT - MOST_EDITS)
     pieces = long.select("t", F.explode(F.expr(_pieces("t", "length(t)", "array(0)"))).alias("key"))
