@@ -46,13 +46,14 @@ def current_releases(lines: DataFrame) -> DataFrame:
 def release_catalogue(spark: SparkSession, data_dir: str, table: str = "release_catalogue") -> DataFrame:
     """The current catalogue, one row per release, written as ``table``, which then no longer names the earlier one.
 
-    Its files go to a new folder under the session's checkpoint folder.
+    Its files go to a new folder under the session's checkpoint folder. The table
+    is switched to them once they are complete, so a failed run leaves it as it was.
     """
     catalogue = current_releases(CatalogueTables(spark, data_dir).release_lines)
     path = work_folder(spark, "release-catalogue")
+    catalogue.write.parquet(path)
     forget_table(spark, table)
-    catalogue.write.format("parquet").option("path", path).saveAsTable(table)
-    return spark.table(table)
+    return spark.catalog.createTable(table, path=path, source="parquet", schema=catalogue.schema)
 
 
 RELEASE_CATALOGUE_SQL = with_ctes(

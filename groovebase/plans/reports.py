@@ -17,6 +17,9 @@ from groovebase.operators import report as report_ops
 from groovebase.operators.ranking import rank_by_value, top_k_per_group
 from groovebase.operators.rollup import rollup_artist_decades
 from groovebase.plans.sql_common import LABELS_CTE, RELEASES_CTE, ROLLUPS_CTE, with_ctes
+from groovebase.runs import new_run
+from groovebase.session import work_folder
+from groovebase.sinks.text import read_report_json, write_report_json
 from groovebase.sources.labels import dropped_label_lines, parse_label_lines
 from groovebase.sources.lines import CatalogueTables
 from groovebase.sources.releases import accepted_releases
@@ -271,6 +274,16 @@ def top_labels_over_merged_rollup(spark: SparkSession, data_dir: str) -> DataFra
     return ranked.select(*report_ops.REPORT_COLUMNS)
 
 
+def write_report_over_merged_rollup(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The report over stored and new releases together, written as one ordered JSON Lines file and read back.
+
+    The file goes to a new run below ``report_dir``, by default a new folder under the session's checkpoint folder.
+    """
+    report = new_run(report_dir or work_folder(spark, "merged-report"))
+    write_report_json(top_labels_over_merged_rollup(spark, data_dir), report)
+    return read_report_json(spark, report)
+
+
 _STORED_RANKED = """ranked AS (SELECT t.*, row_number() OVER (PARTITION BY decade ORDER BY releases_count DESC NULLS LAST,
                                                             has_genres DESC, label_id) AS rn FROM totals t)"""
 

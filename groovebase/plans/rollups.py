@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from groovebase.operators import rollup as rollup_ops
 from groovebase.operators.ranking import rows_at_max
 from groovebase.plans.sql_common import RELEASES_CTE, ROLLUPS_CTE, with_ctes
-from groovebase.session import work_folder
-from groovebase.sinks.rollup_store import RollupStore
-from groovebase.sinks.text import rollup_text_lines
+from groovebase.runs import new_run
+from groovebase.session import stored, work_folder
+from groovebase.sinks.rollup_store import add_release_files, add_rollup_text, read_rollup
+from groovebase.sinks.text import rollup_text_lines, write_rollup_text
 from groovebase.sources.lines import CatalogueTables
 from groovebase.sources.releases import GROUP_KEY, accepted_releases
 from groovebase.sources.rollups import parse_rollup_lines
@@ -96,6 +97,16 @@ FROM sums s LEFT JOIN sets t USING (label_id, artist_id, decade)""",
 )
 
 
+def write_merged_rollup(spark: SparkSession, data_dir: str, text_dir: str | None = None) -> DataFrame:
+    """Merge the stored rollups and write the result as rollup text, which later runs read like the parts it came from.
+
+    The text goes to a new run below ``text_dir``, by default a new folder under the session's checkpoint folder.
+    """
+    merged = stored(merge_rollups(spark, data_dir), "merged-rollup")
+    write_rollup_text(merged, new_run(text_dir or work_folder(spark, "merged-rollup-text")))
+    return merged
+
+
 def stored_rollup_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys found on two or more stored rollup lines, which readers must merge."""
     parsed = parse_stored_rollups(spark, data_dir).where(
@@ -119,22 +130,21 @@ GROUP BY ALL HAVING count(*) >= 2""",
 def incremental_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rollup with the release files added: counts raised, genres united, new keys inserted.
 
-    Runs through a ``RollupStore`` in a new folder under the session's checkpoint
-    folder: version 1 is the stored rollup text merged, version 2 adds the
-    release files in one commit, and the committed version is returned.
+    Runs through a rollup store in a new folder under the session's checkpoint
+    folder: first the stored rollup text, then the release files, each in one write.
     """
     tables = CatalogueTables(spark, data_dir)
-    store = RollupStore(spark, work_folder(spark, "rollup-store"))
-    store.seed(tables.rollup_lines)
-    store.upsert(tables.release_lines)
-    return store.read()
+    store = work_folder(spark, "rollup-store")
+    add_rollup_text(tables.rollup_lines, store)
+    add_release_files(tables.release_lines, store)
+    return read_rollup(spark, store)
 
 
 def upsert_in_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same upsert as one plan, without a store (for pipelines that write elsewhere)."""
     tables = CatalogueTables(spark, data_dir)
-    stored = parse_rollup_lines(tables.rollup_lines)
-    return rollup_ops.upsert_rollup(stored, accepted_releases(tables.release_lines, positions=False))
+    before = parse_rollup_lines(tables.rollup_lines)
+    return rollup_ops.upsert_rollup(before, accepted_releases(tables.release_lines, positions=False))
 
 
 INCREMENTAL_ROLLUP_UPSERT_SQL = with_ctes(

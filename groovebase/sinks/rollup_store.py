@@ -1,100 +1,54 @@
-"""A stored rollup that new release files are upserted into, one commit per run.
+"""A stored rollup that new release files are merged into.
 
-Layout under the store's root folder:
-
-* ``v=<n>-<run>/rollup``: the rollup of version ``n`` in Parquet, genres as arrays
-  (lossless: tab text would shift the fields of names holding a tab);
-* ``v=<n>-<run>/applied``: the release file paths already counted in version ``n``;
-* ``_commits/<n>``: names the folder of version ``n``; the current version is the highest one.
-
-An upsert reads the current version, leaves out release lines of files it has
-already applied, merges the rest in (counts added, genres united, new keys
-inserted, untouched keys kept), writes version ``n + 1`` and then creates the
-marker ``n + 1`` by renaming a file written next to it. That rename is the
-single commit: a run that fails before it leaves version ``n`` current (its
-half-written folder is never read), two runs that start from the same version
-write to folders of their own and only one commits, and applying the same release files again
-adds nothing.
+Each change is one job with one write: the merged rollup and the paths of the
+release files it counts go to a new run folder together, and the run counts once
+it is complete (see ``groovebase.runs``). A run that fails leaves the earlier one in
+place, and files that are already counted are left out, so applying them again
+adds nothing. Make one change at a time; of two at once, only the later would count.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groovebase.operators.rollup import ROLLUP_COLUMNS, merge_rollups, merge_stored_rollups, rollup_artist_decades
-from groovebase.sinks.text import write_rollup_text
+from groovebase.runs import complete_runs, new_run
 from groovebase.sources.releases import accepted_releases
 from groovebase.sources.rollups import parse_rollup_lines
 
-_COMMITS = "_commits"
 ROLLUP_SCHEMA = "label_id int, artist_id int, decade int, artist_name string, albums_count bigint, genres array<string>"
 
 
-class RollupStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _part(spark: SparkSession, store: str, part: str, schema: str) -> DataFrame:
+    runs = complete_runs(spark, store)
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, part string").parquet(runs[-1]).where(F.col("part") == part).drop("part")
 
-    def current_version(self) -> int:
-        commits = self._Path(f"{self.root}/{_COMMITS}")
-        if not self._fs.exists(commits):
-            return 0
-        names = [st.getPath().getName() for st in self._fs.listStatus(commits)]
-        return max((int(n) for n in names if n.isdigit()), default=0)
 
-    def _version_dir(self, version: int) -> str:
-        marker = self._fs.open(self._Path(f"{self.root}/{_COMMITS}/{version}"))
-        try:
-            return f"{self.root}/{bytes(marker.readAllBytes()).decode('ascii')}"
-        finally:
-            marker.close()
+def read_rollup(spark: SparkSession, store: str) -> DataFrame:
+    """The store's current rollup; empty before the first change."""
+    return _part(spark, store, "rollup", ROLLUP_SCHEMA).select(*ROLLUP_COLUMNS)
 
-    def read(self) -> DataFrame:
-        """The current rollup (rollup columns); empty before the first commit."""
-        version = self.current_version()
-        if version == 0:
-            return self.spark.createDataFrame([], ROLLUP_SCHEMA)
-        return self.spark.read.parquet(f"{self._version_dir(version)}/rollup").select(*ROLLUP_COLUMNS)
 
-    def applied_paths(self) -> DataFrame:
-        version = self.current_version()
-        if version == 0:
-            return self.spark.createDataFrame([], "path string")
-        return self.spark.read.parquet(f"{self._version_dir(version)}/applied")
+def _replace(rollup: DataFrame, counted: DataFrame, store: str) -> None:
+    both = rollup.withColumn("part", F.lit("rollup")).unionByName(counted.withColumn("part", F.lit("counted")), allowMissingColumns=True)
+    both.write.partitionBy("part").parquet(new_run(store))
 
-    def seed(self, stored_rollup_lines: DataFrame) -> int:
-        """Start the store from existing rollup text lines (earlier runs' output), merged."""
-        merged = merge_stored_rollups(parse_rollup_lines(stored_rollup_lines))
-        return self._commit(merged, self.spark.createDataFrame([], "path string"))
 
-    def upsert(self, release_lines: DataFrame) -> int:
-        """Merge release lines of not yet applied files into the rollup; returns the new version."""
-        applied = self.applied_paths()
-        # Lines are rolled up per file first, so that only combined rows meet the list of applied files.
-        per_file = rollup_artist_decades(accepted_releases(release_lines), within=("path",))
-        merged = merge_rollups(self.read(), per_file.join(applied, "path", "left_anti"))
-        return self._commit(merged, applied.unionByName(release_lines.select("path")).distinct())
+def add_rollup_text(stored_rollup_lines: DataFrame, store: str) -> None:
+    """Merge rollup text of earlier runs into the store. It names no release files, so give it once."""
+    spark = stored_rollup_lines.sparkSession
+    merged = merge_rollups(read_rollup(spark, store), merge_stored_rollups(parse_rollup_lines(stored_rollup_lines)))
+    _replace(merged, _part(spark, store, "counted", "path string"), store)
 
-    def _commit(self, rollup: DataFrame, applied: DataFrame) -> int:
-        version = self.current_version() + 1
-        name = f"v={version:06d}-{uuid.uuid4().hex}"
-        target = f"{self.root}/{name}"
-        rollup.select(*ROLLUP_COLUMNS).write.parquet(f"{target}/rollup")
-        applied.write.parquet(f"{target}/applied")
-        pending = self._Path(f"{target}/_commit")
-        marker = self._fs.create(pending, False)
-        marker.writeBytes(name)
-        marker.close()
-        self._fs.mkdirs(self._Path(f"{self.root}/{_COMMITS}"))
-        if not self._fs.rename(pending, self._Path(f"{self.root}/{_COMMITS}/{version}")):
-            raise RuntimeError(f"version {version} of {self.root} was committed by another run")
-        return version
 
-    def export_text(self, path: str) -> None:
-        """Write the current rollup in the stored tab-text format to a new folder."""
-        write_rollup_text(self.read(), path)
+def add_release_files(release_lines: DataFrame, store: str) -> None:
+    """Merge release lines into the store: counts added, genres united, new keys inserted, other keys kept."""
+    spark = release_lines.sparkSession
+    counted = _part(spark, store, "counted", "path string")
+    # Lines are rolled up per file first, so that only combined rows meet the list of counted files.
+    per_file = rollup_artist_decades(accepted_releases(release_lines), within=("path",))
+    merged = merge_rollups(read_rollup(spark, store), per_file.join(counted, "path", "left_anti"))
+    _replace(merged, counted.unionByName(release_lines.select("path")).distinct(), store)

@@ -61,7 +61,7 @@ def rollup_text_lines(rollup: DataFrame) -> DataFrame:
     """The rollup as tab-separated text: label, artist, name, decade, count, genres joined by ';'.
 
     Values are written as they are (a tab inside a name is not escaped); nulls
-    are written as ``\\N``. Returns ``label_id, artist_id, decade, line``.
+    are written as ``\\N``, and so is a list without genres, as an empty text reads as one empty genre. Returns ``label_id, artist_id, decade, line``.
     """
     parts = [
         text_or_null_marker("label_id"),
@@ -69,7 +69,7 @@ def rollup_text_lines(rollup: DataFrame) -> DataFrame:
         text_or_null_marker("artist_name"),
         text_or_null_marker("decade"),
         text_or_null_marker("albums_count"),
-        text_or_null_marker(pack_genres("genres")),
+        text_or_null_marker(F.when(F.size("genres") > 0, pack_genres("genres"))),
     ]
     return rollup.select(*GROUP_KEY, F.concat_ws(TAB, *parts).alias("line"))
 

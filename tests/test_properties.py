@@ -50,19 +50,26 @@ def test_heavy_hitters_bounds(spark):
     assert all(counts[k] >= 0.009 * total and abs(v - counts[k]) <= 0.001 * total for k, v in got.items())
 
 
-def test_rollup_store_upserts_once(spark, scratch):
-    from groovebase.sinks.rollup_store import RollupStore
+def test_release_files_are_counted_once(spark, scratch):
+    from groovebase.sinks.rollup_store import add_release_files, add_rollup_text, read_rollup
 
     tables = CatalogueTables(spark, sf_dir("sf0.001"))
-    store = RollupStore(spark, f"{scratch}/store")
-    assert store.seed(tables.rollup_lines) == 1
-    seeded = store.read().agg(F.sum("albums_count")).collect()[0][0]
-    assert store.upsert(tables.release_lines) == 2
-    once = store.read()
+    store = f"{scratch}/store"
+    total = lambda: read_rollup(spark, store).agg(F.sum("albums_count")).first()[0]
+    assert read_rollup(spark, store).count() == 0
+    add_rollup_text(tables.rollup_lines, store)
+    before = total()
+    paths = sorted(row.path for row in tables.release_lines.select("path").distinct().collect())
     accepted = accepted_releases(tables.release_lines).count()
-    assert once.agg(F.sum("albums_count")).collect()[0][0] == seeded + accepted
-    assert store.upsert(tables.release_lines) == 3
-    assert spark_rows(store.read()) == spark_rows(once)
+    add_release_files(tables.release_lines.where(F.col("path") < paths[len(paths) // 2]), store)
+    assert before < total() < before + accepted
+    add_release_files(tables.release_lines, store)
+    once = spark_rows(read_rollup(spark, store))
+    assert total() == before + accepted
+    # A run that stopped while it wrote.
+    spark.createDataFrame([(1,)], "label_id int").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store}/written=99990101T000000000000-stopped/part=rollup")
+    add_release_files(tables.release_lines, store)
+    assert spark_rows(read_rollup(spark, store)) == once
 
 
 def test_hot_label_holding_a_third_of_the_lines(spark):

@@ -1,23 +1,30 @@
-"""Writers and the rollup store's commit rule, on rows made up for the tests."""
+"""Writers and what they write, read back."""
 
 import json
 import os
 
 import pytest
 
-from oracle import sf_dir
-from groovebase.sinks.rollup_store import RollupStore
+from pyspark.sql import functions as F
+
+from oracle import duck_rows, duckdb_connection, sf_dir, spark_rows
+from groovebase.operators.rollup import merge_stored_rollups
+from groovebase.plans import catalogue
+from groovebase.plans.reports import top_labels_over_merged_rollup, write_report_over_merged_rollup
+from groovebase.plans.rollups import MERGE_ROLLUPS_SQL, write_merged_rollup
+from groovebase.runs import latest_run
 from groovebase.sinks.text import check_output_path, write_label_text, write_report_json
-from groovebase.sources.lines import CatalogueTables
+from groovebase.sources.lines import read_lines
+from groovebase.sources.rollups import parse_rollup_lines
+
+
+def _read_text_file(folder, name):
+    with open(os.path.join(folder, name), encoding="utf-8", newline="\n") as fh:
+        return [x.rstrip("\n") for x in fh]
 
 
 def _read_text(folder):
-    lines = []
-    for name in sorted(os.listdir(folder)):
-        if name.startswith("part-"):
-            with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                lines += [x.rstrip("\n") for x in fh]
-    return lines
+    return [line for name in sorted(os.listdir(folder)) if name.startswith("part-") for line in _read_text_file(folder, name)]
 
 
 def test_label_text_marks_nulls(spark, scratch):
@@ -53,14 +60,36 @@ def test_output_guard_on_uris():
         check_output_path("hdfs://nn/in", ["hdfs://nn/in/releases"])
 
 
-def test_store_ignores_uncommitted_versions(spark, scratch):
-    tables = CatalogueTables(spark, sf_dir("sf0.001"))
-    store = RollupStore(spark, f"{scratch}/store")
-    store.seed(tables.rollup_lines)
-    # A run that stopped after writing part of version 2 but before its commit.
-    spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/store/v=000002/rollup")
-    assert store.current_version() == 1
-    before = store.read().count()
-    assert store.upsert(tables.release_lines) == 2
-    assert store.current_version() == 2 and store.read().count() >= before
-    assert set(store.read().columns) == {"label_id", "artist_id", "decade", "artist_name", "albums_count", "genres"}
+def test_merged_rollup_text_reads_back_as_the_rollup(spark, scratch):
+    folder = sf_dir("sf0.001")
+    merged = write_merged_rollup(spark, folder, f"{scratch}/rollup")
+    assert spark_rows(merged) == duck_rows(duckdb_connection(folder), MERGE_ROLLUPS_SQL, merged.columns)
+    # A name that holds a tab shifts the fields behind it, as in the text it came from.
+    safe = lambda rollup: spark_rows(rollup.where("coalesce(instr(artist_name, '\t'), 0) = 0"))
+    back = merge_stored_rollups(parse_rollup_lines(read_lines(spark, f"{scratch}/rollup")))
+    assert not safe(merged) - safe(back)
+    for name in os.listdir(latest_run(spark, f"{scratch}/rollup").removeprefix("file:")):
+        if name.startswith("part-"):
+            keys = [tuple(line.split("\t")[:2]) for line in _read_text_file(latest_run(spark, f"{scratch}/rollup").removeprefix("file:"), name)]
+            assert [tuple(map(int, key)) for key in keys] == sorted(tuple(map(int, key)) for key in keys)
+
+
+def test_report_over_stored_and_new_releases_is_one_ordered_file(spark, scratch):
+    report = write_report_over_merged_rollup(spark, sf_dir("sf0.001"), f"{scratch}/report")
+    assert spark_rows(report) == spark_rows(top_labels_over_merged_rollup(spark, sf_dir("sf0.001")))
+    lines = [json.loads(line) for line in _read_text(latest_run(spark, f"{scratch}/report").removeprefix("file:"))]
+    assert len(lines) == report.count()
+    order = [(-row["decade"], row["releases_count"]) for row in lines]
+    assert order == sorted(order)
+
+
+def test_a_failed_write_leaves_the_catalogue_table(spark, monkeypatch):
+    before = spark_rows(catalogue.release_catalogue(spark, sf_dir("sf0.001"), "kept_catalogue"))
+    broken = lambda lines: lines.select(F.raise_error(F.lit("stopped")).cast("string").alias("id"))
+    with monkeypatch.context() as patch:
+        patch.setattr(catalogue, "current_releases", broken)
+        with pytest.raises(Exception, match="stopped"):
+            catalogue.release_catalogue(spark, sf_dir("sf0.001"), "kept_catalogue")
+    assert spark_rows(spark.table("kept_catalogue")) == before
+    catalogue.release_catalogue(spark, sf_dir("sf0.001"), "kept_catalogue")
+    assert spark_rows(spark.table("kept_catalogue")) == before

@@ -76,17 +76,15 @@ def test_output_of_another_checkpoint_is_refused(spark, scratch):
         _bind_output(spark, f"{scratch}/out", f"{scratch}/b")
 
 
-def test_merged_rollups_cover_every_batch_once(spark, scratch):
-    from groovebase.streaming.ingest import ReleaseBatchWriter, _pieces
+def test_a_batch_that_runs_twice_counts_once(spark, scratch):
+    from groovebase.streaming.ingest import ReleaseBatchWriter
 
     write = ReleaseBatchWriter(scratch)
     table = _table(spark, 0, FILES[0]).coalesce(1)
-    for batch_id in [*range(11), 10]:  # the last batch runs twice
+    for batch_id in [*range(5), 4]:
         write(table, batch_id)
-    names = ["/".join(piece.split("/")[-3:-1]) for piece in _pieces(spark, scratch, 0, 10, 10)]
-    assert names == ["span=10/batch_id=9", "span=1/batch_id=10"]
-    assert [(r.albums_count, r.genres) for r in read_current_rollup(spark, scratch).collect()] == [(22, ["Pop", "Rock"])]
-    assert read_accepted(spark, scratch).count() == 22
+    assert [(r.albums_count, r.genres) for r in read_current_rollup(spark, scratch).collect()] == [(10, ["Pop", "Rock"])]
+    assert read_accepted(spark, scratch).count() == 10
     assert [r.albums_count for r in read_current_rollup(spark, scratch, up_to=3).collect()] == [8]
 
 

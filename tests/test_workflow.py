@@ -148,20 +148,6 @@ def test_rollup_job_feeds_report_job(spark, scratch):
     assert len(_report_lines(f"{scratch}/report")) == report.count()
 
 
-def test_only_one_of_two_runs_from_the_same_version_commits(spark, scratch):
-    from conftest import line_table
-    from groovebase.sinks.rollup_store import RollupStore
-
-    first, second = (RollupStore(spark, f"{scratch}/store") for _ in range(2))
-    lines = [line.replace("|", "\x01") for line in RELEASES]
-    second.current_version = lambda: 0  # the second run began before the first one committed
-    assert first.upsert(line_table(spark, lines[:2])) == 1
-    kept = sorted(map(str, first.read().collect()))
-    with pytest.raises(RuntimeError):
-        second.upsert(line_table(spark, lines[2:]))
-    assert sorted(map(str, RollupStore(spark, f"{scratch}/store").read().collect())) == kept
-
-
 def test_reruns_remove_nothing_and_skip_incomplete_runs(spark, scratch):
     from groovebase.plans.workflow import run_rollup_job
     from groovebase.runs import latest_run, new_run
