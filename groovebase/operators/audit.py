@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groovebase.session import stored
+
 
 def audit_groups(
     rows: DataFrame,
@@ -33,27 +35,23 @@ def audit_groups(
     Returns ``*keys, artist_name, num_records, unique_genres``. A null genre is
     kept once as a null element.
 
-    The lines are read once: they are combined per (group, genre, id) into the
-    first position with its name (``min`` over a struct of position and name).
-    Both the name-and-count side and the genre-order side aggregate that one
-    result, so Spark reuses its shuffle instead of scanning the lines twice.
+    The columns that count are first written once, so the lines are parsed once.
+    Names and genres then come from the first position of each (group, genre),
+    and ids are counted on their own: positions and names only go through a
+    shuffle with rows that are already combined.
     """
     keys = list(keys)
-    pos = F.struct(*[F.col(c) for c in order_cols], F.col(name_col).alias("_name"))
-    first = rows.groupBy(*keys, genre_col, id_col).agg(F.min(pos).alias("_first"))
-    heads = first.groupBy(*keys).agg(
-        F.min("_first")["_name"].alias("artist_name"),
-        F.count_distinct(id_col).alias("num_records"),
-    )
-    firsts = first.groupBy(*keys, genre_col).agg(F.min("_first").alias("_first"))
+    rows = stored(rows.select(*dict.fromkeys([*keys, id_col, name_col, genre_col, *order_cols])), "audit-rows")
+    place = F.struct(*order_cols, F.col(name_col).alias("_name"))
+    firsts = rows.groupBy(*keys, genre_col).agg(F.min(place).alias("_first"))
+    in_order = F.sort_array(F.collect_list(F.struct("_first", F.col(genre_col).alias("g"))))
     genres = firsts.groupBy(*keys).agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct(F.col("_first"), F.col(genre_col).alias("g")))), lambda s: s["g"]
-        ).alias("unique_genres")
+        F.min("_first")["_name"].alias("artist_name"), F.transform(in_order, lambda s: s["g"]).alias("unique_genres")
     )
+    counts = rows.select(*keys, id_col).distinct().groupBy(*keys).agg(F.count(id_col).alias("num_records"))
     # A key may hold a null.
-    same = reduce(lambda a, b: a & b, (heads[k].eqNullSafe(genres[k]) for k in keys))
-    return heads.join(genres, same).select(*(heads[k] for k in keys), "artist_name", "num_records", "unique_genres")
+    same = reduce(lambda a, b: a & b, (counts[k].eqNullSafe(genres[k]) for k in keys))
+    return counts.join(genres, same).select(*(counts[k] for k in keys), "artist_name", "num_records", "unique_genres")
 
 
 def csv_audit_rows(parsed_csv: DataFrame) -> DataFrame:
