@@ -12,6 +12,8 @@ Everything is built from Spark SQL functions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,26 +31,76 @@ ENCODINGS = (
     ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
 BINS = 20
+BLOCK = 256
 SPAN = "array<struct<start: long, end: long, token: string>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(items: Column, kind: str, start: int, step: Callable[[Column, Column], Column]) -> Column:
+    """Each item with the state after it: an array of ``(item, state)``, for items of the type ``kind``.
+
+    ``step`` gives the next state, a whole number, from the last one and an item.
+    A growing array is copied at each addition, so items are added in blocks; the
+    work thus stays close to the number of items.
+    """
+    pairs = f"array<struct<item: {kind}, state: bigint>>"
+
+    def add(done: Column, item: Column) -> Column:
+        return _bound(step(done["state"], item), lambda state: F.struct(
+            state.alias("state"), F.concat(done["found"], F.array(F.struct(item.alias("item"), state.alias("state")))).alias("found")
+        ))
+
+    def add_block(done: Column, block: Column) -> Column:
+        begin = F.struct(done["state"].alias("state"), F.array().cast(pairs).alias("found"))
+        return _bound(F.aggregate(block, begin, add), lambda r: F.struct(
+            r["state"].alias("state"), F.concat(done["found"], F.array(r["found"])).alias("found")
+        ))
+
+    def blocks(every: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.greatest(F.size(every) - 1, F.lit(0)), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: F.slice(every, first + 1, BLOCK))
+
+    begin = F.struct(F.lit(start).cast("long").alias("state"), F.array().cast(f"array<{pairs}>").alias("found"))
+    return _bound(items, lambda every: F.aggregate(blocks(every), begin, add_block, lambda done: F.flatten(done["found"])))
+
+
 def pattern_spans(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as ``(start, end, token)`` in code points, ends exclusive."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("found"))
+    pieces = _bound(matches, lambda found: F.zip_with(
+        F.slice(gaps, 1, F.size(found)), found, lambda gap, token: F.struct(gap.alias("gap"), token.alias("token"))
+    ))
+    ends = running(pieces, "struct<gap: int, token: string>", 0, lambda at, piece: at + piece["gap"] + F.length(piece["token"]))
+    spans = F.transform(ends, lambda e: F.struct(
+        (e["state"] - F.length(e["item"]["token"])).alias("start"), e["state"].alias("end"), e["item"]["token"].alias("token")
+    ))
+    # Most texts have no match, and then the text is not split at all.
+    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(SPAN))
 
-    def step(done: Column, piece: Column) -> Column:
-        first = done["at"] + piece["gap"]
-        end = first + F.length(piece["token"])
-        span = F.struct(first.alias("start"), end.alias("end"), piece["token"].alias("token"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    pieces = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda gap, token: F.struct(gap.alias("gap"), token.alias("token")))
-    # Most texts have no match, and then the text is not split at all.
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(pieces, start, step, lambda done: done["found"])).otherwise(
-        F.array().cast(SPAN)
-    )
+def apart(tokens: Column, spans: Column) -> Column:
+    """The ``tokens`` that touch none of the ``spans``, both with ``start`` and ``end``, as ``(start, end)``.
+
+    Both are gone through once from either side in the order of their starts: a
+    token touches a span if an earlier one reaches into it, or if the next one
+    begins before the token's end.
+    """
+    plain = lambda array, token: F.transform(array, lambda s: F.struct(
+        s["start"].cast("long").alias("start"), F.lit(token).alias("token"), s["end"].cast("long").alias("end")
+    ))
+    kind = "struct<start: bigint, token: boolean, end: bigint>"
+    every = F.array_sort(F.concat(plain(spans, False), plain(tokens, True)))
+    reached = running(every, kind, -1, lambda reach, s: F.when(s["token"], reach).otherwise(F.greatest(reach, s["end"])))
+    free = F.filter(reached, lambda r: ~r["item"]["token"] | (r["state"] <= r["item"]["start"]))
+    back = F.reverse(F.transform(free, lambda r: r["item"]))
+    following = running(back, kind, (1 << 62), lambda after, s: F.when(s["token"], after).otherwise(s["start"]))
+    kept = F.filter(following, lambda r: r["item"]["token"] & (r["state"] >= r["item"]["end"]))
+    return F.transform(kept, lambda r: F.struct(r["item"]["start"].alias("start"), r["item"]["end"].alias("end")))
 
 
 def _of_kind(spans: Column, kind: str) -> Column:
@@ -169,8 +221,8 @@ def secret_spans(docs: DataFrame, cuts: dict[tuple[int, int], float]) -> DataFra
         return fits
 
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), strict.alias("strict"), F.filter(tested_tokens(text), accepted).alias("random"))
-    apart = F.filter("random", lambda t: ~F.exists("strict", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return found.select("doc_id", "strict", F.array_sort(F.concat("strict", _of_kind(apart, "random"))).alias("spans"))
+    others = F.when(F.size("random") > 0, apart(F.col("random"), F.col("strict"))).otherwise(F.array().cast("array<struct<start: bigint, end: bigint>>"))
+    return found.select("doc_id", "strict", F.array_sort(F.concat("strict", _of_kind(others, "random"))).alias("spans"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
