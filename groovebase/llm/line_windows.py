@@ -16,10 +16,11 @@ from groovebase.llm.words import lines, slices, windows, words
 
 
 def line_runs(docs: DataFrame, size: int = 3) -> DataFrame:
-    """``doc_id, first, last, code, chars``: each run of ``size`` lines that hold a word, by line number.
+    """``doc_id, version, first, last, code, chars``: each run of ``size`` lines that hold a word, by line number.
 
     Blank lines between them don't break a run. All lines of a text with fewer
-    make one run, which only equals other whole texts.
+    make one run, which only equals other whole texts. ``version`` is a hash of the
+    whole text, which tells rows apart that share an id.
     """
 
     def run(batches):
@@ -38,29 +39,30 @@ def line_runs(docs: DataFrame, size: int = 3) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [
                             part.column(0).take(pa.array(rows[at])),
+                            part.column(2).take(pa.array(rows[at])),
                             pa.array(number[at].astype(np.int32)),
                             pa.array(number[at + width - 1].astype(np.int32)),
                             pa.array(codes.view(np.int64)),
                             pa.array(length[at + width] - length[at]),
                         ],
-                        names=["doc_id", "first", "last", "code", "chars"],
+                        names=["doc_id", "version", "first", "last", "code", "chars"],
                     )
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
-    return texts.mapInArrow(run, "doc_id long, first int, last int, code long, chars long")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version")).where(F.col("doc_id").isNotNull())
+    return texts.mapInArrow(run, "doc_id long, version long, first int, last int, code long, chars long")
 
 
 def repeated_runs(docs: DataFrame, size: int = 3) -> DataFrame:
-    """``doc_id, covered``: the line ranges of each document that repeat an earlier run, by document id and line."""
+    """``doc_id, version, covered``: the line ranges of each text that repeat an earlier run, by document id, version and line."""
     runs = line_runs(docs, size)
     earliest = (
         runs.groupBy("code", "chars")
-        .agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count(F.lit(1)).alias("times"))
+        .agg(F.min(F.struct("doc_id", "version", "first")).alias("earliest"), F.count(F.lit(1)).alias("times"))
         .where("times > 1")
         .select("code", "chars", "earliest")
     )
-    later = runs.join(earliest, ["code", "chars"]).where(F.struct("doc_id", "first") > F.col("earliest"))
-    return later.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("covered"))
+    later = runs.join(earliest, ["code", "chars"]).where(F.struct("doc_id", "version", "first") > F.col("earliest"))
+    return later.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "last")).alias("covered"))
 
 
 def without_ranges(text: str, covered: list[dict[str, int]]) -> tuple[str, int]:
@@ -77,14 +79,16 @@ def without_ranges(text: str, covered: list[dict[str, int]]) -> tuple[str, int]:
 def remove_repeated_lines(docs: DataFrame, size: int = 3, count: str = "n_removed_lines") -> DataFrame:
     """The rows of ``docs`` with repeated runs cut out of ``text``, and the number of removed lines as ``count``.
 
-    Documents are ordered by ``doc_id``; rows that share an id count as one
-    document and rows without an id are left alone. A text may end up empty. A
+    Documents are ordered by ``doc_id``, different texts of one id by a hash. Rows
+    that share id and text count as one document, and rows without an id are left alone. A text may end up empty. A
     column of ``docs`` named like ``count`` is replaced.
     """
     docs = docs.drop(count)
-    key, covered = (next(n for n in (name + "_" * k for k in range(99)) if n not in docs.columns) for name in ("run_doc_id", "covered"))
-    marks = repeated_runs(docs, size).select(F.col("doc_id").alias(key), F.col("covered").alias(covered))
-    joined = docs.join(marks, F.col("doc_id") == F.col(key), "left").drop(key)
+    key, version, covered = (
+        next(n for n in (name + "_" * k for k in range(99)) if n not in docs.columns) for name in ("run_doc_id", "run_version", "covered")
+    )
+    marks = repeated_runs(docs, size).select(F.col("doc_id").alias(key), F.col("version").alias(version), F.col("covered").alias(covered))
+    joined = docs.join(marks, (F.col("doc_id") == F.col(key)) & (F.xxhash64("text") == F.col(version)), "left").drop(key, version)
     schema = docs.schema.add(count, "long")
 
     def run(batches):
