@@ -43,11 +43,20 @@ def least_distance(pattern: str, text: str) -> int:
     return best
 
 
+def _one_word(left: str, right: str) -> bool:
+    """Whether two neighbouring characters belong to one word or number; letters without case, as in Chinese, stand alone."""
+    return all(char.isdigit() or char.lower() != char.upper() for char in (left, right))
+
+
 class ItemSearch:
-    """All pieces of a block of items, ready to be searched in any text."""
+    """All pieces of a block of items, ready to be searched in any text.
+
+    Items shorter than ``least_chars`` must stand in a text unchanged and as whole words.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float):
-        self.items = [(item, text, int(error_share * len(text))) for item, text in items]
+    def __init__(self, items: list[tuple[int | None, str]], error_share: float, least_chars: int = 0):
+        self.least_chars = least_chars
+        self.items = [(item, text, int(error_share * len(text)) if len(text) >= least_chars else 0) for item, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
@@ -69,6 +78,10 @@ class ItemSearch:
             for number, end in places:
                 item, pattern, budget = self.items[number]
                 start = last + 1 - end
+                if len(pattern) < self.least_chars:
+                    after = start + len(pattern)
+                    if (start and _one_word(text[start - 1], pattern[0])) or (after < len(text) and _one_word(pattern[-1], text[after])):
+                        continue
                 # Hits whose starts differ by less than the budget lie in one window of twice that slack.
                 near = start // (budget + 1)
                 if found.get(item, budget + 1) == 0 or (number, near) in tried:
@@ -83,13 +96,13 @@ class ItemSearch:
 
 def item_blocks(benchmark: DataFrame, error_share: float, least_chars: int, block_chars: int) -> Iterator[ItemSearch]:
     """The benchmark as search blocks of about ``block_chars`` characters, so that no more than one is in memory at once."""
-    items = benchmark.where(F.col("item_id").isNotNull() & (F.length("text") >= least_chars)).select("item_id", "text")
+    items = benchmark.where("text IS NOT NULL").select("item_id", "text")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // block_chars)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) if blocks > 1 else items
-        rows = sorted({(row["item_id"], normalized(row["text"])) for row in own.toLocalIterator()})
-        yield ItemSearch([row for row in rows if len(row[1]) >= least_chars], error_share)
+        rows = {(row["item_id"], normalized(row["text"])) for row in own.toLocalIterator()}
+        yield ItemSearch(sorted((row for row in rows if row[1]), key=lambda row: (row[0] is None, row[0] or 0, row[1])), error_share, least_chars)
 
 
 def benchmark_matches(
@@ -98,8 +111,9 @@ def benchmark_matches(
     """``doc_id, item_id, distance`` for every benchmark item that a document holds with few edits.
 
     An item of n characters may differ by ``error_share`` * n edits. Items
-    shorter than ``least_chars`` are no evidence and are ignored, as are null
-    texts and ids. Repeated rows give one match.
+    shorter than ``least_chars`` count where they stand unchanged, as whole words.
+    Null and blank texts are ignored; all items without an id share the id null.
+    Repeated rows give one match.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, distance long")
