@@ -142,10 +142,17 @@ def curve_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
 def write_shards(docs: DataFrame, folder: str, shards: int = 8) -> None:
     """Write ``docs`` to a new ``folder`` as Parquet, one subfolder per shard, in curve order.
 
-    A row is placed by its ``doc_id``, which must be unique and not null.
+    A row is placed by id, size and checksum of its text; rows that agree in these stand together.
     """
-    places = curve_shards(docs, shards).select(F.col("doc_id").alias("placed_doc_id"), "shard", "slot")
-    kept = docs.drop("shard", "slot").join(places, F.col("doc_id") == F.col("placed_doc_id")).drop("placed_doc_id")
+    text = F.coalesce("text", F.lit(""))
+    places = curve_shards(docs, shards).groupBy("doc_id", "size", "text_crc32").agg(F.min(F.struct("shard", "slot")).alias("at")).select(
+        F.col("doc_id").alias("placed_id"), F.col("size").alias("placed_size"), F.col("text_crc32").alias("placed_crc32"), "at.shard", "at.slot"
+    )
+    same = (
+        F.col("doc_id").eqNullSafe(F.col("placed_id"))
+        & (F.octet_length(text) + 1 == F.col("placed_size")) & (F.crc32(F.encode(text, "UTF-8")) == F.col("placed_crc32"))
+    )
+    kept = docs.drop("shard", "slot").join(places, same).drop("placed_id", "placed_size", "placed_crc32")
     kept.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from groovebase.llm import benchmark_edits, boosting, byte_pairs, curve_shards, languages, line_windows, packing
 from groovebase.llm import personal_data, quality_rules, secret_scan, similar_documents
@@ -210,7 +211,7 @@ def test_edited_benchmark_items_are_found(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(1, f"so {item.upper()} yes"), (2, "x " + item.replace("river", "rivers").replace("old ", "") + " y"), (3, item[:60]), (4, None)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (8, "short"), (9, None), (None, item)], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.distance) for r in benchmark_edits.benchmark_matches(docs, benchmark).collect()}
-    assert found == {(1, 7, 0), (2, 7, 5)}
+    assert found == {(1, 7, 0), (2, 7, 5), (1, None, 0), (2, None, 5)}
     assert {r.doc_id for r in benchmark_edits.drop_contaminated(docs, benchmark, block_chars=50).collect()} == {3, 4}
     assert benchmark_edits.drop_contaminated(odd_docs, no_docs.selectExpr("doc_id as item_id", "text")).count() == odd_docs.count()
     assert benchmark_edits.least_distance("kitten", "the sitting cat") == 2
@@ -290,3 +291,68 @@ def test_copies_of_a_random_token_do_not_hide_it(spark):
     assert cuts == secret_scan.fit_cuts(once)
     found = {row.doc_id for row in secret_scan.secret_spans(docs, cuts).where("size(spans) = 1").collect()}
     assert found >= {copied, *range(1000, 1060)} and len(found) > 330
+
+
+def test_short_benchmark_items_match_as_whole_words(spark):
+    texts = ["so TEN  letters.", "often letters", "ten lettersx", "ten letter", "在北京大学学习", "often letters, ten letters"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "ten letters"), (2, "北京大学"), (3, " "), (4, "")], "item_id long, text string")
+    found = {tuple(row) for row in benchmark_edits.benchmark_matches(docs, benchmark).collect()}
+    assert found == {(0, 1, 0), (4, 2, 0), (5, 1, 0)}
+
+
+def test_different_texts_of_one_id_are_cut_apart(spark):
+    rows = [(1, "a\nb\nc\nd"), (2, "x\ny"), (2, "q\na\nb\nc\nr\ns"), (2, "x\ny"), (3, "x\ny"), (None, "x\ny")]
+    found = line_windows.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in found) == {(1, "a\nb\nc\nd"): 1, (2, "x\ny"): 2, (2, "q\nr\ns"): 1, (3, ""): 1, (None, "x\ny"): 1}
+
+
+def test_written_shards_hold_every_row_once(spark, odd_docs, scratch):
+    curve_shards.write_shards(odd_docs, f"{scratch}/shards", 4)
+    back = spark.read.parquet(f"{scratch}/shards")
+    key = lambda df: Counter((r.doc_id, r.text, r.ids) for r in df.collect())
+    assert key(back) == key(odd_docs)
+
+
+SECRET_PATTERNS = {
+    "assign": (re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 1, 12),
+    "access": (re.compile("AKIA[A-Z0-9]+"), 0, 18),
+    "hex": (re.compile("[0-9a-f]+"), 0, 16),
+}
+
+
+def test_secret_query_equals_plain_matching(spark, scratch):
+    # Random digits and made-up credentials; long texts span several blocks of matches.
+    rng = random.Random(7)
+    bits = ["deadbeef", "0123456789abcdef", "é🙂", " ", "\n", "AKIA", "ABCDEFGH12", "password", "Api_Key", '" : "', "=", "hunter2hunter2", "xyz", "secret: abc"]
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randint(0, 40))) for _ in range(300)]
+    texts += [" ".join("%020x" % rng.getrandbits(80) for _ in range(n)) for n in (255, 256, 257, 1500)] + [None, ""]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    for row in secret_scan.document_secrets(spark, scratch).collect():
+        spans = []
+        for number, (kind, (pattern, group, least)) in enumerate(SECRET_PATTERNS.items()):
+            own = [m.span() for m in pattern.finditer(texts[row.doc_id] or "") if len(m.group(group)) >= least]
+            assert row[f"n_{kind}"] == len(own)
+            spans += [(start, number, f"{kind}:{start}:{end}") for start, end in own]
+        strict = [name for _, _, name in sorted(spans)]
+        assert row.base_sha256 == hashlib.sha256(",".join(strict).encode()).hexdigest()
+        found = row.spans.split(",") if row.spans else []
+        assert set(strict) <= set(found)
+        # What the randomness tests add touches no other span.
+        taken = [tuple(map(int, name.split(":")[1:])) for name in strict]
+        for name in set(found) - set(strict):
+            start, end = map(int, name.split(":")[1:])
+            assert name.startswith("random") and not any(a < end and start < b for a, b in taken)
+
+
+def test_tokens_that_touch_no_span(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(300):
+        places = sorted(rng.sample(range(200), 2 * rng.randint(0, 8)))
+        tokens = list(zip(places[::2], places[1::2]))
+        rows.append((tokens, [(a, a + rng.randint(1, 30)) for a in rng.sample(range(200), rng.randint(0, 6))]))
+    kind = "array<struct<start: bigint, end: bigint>>"
+    found = spark.createDataFrame(rows, f"t {kind}, s {kind}").coalesce(1).select("t", "s", secret_scan.apart(F.col("t"), F.col("s")).alias("free")).collect()
+    for row in found:
+        assert sorted(map(tuple, row.free)) == [tuple(t) for t in row.t if not any(s.start < t.end and t.start < s.end for s in row.s)]
