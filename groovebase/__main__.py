@@ -18,11 +18,26 @@ from __future__ import annotations
 import argparse
 import sys
 
-from groovebase.plans import audits, catalogue, identity, ingest, profiles, reports, rollups, sketches, workflow
+from groovebase.plans import (
+    audits,
+    catalogue,
+    identity,
+    influence,
+    ingest,
+    names,
+    overviews,
+    profiles,
+    reports,
+    rollups,
+    sketches,
+    timelines,
+    titles,
+    workflow,
+)
 
 JOBS = {
     fn.__name__: fn
-    for module in (rollups, reports, audits, ingest, profiles, sketches, identity, catalogue)
+    for module in (rollups, reports, audits, ingest, profiles, sketches, identity, catalogue, influence, names, overviews, timelines, titles)
     for fn in vars(module).values()
     if callable(fn)
     and getattr(fn, "__module__", "") == module.__name__
