@@ -11,9 +11,11 @@ in common. The join never writes all pairs:
 3. **Matrix.** Signature by group holds the union of each group's signatures. It
    bounds what a document can share with any member, and so shows which groups
    it must visit besides its own.
-4. **Tiles.** Crowded groups are split into blocks, and every two blocks meet in
-   one bounded task. There the union of a block's shingles bounds the overlap of
-   each visitor; only visitors whose bound is high enough are compared.
+4. **Tiles.** Crowded groups are split into blocks. All members first meet a few
+   leads; those that link with the same ones are settled. Every other member then
+   meets the whole group, two blocks in one bounded task. There the union of a
+   block's shingles bounds the overlap of each visitor; only visitors whose bound
+   is high enough are compared.
 5. **Components.** A tile returns each document's smallest linked partner, and
    these stars are joined into components.
 
@@ -22,9 +24,11 @@ Equal sets are compared once, whatever the number of copies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groovebase.llm.tables import written
@@ -32,6 +36,8 @@ from groovebase.llm.words import mix, slices, windows, words
 
 TILE_SHINGLES = 1_000_000
 """Shingles in one block of a group; a task holds two blocks."""
+LEADS = 8
+"""Members of a group of several blocks that all others meet first."""
 
 _SEEDS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 _SMALL = 12
@@ -124,6 +130,8 @@ def link_blocks(left: list[np.ndarray], right: list[np.ndarray] | None, percent:
     """The smallest linked partner, direct or through others, of every set of two blocks.
 
     Sets are numbered through both blocks. ``right`` is None when a block meets itself.
+    Sets of the largest component so far are compared only with those outside it,
+    so a block of near copies takes about as long as reading it a few times.
     """
     inside = right is None
     right = left if inside else right
@@ -132,44 +140,124 @@ def link_blocks(left: list[np.ndarray], right: list[np.ndarray] | None, percent:
     sizes = np.array([len(s) for s in right])
     tokens, owners = np.concatenate(right), np.repeat(np.arange(len(right)), sizes)
     order = np.argsort(tokens, kind="stable")
-    tokens, owners = tokens[order], owners[order]
+    whole = outside = tokens[order], owners[order]
+    main, rest = 0, np.arange(len(right))
     for k, own in enumerate(left):
+        tokens, owners = index = outside if label[k] == main else whole
         low, high = np.searchsorted(tokens, own, side="left"), np.searchsorted(tokens, own, side="right")
         times = high - low
         # The overlap with any one set is at most the overlap with the union of all.
-        if 100 * np.count_nonzero(times > inside) < percent * len(own):
+        if 100 * np.count_nonzero(times > (inside and index is whole)) < percent * len(own):
             continue
         ends = np.cumsum(times)
         common = np.bincount(owners[np.arange(ends[-1]) + np.repeat(low - ends + times, times)], minlength=len(right))
         linked = np.flatnonzero(100 * common >= percent * (len(own) + sizes - common)) + shift
         groups = np.unique(np.append(label[linked], label[k]))
-        if len(groups) > 1:
-            label[np.isin(label, groups)] = groups[0]
+        if len(groups) == 1:
+            continue
+        label[np.isin(label, groups)] = groups[0]
+        if main in groups:
+            main = groups[0]
+        elif np.count_nonzero(label == groups[0]) > 2 * np.count_nonzero(label == main):
+            main, rest, outside = groups[0], np.arange(len(right)), whole
+        within = label[shift + rest] == main
+        if 2 * np.count_nonzero(within) >= len(rest) > 0:
+            rest = rest[~within]
+            kept = np.isin(whole[1], rest)
+            outside = whole[0][kept], whole[1][kept]
     return label
 
 
-def links(visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``node, partner``: stars of linked sets, from all visits ``node, n_shingles, grp`` to groups."""
+def _sets(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    return np.asarray(table.column("node")), [np.frombuffer(data, dtype=np.uint64) for data in table.column("shingles").to_pylist()]
+
+
+def settled_members(visits: DataFrame, large: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> tuple[DataFrame, DataFrame]:
+    """Stars ``node, partner`` around a few leads of every large group, and the members ``grp, node`` they settle.
+
+    Settled members of a group are all in one component, so they needn't be
+    compared with each other. Every member meets only the ``LEADS`` leads.
+    """
+    placed = visits.join(large, "grp").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    order = Window.partitionBy("grp").orderBy(F.xxhash64("node", F.lit(1)), "node")
+    leads = placed.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= LEADS)
+    sent = leads.select("node", "grp", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("leads"))
+
+    def meet(table: pa.Table) -> pa.Table:
+        lead = np.asarray(table.column("leads"))
+        (nodes, members), (names, firsts) = _sets(table.filter(pa.array(~lead))), _sets(table.filter(pa.array(lead)))
+        met = [[] for _ in nodes]
+        for name, first in sorted(zip(names.tolist(), firsts, strict=True), key=lambda pair: pair[0]):
+            for own, found in zip(members, met, strict=True):
+                common = np.count_nonzero(np.isin(own, first, assume_unique=True))
+                if 100 * common >= percent * (len(own) + len(first) - common):
+                    found.append(name)
+        return pa.table({"grp": table.column("grp")[: len(nodes)], "node": nodes, "met": pa.array(met, pa.list_(pa.int64()))})
+
+    rows = placed.select("node", "grp", "block", F.lit(False).alias("leads")).unionAll(sent)
+    met = written(
+        rows.join(sets(placed.select("node").distinct()), "node").groupBy("grp", "block")
+        .applyInArrow(meet, "grp long, node long, met array<long>").where(F.size("met") > 0),
+        "met-leads",
+    )
+
+    def largest(table: pa.Table) -> pa.Table:
+        """The leads of the component with most members; a group has at most ``2 ** LEADS`` rows."""
+        parts: list[tuple[set[int], int]] = []
+        for found, members in zip(table.column("met").to_pylist(), table.column("members").to_pylist(), strict=True):
+            touched = [part for part in parts if part[0] & set(found)]
+            parts = [part for part in parts if not part[0] & set(found)]
+            parts.append((set(found).union(*(p[0] for p in touched)), members + sum(p[1] for p in touched)))
+        best = max(parts, key=lambda part: (part[1], min(part[0])))
+        return pa.table({"grp": table.column("grp")[:1], "main": pa.array([sorted(best[0])], pa.list_(pa.int64()))})
+
+    main = met.groupBy("grp", "met").agg(F.count(F.lit(1)).alias("members")).groupBy("grp").applyInArrow(largest, "grp long, main array<long>")
+    stars = met.select("node", F.explode("met").alias("partner")).where("node != partner")
+    return stars, met.join(main, "grp").where(F.arrays_overlap("met", "main")).select("grp", "node")
+
+
+def links(visits: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """``node, partner``: stars of linked sets, from all visits ``node, n_shingles, grp`` to groups.
+
+    ``sets`` gives ``node, shingles`` for a table of nodes. Tiles join every block
+    of unsettled members with all blocks of their group, never settled with settled.
+    """
     totals = visits.groupBy("grp").agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("visitors")).where("visitors > 1")
-    blocks = totals.select("grp", F.ceil(F.col("total") / TILE_SHINGLES).cast("int").alias("blocks"))
-    placed = visits.join(blocks, "grp").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    blocks = written(totals.select("grp", F.ceil(F.col("total") / TILE_SHINGLES).cast("int").alias("blocks")), "groups")
+    large = blocks.where("blocks > 1")
+    stars, visits = None, visits.join(blocks.select("grp"), "grp").withColumn("settled", F.lit(False))
+    if not large.isEmpty():
+        stars, settled = settled_members(visits, large, sets, percent)
+        settled = written(settled.withColumn("settled", F.lit(True)), "settled")
+        visits = visits.drop("settled").join(settled, ["grp", "node"], "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+
+    size = F.col("n_shingles")
+    parts = visits.groupBy("grp").agg(
+        *(F.ceil(F.coalesce(F.sum(F.when(of, size)), F.lit(0)) / TILE_SHINGLES).cast("int").alias(name)
+          for name, of in (("open", ~F.col("settled")), ("closed", F.col("settled"))))
+    ).where("open > 0")
+    code = F.xxhash64("node")
+    placed = visits.join(parts, "grp").withColumn(
+        "block", F.when(F.col("settled"), F.col("open") + F.pmod(code, F.col("closed"))).otherwise(F.pmod(code, F.col("open"))).cast("int")
+    )
+    others = F.when(F.col("settled"), F.col("open")).otherwise(F.col("open") + F.col("closed"))
+    tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), others - 1))).select(
         "node", "grp", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
     )
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("block", "ascending"), ("node", "ascending")])
-        nodes, block = np.asarray(table.column("node")), np.asarray(table.column("block"))
-        sets = [np.frombuffer(data, dtype=np.uint64) for data in table.column("shingles").to_pylist()]
+        block, (nodes, found) = np.asarray(table.column("block")), _sets(table)
         border = int(np.searchsorted(block, block[0], side="right"))
         if border == len(nodes) and table.column("i")[0] != table.column("j")[0]:
             label = np.arange(len(nodes))  # the other block is empty
         else:
-            label = link_blocks(sets[:border], sets[border:] or None, percent)
+            label = link_blocks(found[:border], found[border:] or None, percent)
         moved = np.flatnonzero(label != np.arange(len(nodes)))
         return pa.table({"node": nodes[moved], "partner": nodes[label[moved]]})
 
-    return tiles.join(sets, "node").groupBy("grp", "i", "j").applyInArrow(compare, "node long, partner long")
+    pairs = tiles.join(sets(placed.select("node").distinct()), "node").groupBy("grp", "i", "j").applyInArrow(compare, "node long, partner long")
+    return pairs if stars is None else pairs.unionAll(stars)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -197,7 +285,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     Documents link when ``100 * common >= percent * union`` for their sets of
     ``size``-word shingles. ``component_id`` is the smallest ``doc_id`` reachable
     by links; documents without words link with nothing. Rows that repeat an id
-    count as one document; a row without an id has no component.
+    are linked, also when their texts differ; a row without an id has no component.
 
     Shingles and sets are told apart by 64-bit codes. Signatures find a pair at
     the very edge of ``percent`` with probability above 0.99999.
@@ -228,18 +316,27 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         .groupBy("node", "n_shingles", "need", "grp").agg(F.count(F.lit(1)).alias("shares")).where("shares >= need")
         .select("node", "n_shingles", "grp")
     )
-    visits = homes.select("node", "n_shingles", F.col("home").alias("grp")).unionAll(away)
+    visits = written(homes.select("node", "n_shingles", F.col("home").alias("grp")).unionAll(away), "visits")
 
-    chosen = signed.join(homes.select("node"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    chosen = written(signed.join(homes.select("node"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "chosen")
 
     def sets_of(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column(1), size)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
+                # An id may stand for several texts; only the one with the node's set counts.
+                own = [len(s) > 0 and set_code(s) == node for s, node in zip(sets, part.column(0).to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"]
+                ).filter(pa.array(own, pa.bool_()))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id").select("node", "text")
-    roots = components(links(visits, texts.mapInArrow(sets_of, "node long, shingles binary"), percent))
+    def sets(nodes: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen.join(nodes, "node"), "doc_id")
+        return texts.select("node", "text").mapInArrow(sets_of, "node long, shingles binary").dropDuplicates(["node"])
+
+    same = known.groupBy("doc_id").agg(F.min("node").alias("partner"), F.max("node").alias("last")).where("partner < last").select("doc_id", "partner")
+    same = known.join(same, "doc_id").select("node", "partner").where("node != partner")
+    roots = components(links(visits, sets, percent).unionAll(same))
 
     placed = signed.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
@@ -248,6 +345,26 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     )
 
 
+def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """One row of every group of similar documents, with all columns: the one with the smallest id.
+
+    Rows without an id and rows that repeat one take part by their own text, after
+    all rows with an id of their own. Equal ones among them count once. Rows
+    without words stay, but for such repeats.
+    """
+    repeated = written(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1"), "repeated-ids")
+    if repeated.isEmpty() and docs.where("doc_id is null").isEmpty():
+        spare = similar_documents(docs, size, percent).where("doc_id != component_id").select("doc_id")
+        return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    marked = docs.join(repeated, "doc_id", "left").withColumn("_odd", F.col("doc_id").isNull() | F.col("_rows").isNotNull())
+    late = F.xxhash64("doc_id", "text", F.col("text").isNull()).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    keyed = marked.withColumn("_key", F.when(F.col("_odd"), late).otherwise(F.col("doc_id").cast("long")))
+    found = similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"), size, percent)
+    spare = found.where("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct()
+    left = keyed.join(spare, "_key", "left_anti")
+    return left.where("not _odd").unionAll(left.where("_odd").dropDuplicates(["_key"])).select(docs.columns)
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that have at least 90 % of their three-word shingles in common."""
     return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), size=3, percent=90)

@@ -234,8 +234,9 @@ def test_copies_of_short_texts_are_cut(spark):
     assert found == {k: (text, 0) for k, text in enumerate(texts)} | {2: ("", 1), 3: ("", 3)}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_components_equal_brute_force(spark, odd_docs, no_docs, size, percent):
+@pytest.mark.parametrize(("size", "percent", "tile"), [(3, 90, 1_000_000), (5, 80, 1_000_000), (5, 80, 900)])
+def test_components_equal_brute_force(spark, odd_docs, no_docs, monkeypatch, size, percent, tile):
+    monkeypatch.setattr(similar_documents, "TILE_SHINGLES", tile)
     rng = np.random.default_rng(size)
     base = [f"w{k}" for k in rng.integers(0, 5000, 120)]
     near = []
@@ -356,3 +357,46 @@ def test_tokens_that_touch_no_span(spark):
     found = spark.createDataFrame(rows, f"t {kind}, s {kind}").coalesce(1).select("t", "s", secret_scan.apart(F.col("t"), F.col("s")).alias("free")).collect()
     for row in found:
         assert sorted(map(tuple, row.free)) == [tuple(t) for t in row.t if not any(s.start < t.end and t.start < s.end for s in row.s)]
+
+
+def test_blocks_of_near_copies_link_as_by_comparing_all_pairs():
+    rng = np.random.default_rng(3)
+    for trial in range(60):
+        bases = [rng.choice(2000, 60, replace=False) for _ in range(3)]
+        sets = []
+        for _ in range(40):
+            own = bases[rng.integers(0, 3)].copy()
+            own[: rng.integers(0, 12)] = rng.integers(2000, 2020)
+            sets.append(np.unique(own).astype(np.uint64))
+        border = 40 if trial % 2 else 17
+        label = list(range(40))
+        for a in range(border):
+            for b in range(0 if border == 40 else border, 40):
+                common = len(np.intersect1d(sets[a], sets[b]))
+                if 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common) and label[a] != label[b]:
+                    low, high = sorted((label[a], label[b]))
+                    label = [low if x == high else x for x in label]
+        assert similar_documents.link_blocks(sets[:border], sets[border:] or None, 80).tolist() == label
+
+
+def test_one_row_stays_of_each_group_also_without_or_with_repeated_ids(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    near, other, third = text + " more", text.replace("w", "v"), text.replace("w", "u")
+    rows = [(5, near), (7, text), (None, text), (None, other), (None, other), (9, third), (9, third), (9, other + " more"), (11, ""), (12, None), (12, None)]
+    docs = spark.createDataFrame([(doc, text, 1) for doc, text in rows], "doc_id long, text string, component_id int")
+    left = similar_documents.drop_similar(docs)
+    assert left.columns == docs.columns
+    found = [(row.doc_id, row.text) for row in left.collect()]
+    kept_other = [row for row in found if row[1] in (other, other + " more")]
+    assert len(kept_other) == 1
+    assert sorted(map(str, set(found) - set(kept_other))) == sorted(map(str, {(5, near), (9, third), (11, ""), (12, None)}))
+    assert len(found) == 5
+    alone = docs.where("doc_id in (5, 7, 11)")
+    assert sorted(row.doc_id for row in similar_documents.drop_similar(alone).collect()) == [5, 11]
+
+
+def test_different_texts_of_one_id_are_in_one_component(spark):
+    one, two = (" ".join(f"{c}{k}" for k in range(40)) for c in "ab")
+    docs = spark.createDataFrame([(3, one), (3, two), (4, two), (2, one + " end"), (8, "else")], "doc_id long, text string")
+    found = {(row.doc_id, row.component_id) for row in similar_documents.similar_documents(docs).collect()}
+    assert found == {(3, 2), (4, 2), (2, 2), (8, 8)}
