@@ -112,6 +112,9 @@ _CUES = (
     re.compile(r"mail|contact|write|reach|address|host|server|\bip\b|login", re.I),
     re.compile(r"order|invoice|isbn|version|page|total|item|part|date|since|score|ref|\bid\b|\bno\b|price|[$€£#]", re.I),
 )
+# Shapes that dates, times and grouped amounts share whatever their digits are.
+_DATE = re.compile(r"(?<![0-9])(?:[0-9]{1,2}[ ./-]{1,2}[0-9]{1,2}[ ./-]{1,2}(?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2})(?![0-9])")
+_AMOUNT = re.compile(r"[0-9]{1,3}(?:([ .])[0-9]{3})(?:\1[0-9]{3})*(?:[.][0-9]{1,2})?")
 
 
 def candidate_features(text: str, span: Span) -> list[float]:
@@ -127,8 +130,10 @@ def candidate_features(text: str, span: Span) -> list[float]:
         float(before[-1:].isalnum()), float(after[:1].isalnum() or after[:1] in "%/"),
         body.count("/"), body.count(":"), float(body[:1] == "+"), float(body[:2] == "00"),
         float(re.split("[^a-z]+", body.lower())[-1] in _ENDINGS),
-        float(any(int(group[:4] or 0) > 255 for group in groups)),
+        float(":" not in body and any(int(group[:4] or 0) > 255 for group in groups)),
+        float(max(map(len, re.findall("[0-9a-f]+", body.lower())), default=0)),
         float(sum(len(group) == 4 and group[:2] in ("19", "20") for group in groups) > 1),
+        float(bool(_DATE.search(body))), float(bool(_AMOUNT.fullmatch(body))), float(before[-1:] == ":" or after[:1] == ":"),
         *(float(bool(cue.search(before))) for cue in _CUES),
     ]
 
@@ -148,12 +153,15 @@ _PERSONAL = (
 )
 _ORDINARY = (
     ("~ @ ~. Then", "# @ ~. Next", "~ @ #.##", "~ @ ##.## each", "~ at ~ dot ~", "~ @ ~ . ~"),
-    ("#[.]#[.]#[.]#", "1[.]0[.]0[.]#", "# . # . # . #", "#. #. #. #", "##. ##. ##. ##", "3##. 4##. 5##. 6##", "3##.1##.#.##", "#.#.#.4##", "##.5##.3##.1##", "#.##.#.26#", "#:##::##", "##::##"),
+    ("#[.]#[.]#[.]#", "1[.]0[.]0[.]#", "# . # . # . #", "#. #. #. #", "##. ##. ##. ##", "3##. 4##. 5##. 6##", "3##.1##.#.##", "#.#.#.9##", "##[.]7##[.]##[.]#", "9## . 1## . # . ##", "##:##::#", "#::#", "#:#::##", "2[.]#[.]1[.]#", "#[.]#[.]#[.]0", "# dot # dot # dot #",
+     "#.#.#.4##", "##.5##.3##.1##", "#.##.#.26#", "#:##::##", "##::##"),
     ("20##-####-####-####", "####-####-####-!", "0000 #### 0000 ####", "####.####.####.###!", "####/####/####/###!", "20## 20## 20## 20##",
      "19## 19## 20## 20##", "####_####_####_###!", "####  ####  ####  ###!", "20##/20##/20##/20##"),
     ("20##-##-##", "##.##.20##", "##-##-19##", "## ## ##", "###-#-####-####-#", "19##-20##", "##.###.###", "### ###",
      "#### #### ####", "20##.##", "#.##.####", "####-##", "##/##/20##", "20##/##/##", "20## 20## 20##", "# ### ###", "#.###.###",
-     "20######-####", "###-###", "##########", "#########", "0##########", "### ### ###", "###-####", "####/##", "978-#-##-######-#"),
+     "20######-####", "###-###", "# ### ### ###", "## ### ### ###", "##/##/20## ##", "## ##.##.20##", "##.##.19## ##", "##.##.20##-##.##.20##", "20##-##-## ##", "#.#.20## ##", "##/##/19##", "##-##-20## ## ##",
+     "##.###.###.##",
+     "##########", "#########", "0##########", "### ### ###", "###-####", "####/##", "978-#-##-######-#"),
 )
 _PERSONAL_LEADS = (
     ("contact ", "write to ", "mail ", "reach me: "), ("server ", "host ", "login from ", "ip "),
@@ -169,13 +177,8 @@ class Detector:
     thresholds: tuple[float, ...]
 
 
-def fit_detector(examples: int = 1500, most_false: float = 0.005, seed: int = 7) -> Detector:
-    """Train one model per kind on ``examples`` generated spans of either class.
-
-    A kind's threshold is the score that at most ``most_false`` of the ordinary
-    look-alikes in a held-out third exceed, and 0.5 at least.
-    """
-    rng = np.random.default_rng(seed)
+def _generated(kind: int, examples: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, class and format number of ``examples`` made-up spans of either class."""
 
     def filled(form: str) -> str:
         name = "".join(rng.choice(list("abdeilmnorstu"), rng.integers(3, 9)))
@@ -188,19 +191,43 @@ def fit_detector(examples: int = 1500, most_false: float = 0.005, seed: int = 7)
                 text += str(rng.integers(0, 10)) if c == "#" else f"{rng.integers(0, 16):x}" if c == "%" else name if c == "~" else c
         return text
 
+    forms = sorted({*_PERSONAL[kind], *_ORDINARY[kind]})
+    rows, target, source = [], [], []
+    for label, own in ((1, _PERSONAL[kind]), (0, _ORDINARY[kind])):
+        for number in range(examples):
+            form = str(rng.choice(own))
+            leads = (_NEUTRAL_LEADS, _PERSONAL_LEADS[kind] if label else _ORDINARY_LEADS)[number % 2]
+            if not label and number % 4 == 0 and form not in _PERSONAL[kind]:
+                leads = _PERSONAL_LEADS[kind]  # a date stays a date after "call"
+            lead, body = str(rng.choice(leads)), filled(form)
+            rows.append(candidate_features(f"{lead}{body} so", (kind, len(lead), len(lead) + len(body))))
+            target.append(float(label))
+            source.append(forms.index(form))
+    return np.array(rows), np.array(target), np.array(source)
+
+
+def held_out_scores(kind: int, examples: int = 1500, folds: int = 5, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Class and score of made-up spans, each judged by trees that never saw its format."""
+    matrix, target, source = _generated(kind, examples, np.random.default_rng([seed, kind]))
+    score = np.zeros(len(target))
+    for fold in range(folds):
+        held = source % folds == fold
+        score[held] = fit_trees(matrix[~held], target[~held], rounds=30).score(matrix[held])
+    return target, score
+
+
+def fit_detector(examples: int = 1500, most_false: float = 0.03, seed: int = 7) -> Detector:
+    """Train one model per kind on ``examples`` generated spans of either class.
+
+    A kind's threshold is the score that at most ``most_false`` of the ordinary
+    look-alikes exceed under trees that never saw their format, and 0.5 at least.
+    """
     trees, thresholds = [], []
     for kind in range(len(KINDS)):
-        rows, target = [], []
-        for label, forms, leads in ((1.0, _PERSONAL[kind], _PERSONAL_LEADS[kind]), (0.0, _ORDINARY[kind], _ORDINARY_LEADS)):
-            for number in range(examples):
-                lead, body = str(rng.choice(_NEUTRAL_LEADS if number % 2 else leads)), filled(str(rng.choice(forms)))
-                rows.append(candidate_features(f"{lead}{body} so", (kind, len(lead), len(lead) + len(body))))
-                target.append(label)
-        matrix, target = np.array(rows), np.array(target)
-        held = np.arange(len(target)) % 3 == 2
-        trees.append(fit_trees(matrix[~held], target[~held], rounds=30))
-        false = trees[-1].score(matrix[held & (target == 0)])
-        thresholds.append(max(0.5, float(np.quantile(false, 1 - most_false))))
+        matrix, target, _ = _generated(kind, examples, np.random.default_rng([seed, kind]))
+        trees.append(fit_trees(matrix, target, rounds=30))
+        known, score = held_out_scores(kind, examples, seed=seed)
+        thresholds.append(max(0.5, float(np.quantile(score[known == 0], 1 - most_false))))
     return Detector(tuple(trees), tuple(thresholds))
 
 

@@ -98,7 +98,8 @@ def test_unusual_formats_are_told_from_ordinary_numbers():
     # Made-up contact data and reserved or dummy numbers, in formats that strict patterns miss.
     personal = ["eva at mail dot org", "eva.k@mail [dot] com", "192 . 168 . 1 . 20", "2001:db8::8a2e:370:7334", "4111/1111/1111/1111",
                 "3782.822463.10005", "1-800-555-0199", "00 44 20 7946 0958", "030/901820"]
-    ordinary = ["17.05.2024", "100 200 300", "1.234.567", "10:20:30:40", "ISBN 978-3-16-148410-0", "1914-1918", "we look at every dot on", "15 @ 3.50", "1.2.3.265", "400.12.3.1"]
+    ordinary = ["17.05.2024", "100 200 300", "1.234.567", "10:20:30:40", "ISBN 978-3-16-148410-0", "1914-1918", "we look at every dot on", "15 @ 3.50", "1.2.3.265", "400.12.3.1",
+                "1 234 567 890", "12/05/2024 10:30", "52.520.008.13", "10.0.0.256", "08:00-18:00 12.05.2024"]
     detector = personal_data.fit_detector()
     for text in personal + ordinary:
         whole = f"and so {text} is here"
@@ -107,6 +108,14 @@ def test_unusual_formats_are_told_from_ordinary_numbers():
         assert found == ([text] if text in personal else []), text
 
 
+def test_thresholds_hold_for_formats_never_seen():
+    detector = personal_data.fit_detector()
+    for kind, threshold in enumerate(detector.thresholds):
+        known, score = personal_data.held_out_scores(kind)
+        assert (score[known == 0] > threshold).mean() <= 0.03
+        assert known[score > threshold].mean() > 0.9
+
+
 @pytest.mark.parametrize(("kind", "body"), [
     # Made-up addresses.
     ("email", "anna@mail .com"), ("email", "anna@mail. com"), ("email", "anna at maildot.com"), ("ip", "10 .0 .0 .1"), ("ip", "10. 0. 0. 1"),
@@ -400,3 +409,31 @@ def test_different_texts_of_one_id_are_in_one_component(spark):
     docs = spark.createDataFrame([(3, one), (3, two), (4, two), (2, one + " end"), (8, "else")], "doc_id long, text string")
     found = {(row.doc_id, row.component_id) for row in similar_documents.similar_documents(docs).collect()}
     assert found == {(3, 2), (4, 2), (2, 2), (8, 8)}
+
+
+def test_personal_data_query_equals_plain_matching(spark, scratch):
+    """Digests and counts against the patterns applied one match at a time, over random strings of their characters."""
+    rng = random.Random(11)
+    texts = ["".join(rng.choice("01247 .+-()@a%") for _ in range(rng.randint(0, 80))) for _ in range(3000)]
+    # Made-up contact data between random characters.
+    texts += [None, "", "a@b.c " * 3000, *(t + " +1 202 555 0100 x@y.org 10.1.2.3 4111 1111 1111 1111 " + t for t in texts[:300])]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+
+    def luhn(digits):
+        return sum(int(c) if k % 2 == 0 else sum(map(int, str(2 * int(c)))) for k, c in enumerate(reversed(digits))) % 10 == 0
+
+    digits = lambda body: re.sub("[^0-9]", "", body)
+    rules = (
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda body: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda body: all(int(part) <= 255 for part in body.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda body: 13 <= len(digits(body)) <= 19 and luhn(digits(body))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda body: 9 <= len(digits(body)) <= 15),
+    )
+    found = {row.doc_id: row for row in personal_data.personal_data(spark, scratch).collect()}
+    assert len(found) == len(texts)
+    for doc, text in enumerate(texts):
+        spans = [[f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(rule, text or "") if good(m[0])] for kind, rule, good in rules]
+        row, flat = found[doc], [span for each in spans for span in each]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [len(each) for each in spans]
+        assert row.base_sha256 == hashlib.sha256(",".join(flat).encode()).hexdigest()
+        assert set(flat) <= set(row.spans.split(",")) | {""}
