@@ -96,14 +96,15 @@ def curve_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     null metadata as the lowest value. Rows that are equal get neighbouring slots.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
+    measured = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.col("lang").cast("string").alias("lang"),
         F.col("source").cast("string").alias("source"),
     )
-    starts = text_ranges(docs, ("lang", "source"))
+    rows = written(measured, "measured")  # all later steps read these small columns, not the texts
+    starts = text_ranges(rows, ("lang", "source"))
     shares = [k / (1 << BITS) for k in range(1, 1 << BITS)]
     cuts = rows.agg(F.percentile_approx("size", shares, 10_000)).first()[0]
     ranges = [sum(((F.col(c) >= start).cast("int") for start in starts[c]), F.lit(0)) for c in ("lang", "source")]
