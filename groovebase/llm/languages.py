@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from groovebase.llm.tables import written
 from groovebase.llm.words import flat, slices
 
 WIDTH = 4096
@@ -79,23 +80,34 @@ class LanguageModel:
         return [self.languages[k] if ok else UNKNOWN for k, ok in zip(best, lettered, strict=True)], score, ~lettered | (score < self.reach[best])
 
 
-def fit_languages(docs: DataFrame, sample_rows: int = 400, centroids: int = 4) -> LanguageModel:
-    """Learn from at most ``sample_rows`` texts of each non-null ``lang``, chosen by a hash of their id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-        .select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample_rows)
-        .select("doc_id", F.col("lang").alias("known")).distinct()
-    )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "known", "text")
+def training_rows(docs: DataFrame, sample_rows: int, most_rows: int) -> DataFrame:
+    """``known, nth, text``: up to ``sample_rows`` texts of each language, ``most_rows`` in all.
+
+    The rows with the lowest id hashes are taken. Counted rows give a hash range
+    for each language that holds about twice as many, so only these move. With
+    very many different ``lang`` values each gives fewer rows, and the rarest none.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    counts = written(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), "lang").limit(most_rows), "languages")
+    quota = min(sample_rows, most_rows // max(1, counts.count()))
+    ranges = counts.select("lang", ((2 * quota + 50) / F.col("rows")).alias("share"))
+    code = F.xxhash64("doc_id")
+    near = labelled.select("doc_id", "lang", "text").join(F.broadcast(ranges), "lang").where(code.cast("double") / 2.0**64 + 0.5 <= F.col("share"))
+    order = Window.partitionBy("lang").orderBy(code, "doc_id", F.xxhash64("text"))
+    return near.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= quota).select(F.col("lang").alias("known"), "nth", "text")
+
+
+def fit_languages(docs: DataFrame, sample_rows: int = 400, centroids: int = 4, most_rows: int = 20_000) -> LanguageModel:
+    """Learn from at most ``sample_rows`` texts of each non-null ``lang`` and ``most_rows`` texts in all, chosen by a hash of their id."""
+    texts = training_rows(docs, sample_rows, most_rows)
 
     def run(batches):
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 rows = [row.tobytes() for row in gram_counts(part.column(2)).astype(np.float16)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(rows, pa.binary())], names=["doc_id", "known", "grams"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(rows, pa.binary())], names=["known", "nth", "grams"])
 
-    sample = texts.mapInArrow(run, "doc_id long, known string, grams binary").toArrow().sort_by([("known", "ascending"), ("doc_id", "ascending")])
+    sample = texts.mapInArrow(run, "known string, nth int, grams binary").toArrow().sort_by([("known", "ascending"), ("nth", "ascending")])
     known = np.array(sample.column("known").to_pylist(), dtype=object)
     if not len(known):
         return LanguageModel(np.zeros(WIDTH), np.zeros((0, WIDTH)), (), np.zeros(0))

@@ -437,3 +437,12 @@ def test_personal_data_query_equals_plain_matching(spark, scratch):
         assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [len(each) for each in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(flat).encode()).hexdigest()
         assert set(flat) <= set(row.spans.split(",")) | {""}
+
+
+def test_language_sample_is_bounded_in_all(spark):
+    rows = [(k, f"text {k}", "main" if k % 3 else f"rare{k % 60}") for k in range(3000)]
+    docs = spark.createDataFrame([*rows, *rows[:50], (None, "x", "main"), (5, None, "main"), (6, "x", None)], "doc_id long, text string, lang string")
+    count = lambda *limits: {row.known: row["count"] for row in languages.training_rows(docs, *limits).groupBy("known").count().collect()}
+    assert count(40, 20_000) == {"main": 40, **{f"rare{k}": 40 for k in range(0, 60, 3)}}
+    assert sum(count(40, 210).values()) == 210
+    assert count(40, 5) == {"main": 1, "rare0": 1, "rare12": 1, "rare15": 1, "rare18": 1}
