@@ -116,3 +116,20 @@ def test_silences_are_reported_when_they_are_due(spark, scratch):
     at_once = start_gap_watch(spark, landing, f"{out}-2", f"{ckpt}-2")
     at_once.awaitTermination()
     assert spark_rows(read_gaps(spark, f"{out}-2")) == spark_rows(read_gaps(spark, out))
+
+
+def test_labels_share_the_state_of_a_gap_watch(spark, scratch):
+    from groovebase.streaming.deliveries import read_gaps, start_gap_watch
+
+    import datetime as dt
+
+    start, resumed = dt.datetime(2026, 10, 1), dt.datetime(2026, 10, 21)
+    of_label = lambda label: f"{label}|{label}|A|t|10|Ann|{label}|LP|Rock|s|UK|1971".replace("|", "\x01")
+    first = line_table(spark, [of_label(label) for label in [*range(1, 301), -5]], path="a", arrived=start)
+    first.unionByName(line_table(spark, [of_label(7)], path="b", arrived=resumed)).write.parquet(f"{scratch}/landing")
+    query = start_gap_watch(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert (state["numRowsTotal"], state["numShufflePartitions"]) == (2, 16)
+    gaps = {r.label_id: (r.silent_since, r.resumed) for r in read_gaps(spark, f"{scratch}/out").collect()}
+    assert gaps == {label: (start, resumed if label == 7 else None) for label in [*range(1, 301), -5]}
