@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from groovebase.llm.tables import written
 from groovebase.llm.words import mix, slices, windows, words
 
-TILE_SHINGLES = 1_000_000
+TILE_SHINGLES = 500_000
 """Shingles in one block of a group; a task holds two blocks."""
 LEADS = 8
 """Members of a group of several blocks that all others meet first."""
@@ -138,7 +138,7 @@ def link_blocks(left: list[np.ndarray], right: list[np.ndarray] | None, percent:
     shift = 0 if inside else len(left)
     label = np.arange(shift + len(right))
     sizes = np.array([len(s) for s in right])
-    tokens, owners = np.concatenate(right), np.repeat(np.arange(len(right)), sizes)
+    tokens, owners = np.concatenate(right), np.repeat(np.arange(len(right), dtype=np.int32), sizes)
     order = np.argsort(tokens, kind="stable")
     whole = outside = tokens[order], owners[order]
     main, rest = 0, np.arange(len(right))
@@ -266,6 +266,7 @@ def components(edges: DataFrame) -> DataFrame:
     Each round every node takes the smallest root among its partners and then
     its root's root, so chains shrink by more than half.
     """
+    edges = written(edges, "links")
     both = written(edges.unionAll(edges.select("partner", "node")).distinct(), "edges")
     roots = written(both.groupBy("node").agg(F.least("node", F.min("partner")).alias("root")), "roots")
     while True:
@@ -292,12 +293,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     signed = written(signed_documents(docs, size, percent), "signatures")
     known = signed.where("doc_id is not null and node is not null")
-    rows = known.select("node", F.explode("signatures").alias("sign"))
-    # Copies of one set also repeat its signatures; they are told apart only after the few repeated ones are left.
-    repeated = rows.groupBy("sign").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("sign")
-    found = written(rows.join(repeated, "sign").distinct(), "repeated")
-    shared = found.groupBy("sign").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last").select("sign", "lead")
-    led = found.join(shared, "sign")
+    # Both sides of the join read this one shuffle, the largest of all steps.
+    rows = known.select("node", F.explode("signatures").alias("sign")).repartition("sign")
+    shared = rows.groupBy("sign").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last").select("sign", "lead")
+    led = written(rows.join(shared, "sign").distinct(), "shared")
     able = (
         led.groupBy("node").agg(F.count(F.lit(1)).alias("shares"))
         .join(known.select("node", "n_shingles", "need").distinct(), "node").where("shares >= need").drop("shares")
@@ -323,16 +322,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     def sets_of(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                sets = shingle_sets(part.column(1), size)
-                # An id may stand for several texts; only the one with the node's set counts.
-                own = [len(s) > 0 and set_code(s) == node for s, node in zip(sets, part.column(0).to_pylist(), strict=True)]
+                sets = [s for s in shingle_sets(part.column(0), size) if len(s)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"]
-                ).filter(pa.array(own, pa.bool_()))
+                    [pa.array([set_code(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    names=["node", "shingles"],
+                )
 
     def sets(nodes: DataFrame) -> DataFrame:
-        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen.join(nodes, "node"), "doc_id")
-        return texts.select("node", "text").mapInArrow(sets_of, "node long, shingles binary").dropDuplicates(["node"])
+        # Written ids have a known size. While they are few, Spark sends them to the texts and shuffles no text.
+        ids = written(chosen.join(nodes, "node").select("doc_id").distinct(), "chosen-ids")
+        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids, "doc_id", "left_semi")
+        # An id may stand for several texts, so sets of other nodes may come along.
+        found = texts.select("text").mapInArrow(sets_of, "node long, shingles binary")
+        return found.dropDuplicates(["node"])
 
     same = known.groupBy("doc_id").agg(F.min("node").alias("partner"), F.max("node").alias("last")).where("partner < last").select("doc_id", "partner")
     same = known.join(same, "doc_id").select("node", "partner").where("node != partner")
@@ -354,13 +356,13 @@ def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     """
     repeated = written(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1"), "repeated-ids")
     if repeated.isEmpty() and docs.where("doc_id is null").isEmpty():
-        spare = similar_documents(docs, size, percent).where("doc_id != component_id").select("doc_id")
+        spare = written(similar_documents(docs, size, percent).where("doc_id != component_id").select("doc_id"), "spare")
         return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
     marked = docs.join(repeated, "doc_id", "left").withColumn("_odd", F.col("doc_id").isNull() | F.col("_rows").isNotNull())
     late = F.xxhash64("doc_id", "text", F.col("text").isNull()).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
     keyed = marked.withColumn("_key", F.when(F.col("_odd"), late).otherwise(F.col("doc_id").cast("long")))
     found = similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"), size, percent)
-    spare = found.where("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct()
+    spare = written(found.where("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct(), "spare")
     left = keyed.join(spare, "_key", "left_anti")
     return left.where("not _odd").unionAll(left.where("_odd").dropDuplicates(["_key"])).select(docs.columns)
 

@@ -446,3 +446,15 @@ def test_language_sample_is_bounded_in_all(spark):
     assert count(40, 20_000) == {"main": 40, **{f"rare{k}": 40 for k in range(0, 60, 3)}}
     assert sum(count(40, 210).values()) == 210
     assert count(40, 5) == {"main": 1, "rare0": 1, "rare12": 1, "rare15": 1, "rare18": 1}
+
+
+def test_dropping_similar_documents_shuffles_no_text(spark):
+    """The texts are made up for the test."""
+    from groovebase.llm.similar_documents import drop_similar
+
+    texts = [" ".join(f"w{n}x{k}" for k in range(60)) for n in range(20)]
+    docs = spark.createDataFrame([(n, text) for n, text in enumerate([*texts, texts[3] + " end"])], "doc_id long, text string")
+    kept = drop_similar(docs)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(20))
