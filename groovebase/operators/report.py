@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from groovebase.functions.text import genre_tokens
 from groovebase.operators.ranking import top_k_per_group
-from groovebase.operators.rollup import explode_tokens
+from groovebase.operators.rollup import explode_tokens, merge_rollups
 
 REPORT_COLUMNS = ["label_name", "decade", "artists_count", "releases_count", "genres"]
 
@@ -66,6 +66,18 @@ def top_labels(rollup: DataFrame, labels: DataFrame, k: int = TOP_LABELS) -> Dat
     return rank_known_labels(label_decade_stats(rollup), labels, k).select(*REPORT_COLUMNS)
 
 
+def top_labels_of_parts(parts: DataFrame, labels: DataFrame, k: int = TOP_LABELS) -> DataFrame:
+    """The same report over rollup rows whose keys may repeat, such as those of several runs.
+
+    Release counts alone decide the ranking, so they are summed first. Only the
+    rows of the labels that lead a decade are then merged for artists and genres.
+    """
+    totals = parts.groupBy("label_id", "decade").agg(F.sum("albums_count").alias("releases_count"))
+    leading = rank_known_labels(totals, labels, k).select("label_id", "decade")
+    # At most k rows a decade, so small enough to broadcast.
+    return top_labels(merge_rollups(parts.join(F.broadcast(leading), ["label_id", "decade"], "left_semi")), labels, k)
+
+
 def stored_label_decade_stats(rows: DataFrame) -> DataFrame:
     """Totals per (label_id, decade) over rollup-like rows whose keys may repeat.
 

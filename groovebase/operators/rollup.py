@@ -39,6 +39,17 @@ def rollup_artist_decades(accepted: DataFrame, count_col: str | None = None, wit
     )
 
 
+def rollup_parts(accepted: DataFrame) -> DataFrame:
+    """The rollup in parts, for ``merge_rollups``: a row for each name and genre of a group.
+
+    Counting changes only numbers, so Spark keeps the groups in a hash table;
+    gathering genres sorts the rows before and after the shuffle. This is the faster
+    form for results that are merged with others anyway.
+    """
+    counts = accepted.groupBy(*GROUP_KEY, "artist_name", "genre").agg(F.count(F.lit(1)).alias("albums_count"))
+    return counts.withColumn("genres", F.array("genre")).select(*ROLLUP_COLUMNS)
+
+
 def _merge_exploded(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Aggregate rows exploded to one per genre token.
 

@@ -45,6 +45,31 @@ def test_stream_equals_batch_across_restarts(spark, scratch):
     assert read_current_rollup(spark, out).where(F.col("label_id") == 1).collect()[0].albums_count == 3
 
 
+def test_report_over_batches_merges_only_leading_labels(spark):
+    from groovebase.operators.report import top_labels, top_labels_of_parts
+    from groovebase.operators.rollup import merge_rollups, rollup_parts
+
+    # Lines of each label in a batch; 6 is unknown, 4 and 5 tie, and artists and genres repeat across batches.
+    sizes = {1: 1, 2: 2, 3: 3, 4: 5, 5: 5, 6: 6}
+    lines = lambda batch: [
+        f"{i}|{i}|A|t|{i % 2 + batch}|Ann {batch}|{label}|LP|{('Rock', 'Pop;Folk')[i % 2]}|s|UK|{year}"
+        for year in (1971, 1985) for label, size in sizes.items() for i in range(size)
+    ]
+    batches = [accepted_releases(_table(spark, batch, lines(batch))) for batch in range(2)]
+    labels = spark.createDataFrame([(n, f"L{n}") for n in range(1, 6)], "label_id int, label_name string")
+    parts = rollup_parts(batches[0]).unionByName(rollup_parts(batches[1]))
+    whole = rollup_artist_decades(batches[0].unionByName(batches[1]))
+    assert spark_rows(merge_rollups(parts)) == spark_rows(whole)
+    report = top_labels_of_parts(parts, labels)
+    assert spark_rows(report) == spark_rows(top_labels(whole, labels))
+    found = {(r.label_name, r.decade): (r.artists_count, r.releases_count, r.genres) for r in report.collect()}
+    genres = ["Folk", "Pop", "Rock"]
+    assert found == {(f"L{n}", d): (3, 2 * sizes[n], genres) for n in (3, 4, 5) for d in (1970, 1980)}
+    # Counting a batch needs neither a sort nor sets of genres.
+    plan = rollup_parts(batches[0])._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "Sort" not in plan
+
+
 def test_stream_of_raw_text_files(spark, scratch):
     landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
     os.makedirs(landing)
