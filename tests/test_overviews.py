@@ -2,12 +2,13 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 from conftest import line_table
 from oracle import sf_dir
 from groovebase.plans.catalogue import current_releases
-from groovebase.plans.overviews import draw_releases, release_sample, write_release_csv
+from groovebase.plans.overviews import catalogue_subtotals, draw_releases, release_sample, write_release_csv
 from groovebase.plans.titles import PHRASES, search_titles, title_search, write_title_index
 from groovebase.plans.workflow import run_csv_audit
 from groovebase.sources.csv_sample import parse_release_csv
@@ -15,6 +16,31 @@ from groovebase.sources.lines import CatalogueTables, read_lines
 from groovebase.sources.releases import RELEASE_FIELDS, parse_release_lines
 
 
+def test_subtotals_count_an_artist_once_in_each(spark, scratch):
+    # id, artist, label, format, country, year; the last three repeat an id, have no id and can't be read.
+    releases = [
+        ("1", 10, 1, "LP", "UK", 1971), ("2", 10, 1, "LP", "UK", 1975), ("3", 10, 1, "CD", "UK", 1975), ("4", 10, 1, "CD", "US", 1971),
+        ("5", 10, 2, "LP", "UK", 1971), ("6", 11, 2, "LP", "", 1982), ("7", 11, 1, "", "UK", -5), ("8", 12, 1, "LP", "UK", 1979),
+    ]
+    lines = ["\x01".join([id, id, "A", "t", str(artist), "n", str(label), form, "g", "s", country, str(year)]) for id, artist, label, form, country, year in releases]
+    odd = [lines[0], lines[1].replace("2\x012", "\x012", 1), "junk"]
+    line_table(spark, lines + odd).write.parquet(f"{scratch}/release_lines.parquet")
+    groups = defaultdict(list)
+    for _, artist, label, form, country, year in releases:
+        values = (label, country, form, int(year / 10) * 10)
+        for chosen in product((True, False), repeat=4):
+            groups[tuple(value if keep else None for value, keep in zip(values, chosen))].append(artist)
+    result = catalogue_subtotals(spark, scratch)
+    assert Counter(map(tuple, result.collect())) == Counter((*key, len(found), len(set(found))) for key, found in groups.items())
+
+
+def test_subtotals_do_not_repeat_artists_for_every_choice(spark):
+    plan = catalogue_subtotals(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+    grown = [line for line in plan.splitlines() if "Generate inline(array(struct(choice" in line]
+    assert len(grown) == 2 and not any("artist_id" in line for line in grown)
+
+
 def test_sample_takes_some_of_each_group_whatever_the_order(spark):
     rows = [(str(k), k % 5, 1990) for k in range(2000)] + [("a", 7, 1990), ("b", 7, 2000)]
     releases = spark.createDataFrame(rows, "id string, label_id int, decade int")
