@@ -27,11 +27,13 @@ def rollup_artist_decades(accepted: DataFrame, count_col: str | None = None, wit
 
     ``accepted`` needs ``label_id, artist_id, decade, artist_name, genre``. The
     name kept is the smallest, one valid choice among the group's spellings.
-    With ``count_col`` the count is the number of distinct values of that
-    column instead of lines (used to count re-delivered lines once). Columns
-    named in ``within`` join the group key.
+    With ``count_col``, a column that only copies of a line share, copies count
+    once. Columns named in ``within`` join the group key.
     """
-    count = F.count_distinct(count_col) if count_col else F.count(F.lit(1))
+    if count_col:
+        # Copies have the same name and genre, so they can go as plain values, before any set is built.
+        accepted = accepted.select(*within, *GROUP_KEY, "artist_name", "genre", count_col).distinct()
+    count = F.count(count_col or F.lit(1))
     return accepted.groupBy(*within, *GROUP_KEY).agg(
         F.min("artist_name").alias("artist_name"),
         count.cast("long").alias("albums_count"),

@@ -40,8 +40,8 @@ FROM accepted GROUP BY label_id, artist_id, decade""",
 def deduplicated_artist_decade_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup with re-delivered identical lines counted once per group."""
     accepted = accepted_releases(CatalogueTables(spark, data_dir).release_lines, keep=("core",), positions=False)
-    # Digests of the lines are counted, so that their text stays out of the shuffle.
-    accepted = accepted.withColumn("core", F.unhex(F.sha2("core", 256)))
+    # Digests of the lines are counted, so that their text stays out of the shuffle. Half of SHA-256, 16 bytes, tells them apart.
+    accepted = accepted.withColumn("core", F.unhex(F.left(F.sha2("core", 256), F.lit(32))))
     return rollup_ops.rollup_artist_decades(accepted, count_col="core").select(*rollup_ops.ROLLUP_COLUMNS)
 
 

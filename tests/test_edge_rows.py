@@ -11,6 +11,7 @@ from groovebase.operators.audit import audit_groups
 from groovebase.operators.labels import dedupe_labels, label_name_conflicts
 from groovebase.operators.report import top_labels
 from groovebase.operators.rollup import rollup_artist_decades
+from groovebase.plans.rollups import deduplicated_artist_decade_rollup
 from groovebase.sources.labels import dropped_label_lines, parse_label_lines
 from groovebase.sources.releases import accepted_releases, parse_release_lines, reject_release_lines
 
@@ -140,3 +141,13 @@ def test_smallest_years_stay_in_the_audit(spark, scratch):
     assert [(r.label_id, r.artist_id, r.decade, r.num_records) for r in audit] == [(1, 10, -2147483650, 1)]
     differ = audits.decade_rule_disagreements(spark, scratch).collect()
     assert [(r.decade_truncated, r.decade_floored) for r in differ] == [(-2147483640, None)]
+
+
+def test_copies_of_a_line_count_once(spark, tmp_path):
+    again = [ACCEPTED[0], ACCEPTED[0] + "|\r", ACCEPTED[1], ACCEPTED[4]]
+    line_table(spark, [_u(t) for t in [*ACCEPTED, *again, REJECTED[0][0], REJECTED[0][0]]]).write.parquet(f"{tmp_path}/release_lines.parquet")
+    rollup = deduplicated_artist_decade_rollup(spark, str(tmp_path))
+    # Sets of genres are only built from different lines, not for every line.
+    assert rollup._jdf.queryExecution().executedPlan().toString().count("ObjectHashAggregate") == 2
+    once = rollup_artist_decades(accepted_releases(line_table(spark, [_u(t) for t in ACCEPTED])))
+    assert sorted(rollup.collect()) == sorted(once.select(*rollup.columns).collect())
