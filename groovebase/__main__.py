@@ -106,7 +106,7 @@ def main(argv: list[str] | None = None) -> int:
             validated_dir=args.validated,
         )
     elif args.command == "rollup":
-        workflow.run_rollup_job(spark, args.releases, args.rollup_out, args.input)
+        workflow.write_rollup_folder(spark, args.releases, args.rollup_out, args.input)
     elif args.command == "report":
         workflow.run_report_job(spark, args.rollup, args.labels, args.report_out, args.input)
     elif args.command == "audit-csv":

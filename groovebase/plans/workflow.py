@@ -33,7 +33,7 @@ from groovebase.operators.report import REPORT_SCHEMA, top_labels, top_labels_fr
 from groovebase.operators.rollup import ROLLUP_COLUMNS, rollup_artist_decades
 from groovebase.plans.audits import DEFAULT_ARTIST
 from groovebase.runs import new_run
-from groovebase.session import work_folder
+from groovebase.session import stored, work_folder
 from groovebase.sinks.text import (
     check_output_path,
     read_report_json,
@@ -103,20 +103,33 @@ _ROLLUP_LINE = r"(?s)\A(-?\d+)\t(-?\d+)\t.*?\t(-?\d+)\t(\d+)\t"
 
 
 def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of a folder of files that one task each has written: ``file, line_no, line``."""
-    place = F.row_number().over(Window.partitionBy("path").orderBy("line_order")).cast("long")
-    return read_text_folder(spark, folder).select(F.col("path").alias("file"), place.alias("line_no"), "line")
+    """Lines of a folder of text files: ``file, line_no, line``.
 
+    A file is read in splits, and the lines of each are already in order. So only
+    the splits are sorted, to find how many lines stand before each of them. The
+    lines are stored first, as a second read of the files might split them otherwise.
+    """
+    lines = stored(read_text_folder(spark, folder).select("path", "line_order.*", "line"), "numbered-lines")
+    splits = lines.groupBy("path", "split_start").agg(F.min("read_seq").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    # Stored as well, so that Spark knows how small this table is when it plans the join.
+    starts = stored(splits.select("path", "split_start", (before - F.col("first") + 1).alias("shift")), "split-starts")
+    return lines.join(starts, ["path", "split_start"]).select(
+        F.col("path").alias("file"), (F.col("read_seq") + F.col("shift")).alias("line_no"), "line"
+    )
 
-def run_rollup_job(spark: SparkSession, release_input: str, rollup_dir: str, input_format: str = "text") -> DataFrame:
-    """Roll up a folder of release text files into a folder of tab text.
 
-    Rows are ordered by label, artist and decade within each file. Returns the
-    written lines, read back, with their file, number and key.
-    """
+def write_rollup_folder(spark: SparkSession, release_input: str, rollup_dir: str, input_format: str = "text") -> None:
+    """Roll up a folder of release text files into a folder of tab text, ordered by label, artist and decade within each file."""
     check_output_path(rollup_dir, [release_input])
     lines = read_lines(spark, release_input, input_format, RELEASE_LINE_TABLE_SCHEMA)
     write_rollup_text(rollup_artist_decades(accepted_releases(lines, positions=False)).select(*ROLLUP_COLUMNS), new_run(rollup_dir))
+
+
+def run_rollup_job(spark: SparkSession, release_input: str, rollup_dir: str, input_format: str = "text") -> DataFrame:
+    """``write_rollup_folder``, then the written lines, read back, with their file, number and key."""
+    write_rollup_folder(spark, release_input, rollup_dir, input_format)
     values = [("label_id", "int"), ("artist_id", "int"), ("decade", "int"), ("albums_count", "long")]
     return _numbered_lines(spark, rollup_dir).select(
         "file", "line_no", "line",
@@ -142,7 +155,9 @@ def run_report_job(
     report = new_run(report_dir)
     write_report_json(top_labels_from_rows(stored, labels), report)
     register_json_table(spark, table_name, report)
-    return _numbered_lines(spark, report).select("line_no", F.from_json("line", REPORT_SCHEMA).alias("row")).select("line_no", "row.*")
+    place = F.row_number().over(Window.partitionBy("path").orderBy("line_order")).cast("long")
+    written = read_text_folder(spark, report).select(place.alias("line_no"), F.from_json("line", REPORT_SCHEMA).alias("row"))
+    return written.select("line_no", "row.*")
 
 
 def run_csv_audit(

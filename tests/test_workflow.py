@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from groovebase.plans.workflow import run_release_report
+from groovebase.plans.workflow import _numbered_lines, run_release_report
 from groovebase.sinks.text import check_output_path
 
 RELEASES = [
@@ -179,3 +179,24 @@ def test_command_line_steps(spark, scratch):
     assert main(["rollup", f"{scratch}/releases", f"{scratch}/rollup"]) == 0
     assert main(["report", f"{scratch}/rollup", f"{scratch}/labels", f"{scratch}/report"]) == 0
     assert [row["decade"] for row in _report_lines(f"{scratch}/report")] == [1980, 1980, 1970]
+
+
+def test_lines_are_numbered_across_splits_without_sorting_them(spark, scratch):
+    # Empty lines, equal lines and lines longer than a split.
+    texts = {"a": ["", *(str(k % 7) * (k % 90) for k in range(900)), "x" * 5000, "end"], "b": ["one"], "c": ["same"] * 500}
+    for name, lines in texts.items():
+        with open(f"{scratch}/{name}.txt", "w") as file:
+            file.write("".join(f"{line}\n" for line in lines))
+    sizes = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+    kept = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        numbered = _numbered_lines(spark, scratch)
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        found = sorted((row.file[-5], row.line_no, row.line) for row in numbered.collect())
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value)
+    assert found == [(name, number, line) for name, lines in texts.items() for number, line in enumerate(lines, 1)]
+    assert "Window" not in plan and "Sort" not in plan
